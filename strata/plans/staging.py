@@ -105,7 +105,8 @@ def refresh_staged_people(spark: SparkSession, tables_dir: str, process_uid: str
     batch = (
         read_table(spark, tables_dir, "process_runs")
         .filter(F.col("process_uid") == process_uid)
-        .agg(F.max("process_batch_key").alias("process_batch_key"))
+        .agg(F.max("process_batch_key"))
+        .first()[0]
     )
-    stamped = people.crossJoin(F.broadcast(batch))
+    stamped = people.withColumn("process_batch_key", F.lit(batch).cast("bigint"))
     return full_refresh(stamped, new_table_path(spark, "people"))
