@@ -124,7 +124,7 @@ def version_rows(diff: DataFrame, entity: Entity, batch_key, loaded_at) -> DataF
     )
 
 
-def replay_snapshots(states: DataFrame, entity: Entity, batch_col: str = "process_batch_key") -> DataFrame:
+def replay_snapshots(states: DataFrame, entity: Entity, batch_col: str = "process_batch_key", scope=()) -> DataFrame:
     """Replay a series of full snapshots into version events in one set-based pass.
 
     ``states`` holds one row per (batch, grain) present in that batch's snapshot, with
@@ -134,19 +134,26 @@ def replay_snapshots(states: DataFrame, entity: Entity, batch_col: str = "proces
     whose tracked columns differ -> update; a grain missing from the next snapshot while
     live -> a tombstone copying its last version; anything else writes nothing.
 
+    With ``scope`` columns (such as the source system of a multi-feed master), each scope is
+    its own series of snapshots: a grain is only missed by the next snapshot of its scope.
+
     Returns one row per event: grain, ``version_batch_key``, ``kind`` (``value`` or
     ``absent``), ``action`` (NULL when the event writes nothing), the payload and
     ``source_delete_ind``. Every window is partitioned by the grain, so the pass needs a
-    single shuffle; only the list of batch keys (one per snapshot) is collected.
+    single shuffle; only the list of loads (one row per snapshot) is collected.
     """
     spark = states.sparkSession
     grain = list(entity.grain)
-    batches = sorted(int(r[0]) for r in states.select(batch_col).distinct().collect())
-    next_of = spark.createDataFrame(
-        list(zip(batches, batches[1:] + [None])), f"{batch_col} long, _next_batch long"
-    )
+    scope = list(scope)
+    loads = sorted(tuple(r) for r in states.select(*scope, batch_col).distinct().collect())
+    following = []
+    for i, load in enumerate(loads):
+        nxt = loads[i + 1] if i + 1 < len(loads) and loads[i + 1][:-1] == load[:-1] else None
+        following.append((*load, nxt[-1] if nxt else None))
+    types = ", ".join(f"{c} {states.schema[c].dataType.simpleString()}" for c in scope)
+    next_of = spark.createDataFrame(following, (types + ", " if types else "") + f"{batch_col} long, _next_batch long")
     w_seen = Window.partitionBy(*grain).orderBy(batch_col)
-    seen = states.join(F.broadcast(next_of), batch_col).withColumn("_seen_next", F.lead(batch_col).over(w_seen))
+    seen = states.join(F.broadcast(next_of), [*scope, batch_col]).withColumn("_seen_next", F.lead(batch_col).over(w_seen))
     vanishes = F.col("_next_batch").isNotNull() & (
         F.col("_seen_next").isNull() | (F.col("_seen_next") != F.col("_next_batch"))
     )
@@ -213,10 +220,11 @@ def replay_states(states: DataFrame, entity: Entity, batch_col: str = "process_b
     )
 
 
-def number_versions(events: DataFrame, entity: Entity, start: int = 1000) -> DataFrame:
-    """Version keys for written events: rising by batch, then by grain in binary order."""
+def number_versions(events: DataFrame, entity: Entity, start: int = 1000, scope=()) -> DataFrame:
+    """Version keys for written events: rising by load (batch, then scope), then by grain in
+    binary order."""
     written = events.filter(F.col("action").isNotNull())
-    return assign_sequential_keys(written, ["version_batch_key", *entity.grain], "version_key", start)
+    return assign_sequential_keys(written, ["version_batch_key", *scope, *entity.grain], "version_key", start)
 
 
 def attach_load_times(versions: DataFrame, runs: DataFrame) -> DataFrame:
