@@ -302,7 +302,7 @@ def close_ranges(df: DataFrame, keys, begin_col: str, end_col: str = "end_date")
     the distinct begins with ``dense_rank`` and a ``lead`` over them would need two windows;
     one ``min`` over a frame of strictly greater begins does it in one.
     """
-    w = Window.partitionBy(*keys).orderBy(F.col(begin_col).cast("date").cast("int")).rangeBetween(1, Window.unboundedFollowing)
+    w = Window.partitionBy(*keys).orderBy(F.unix_date(F.col(begin_col).cast("date"))).rangeBetween(1, Window.unboundedFollowing)
     return df.withColumn(end_col, F.date_sub(F.min(begin_col).over(w), 1))
 
 
