@@ -15,12 +15,14 @@ from strata.sources.extract import edited_since
 from strata.sources.sinks import append_batch, full_refresh
 from strata.sources.tables import read_table
 
-NEWEST_FIRST = [F.col("last_edited_when").desc(), F.col("process_batch_key").desc()]
+def newest_first() -> list:
+    """Sort order of a log's rows, newest first: edit time, then batch."""
+    return [F.col("last_edited_when").desc(), F.col("process_batch_key").desc()]
 
 
 def staged_view(log: DataFrame, key: str) -> DataFrame:
     """Newest logged row per key: greatest edit time, then greatest batch."""
-    return latest_by_key(log, [key], NEWEST_FIRST)
+    return latest_by_key(log, [key], newest_first())
 
 
 def staged_order_view(spark: SparkSession, tables_dir: str) -> DataFrame:
