@@ -197,7 +197,7 @@ def customers_as_of_batch(spark: SparkSession, tables_dir: str, nth_batch: int =
 
     settled = settled_customers(spark, tables_dir)
     batches = sorted(
-        int(r[0]) for r in read_table(spark, tables_dir, "customer_snapshots").select("process_batch_key").distinct().collect()
+        int(r[0]) for r in read_table(spark, tables_dir, "customer_snapshots").select("process_batch_key").distinct().dropna().collect()
     )
     as_of = batches[nth_batch - 1]
     return snapshot_as_of(settled, as_of, axis="batch").select(

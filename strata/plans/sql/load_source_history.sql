@@ -1,5 +1,5 @@
 WITH st AS (
-    SELECT DISTINCT process_batch_key AS b, source_code AS uid FROM company_regions
+    SELECT DISTINCT process_batch_key AS b, source_code AS uid FROM company_regions WHERE process_batch_key IS NOT NULL
 ), loads AS (
     SELECT b, lead(b) OVER (ORDER BY b) AS nb FROM (SELECT DISTINCT b FROM st)
 ), seen AS (

@@ -1,5 +1,5 @@
 WITH received AS (
-    SELECT DISTINCT order_id, process_batch_key AS b FROM order_log
+    SELECT DISTINCT order_id, process_batch_key AS b FROM order_log WHERE process_batch_key IS NOT NULL
 ), states AS (
     SELECT DISTINCT ON (r.order_id, r.b) r.order_id, r.b, l.customer_id, l.order_date, l.last_edited_when, l.last_edited_by
     FROM received r JOIN order_log l ON l.order_id = r.order_id AND l.process_batch_key <= r.b

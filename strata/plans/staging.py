@@ -21,8 +21,10 @@ def newest_first() -> list:
 
 
 def staged_view(log: DataFrame, key: str) -> DataFrame:
-    """Newest logged row per key: greatest edit time, then greatest batch."""
-    return latest_by_key(log, [key], newest_first())
+    """Newest logged row per key: greatest edit time, then greatest batch. Rows still tied
+    are told apart by their other columns (greatest first, NULL last), so the pick is stable."""
+    rest = [F.col(c).desc_nulls_last() for c in log.columns if c not in (key, "last_edited_when", "process_batch_key")]
+    return latest_by_key(log, [key], newest_first() + rest)
 
 
 def staged_order_view(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,7 +50,9 @@ def late_rows(log: DataFrame, key: str, batch_col: str = "process_batch_key", ts
     max over a range frame of strictly smaller batch keys, in one window per key.
     """
     w = Window.partitionBy(key).orderBy(F.col(batch_col)).rangeBetween(Window.unboundedPreceding, -1)
-    return log.withColumn(out_col, F.max(ts_col).over(w)).filter(F.col(out_col) > F.col(ts_col))
+    batch = F.col(batch_col)
+    earlier = F.when(batch.isNotNull(), F.max(F.when(batch.isNotNull(), F.col(ts_col))).over(w))
+    return log.withColumn(out_col, earlier).filter(F.col(out_col) > F.col(ts_col))
 
 
 def out_of_order_order_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
