@@ -3,12 +3,9 @@ up to date from tables read as streams."""
 
 from __future__ import annotations
 
-import json
-
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from strata.operators.audit import STATE_COLUMNS
 from strata.operators.mapping import map_order
@@ -86,72 +83,95 @@ VERSION_SCHEMA = (
 )
 
 
-def edit_applier(tracked, output_cols):
-    """The per-order state function for :meth:`applyInPandasWithState`.
+def edit_folder(tracked, output_cols):
+    """The per-partition function folding an order's edits into versions.
 
-    Edits are applied in batch, then edit-time order against the current version held in
-    state; an edit not later than the current version is dropped, one changing a business
-    column (or an order's first) makes a version. Several edits in one micro-batch each count.
-    State holds the current version's edit time (microseconds) and business values. The
-    function refers only to pandas and json, so executors need nothing else to run it.
+    Rows arrive clustered by order uid and sorted by batch, then edit time, each carrying its
+    order's current version (``_cur_rev`` and ``_cur_<column>``, NULL for a new order). An
+    edit not later than the current version is dropped; one changing a business column (or an
+    order's first) becomes a version and the new current one. Several edits of one micro-batch
+    each count. A single loop per Arrow batch, carrying the current order across batches; the
+    function refers only to pandas, so executors need nothing else to run it.
     """
     tracked, output_cols = list(tracked), list(output_cols)
 
-    def apply(key, pdfs, state):
-        if state.exists:
-            current_rev, current_vals = state.get
-        else:
-            current_rev, current_vals = None, None
-        edits = pd.concat(list(pdfs), ignore_index=True).sort_values(
-            ["process_batch_key", "source_rev_dtm"], kind="stable")
-        written = []
-        for _, row in edits.iterrows():
-            rev = int(pd.Timestamp(row["source_rev_dtm"]).value // 1000)
-            if current_rev is not None and rev <= current_rev:
-                continue
-            vals = json.dumps([None if pd.isna(row[c]) else str(row[c]) for c in tracked])
-            if current_vals is None or vals != current_vals:
-                written.append(row)
-                current_rev, current_vals = rev, vals
-        state.update((current_rev, current_vals))
-        if written:
-            out = pd.DataFrame(written)
-            out["source_delete_ind"] = False
-            yield out[output_cols]
-
-    return apply
+    def clean(v):
+        return None if v is None or (not isinstance(v, (list, tuple)) and pd.isna(v)) else v
+
+    def fold(batches):
+        uid, rev, vals = None, None, None
+        for pdf in batches:
+            keep = []
+            uids = pdf["sales_order_uid"].tolist()
+            revs = pdf["source_rev_dtm"].tolist()
+            cur_revs = pdf["_cur_rev"].tolist()
+            values = [pdf[c].tolist() for c in tracked]
+            current = [pdf[f"_cur_{c}"].tolist() for c in tracked]
+            for i, u in enumerate(uids):
+                if u != uid:
+                    uid = u
+                    rev = clean(cur_revs[i])
+                    vals = None if rev is None else tuple(clean(col[i]) for col in current)
+                row_vals = tuple(clean(col[i]) for col in values)
+                if rev is not None and revs[i] <= rev:
+                    continue
+                if vals is None or row_vals != vals:
+                    keep.append(i)
+                    rev, vals = revs[i], row_vals
+            out = pdf.iloc[keep]
+            if len(out):
+                out = out.assign(source_delete_ind=False)
+                yield out[output_cols]
+
+    return fold
+
+
+def current_versions(history: DataFrame, grain: str, tracked) -> DataFrame:
+    """Each grain's latest version: its revision time and business values, prefixed ``_cur_``."""
+    latest = F.max_by(F.struct(F.col("source_rev_dtm").alias("rev"), *tracked), F.col("version_key"))
+    return history.groupBy(grain).agg(latest.alias("_c")).select(
+        grain, F.col("_c.rev").alias("_cur_rev"), *[F.col(f"_c.{c}").alias(f"_cur_{c}") for c in tracked])
 
 
 def stream_sales_order_history(spark: SparkSession, tables_dir: str, workspace: str | None = None,
                                first_batch_key: int = 1) -> DataFrame:
     """Keep sales-order version history from the order log read as a stream.
 
-    Absence never means delete. Each micro-batch's batch key is derived from its epoch id;
-    its versions are numbered after the history's greatest key, appended under that batch,
-    and the touched orders are re-settled. The stream's checkpoint and epoch-keyed writes
-    make a restart lose and double nothing.
+    Absence never means delete. The state is the history table itself: each micro-batch
+    joins its edits to the current versions of the orders it touches (read from history as it
+    stood before this micro-batch, so a retried micro-batch sees the same state), folds them
+    into versions with one pass over partitions clustered by order, numbers the versions
+    after the history's greatest key, appends them under a batch key derived from the epoch
+    id, and re-settles the touched orders. The stream's checkpoint plus the epoch-keyed
+    writes make a restart lose and double nothing.
     """
     root = workspace or new_workspace(spark, "sales_order_stream")
     people = read_table(spark, tables_dir, "people")
     log = stream_table(spark, tables_dir, "order_log")
-    mapped = map_order(log, people).select(*[f.split()[0] for f in VERSION_SCHEMA.split(", ") if f.split()[0] != "source_delete_ind"])
-    output_cols = [f.split()[0] for f in VERSION_SCHEMA.split(", ")]
-    versions = mapped.groupBy("sales_order_uid").applyInPandasWithState(
-        edit_applier(SALES_ORDER.tracked, output_cols), VERSION_SCHEMA, "rev long, vals string", "append", GroupStateTimeout.NoTimeout,
-    )
     history_path, settle_root = f"{root}/history", f"{root}/settlement"
     columns = list(SALES_ORDER.history_columns)
+    tracked = list(SALES_ORDER.tracked)
+    output_cols = [f.split()[0] for f in VERSION_SCHEMA.split(", ")]
 
     def append(batch: DataFrame, epoch_id: int) -> None:
         batch_key = first_batch_key + int(epoch_id)
+        mapped = map_order(batch.filter(F.col("process_batch_key").isNotNull()), people).select(
+            *[c for c in output_cols if c != "source_delete_ind"])
         try:
-            existing = spark.read.parquet(history_path)
-            prior = existing.filter(F.col("version_batch_key") < batch_key)
+            prior = spark.read.parquet(history_path).filter(F.col("version_batch_key") < batch_key)
             start = (prior.agg(F.max("version_key")).first()[0] or 999) + 1
+            current = current_versions(prior, "sales_order_uid", tracked)
         except Exception:  # first epoch: no history yet
-            existing, start = None, 1000
-        rows = batch.select(
-            *[c for c in batch.columns if c != "process_batch_key"],
+            prior, start = None, 1000
+            current = spark.createDataFrame([], "sales_order_uid string, _cur_rev timestamp_ntz, " + ", ".join(
+                f"_cur_{f}" for f in VERSION_SCHEMA.split(", ")[1:7]))
+        touched = mapped.select("sales_order_uid").distinct()
+        edits = mapped.join(current.join(touched, "sales_order_uid", "left_semi"), "sales_order_uid", "left")
+        clustered = edits.repartition("sales_order_uid").sortWithinPartitions(
+            "sales_order_uid", "process_batch_key", "source_rev_dtm")
+        versions = clustered.mapInPandas(edit_folder(tracked, output_cols), VERSION_SCHEMA)
+        rows = versions.select(
+            *[c for c in output_cols if c != "process_batch_key"],
             F.current_timestamp().cast("timestamp_ntz").alias("version_dtm"),
             F.lit(batch_key).cast("bigint").alias("version_batch_key"),
         )
@@ -159,12 +179,12 @@ def stream_sales_order_history(spark: SparkSession, tables_dir: str, workspace:
         keyed.select(*columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
             .partitionBy("version_batch_key").parquet(history_path)
         history = spark.read.parquet(history_path)
-        previous = f"{settle_root}/{batch_key - 1}"
         try:
-            settled = settle_incremental(history, spark.read.parquet(previous), SALES_ORDER.grain, batch_key)
+            previous = spark.read.parquet(f"{settle_root}/{batch_key - 1}")
+            settled = settle_incremental(history, previous, SALES_ORDER.grain, batch_key)
         except Exception:  # no earlier settlement: settle everything
             settled = settle(history, SALES_ORDER.grain)
         settled.write.mode("overwrite").parquet(f"{settle_root}/{batch_key}")
 
-    _run(versions.writeStream.outputMode("append").foreachBatch(append), f"{root}/checkpoint")
+    _run(log.writeStream.foreachBatch(append), f"{root}/checkpoint")
     return spark.read.parquet(history_path).select(*columns).drop("version_dtm", "version_batch_key")
