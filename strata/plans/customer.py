@@ -58,9 +58,12 @@ def customer_states(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("customer_id").isNotNull() & F.col("process_batch_key").isNotNull()
     )
     people = read_table(spark, tables_dir, "people")
-    collapsed = collapse_copies(snaps, ["process_batch_key", "customer_id"])
+    # Shuffle once on the uid: the copies check and the replay's windows both reuse it.
+    clustered = snaps.withColumn("_uid", customer_uid("customer_id")).repartition("_uid")
+    collapsed = collapse_copies(clustered, ["_uid", "process_batch_key", "customer_id"])
     mapped = map_customer(collapsed, people)
-    return mapped.select("process_batch_key", "customer_uid", "_conflict", *CUSTOMER.payload)
+    # The clustering column itself is the uid, so the replay's windows need no new shuffle.
+    return mapped.select("process_batch_key", F.col("_uid").alias("customer_uid"), "_conflict", *CUSTOMER.payload)
 
 
 def customer_events(spark: SparkSession, tables_dir: str) -> DataFrame:
