@@ -5,27 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.session import shared_dir
+from strata.session import new_table_path
 
 
 def assign_sequential_keys(df: DataFrame, order_cols, key_col: str = "version_key", start: int = 1000) -> DataFrame:
     """Number rows ``start, start+1, ...`` in the order of ``order_cols`` (which must be unique).
 
-    The rows are range-partitioned and sorted on the order columns and checkpointed once,
-    so partition ids and positions are fixed. Each partition's row count is aggregated
+    The rows are range-partitioned and sorted on the order columns and written once to the
+    shared folder with their partition id and position, which cuts the lineage and fixes the
+    numbering even if an executor is lost later. Each partition's row count is aggregated
     (one small row per partition), turned into cumulative offsets, and broadcast back. No
     step puts all rows into one task, and a retry yields the same keys because the order
     is total.
     """
     spark = df.sparkSession
-    shared_dir(spark)
     cols = list(df.columns)
     ordered = df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols)
-    staged = ordered.select(
+    path = new_table_path(spark, "sequenced")
+    ordered.select(
         *cols,
         F.spark_partition_id().alias("_seq_pid"),
         F.monotonically_increasing_id().alias("_seq_pos"),
-    ).checkpoint(eager=True)
+    ).write.parquet(path)
+    staged = spark.read.parquet(path)
     counts = staged.groupBy("_seq_pid").agg(F.count(F.lit(1)).alias("_seq_n")).collect()
     offsets, running = [], 0
     for row in sorted(counts, key=lambda r: r["_seq_pid"]):
