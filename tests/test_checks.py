@@ -74,3 +74,28 @@ def test_duration_is_null_beyond_five_days(spark):
         "conclude_dtm timestamp_ntz, exception_record_ct long")
     got = {r["process_batch_key"]: r["duration_sec"] for r in audit.run_status(runs).collect()}
     assert float(got[1]) == 1.999 and got[2] is None
+
+
+def test_overlaps_equal_brute_force_on_random_ranges(spark):
+    import random
+
+    rng = random.Random(7)
+    # Made-up ranges: one hot grain with many rows, ties on begin and end, open ends.
+    rows = []
+    for k in range(400):
+        g = "hot" if k % 3 else f"g{k % 7}"
+        b = rng.randint(0, 60)
+        e = None if rng.random() < 0.1 else b + rng.randint(0, 15)
+        rows.append((k, g, D + dt.timedelta(days=b), None if e is None else D + dt.timedelta(days=e)))
+    df = spark.createDataFrame(rows, "k long, g string, b date, e date")
+    far = dt.date(2999, 12, 31)
+    got = {(r["a_k"], r["b_k"]) for r in quality.version_overlaps(df, "k", ["g"], "b", "e", far).collect()}
+    expected = set()
+    for ka, ga, ba, ea in rows:
+        for kb, gb, bb, eb in rows:
+            if ka == kb or ga != gb:
+                continue
+            ea_, eb_ = ea or far, eb or far
+            if bb <= ba < eb_ or bb < ea_ <= eb_:
+                expected.add((ka, kb))
+    assert got == expected
