@@ -108,6 +108,40 @@ def diff_snapshot(source: DataFrame, target: DataFrame, grain, tracked, detect_d
     return joined.select(*keys, action.alias("action"), "src", "tgt")
 
 
+def diff_scoped(source: DataFrame, settled: DataFrame, grain, tracked, source_uid: str,
+                source_col: str = "source_uid") -> DataFrame:
+    """:func:`diff_snapshot` against only the current rows one source system delivered, so a
+    feed never deletes another feed's rows."""
+    mine = current_view(settled).filter(F.col(source_col) == F.lit(source_uid))
+    return diff_snapshot(source, mine.select(*source.columns), grain, tracked)
+
+
+def load_versioned(history: DataFrame, settled: DataFrame, states: DataFrame, entity: Entity, batch_key, loaded_at,
+                   start_key: int, scope_uid: str | None = None):
+    """One incremental load of a full snapshot into history.
+
+    ``states`` holds the batch's rows with ``_conflict`` for grains listed with differing
+    copies; those are skipped (no version, no tombstone). The snapshot is compared with the
+    current rows (of one source system when ``scope_uid`` is given): new or revived grains
+    insert, changed ones update, missing live ones get a tombstone copying their last
+    version. New versions are keyed from ``start_key`` in grain order. Returns the versions
+    and the diff (for load counts).
+    """
+    grain = list(entity.grain)
+    payload = list(entity.payload)
+    clean = states.filter(~F.col("_conflict")).select(*grain, *payload)
+    skipped = states.filter(F.col("_conflict")).select(*grain)
+    target = settled.join(skipped, grain, "left_anti")
+    if scope_uid is None:
+        diff = diff_snapshot(clean, current_view(target).select(*grain, *payload), grain, entity.tracked)
+    else:
+        diff = diff_scoped(clean, target.select(*grain, *payload, *VERSION_COLS, *[c for c in SETTLEMENT_COLS]),
+                           grain, entity.tracked, scope_uid)
+    rows = version_rows(diff, entity, batch_key, loaded_at).drop("action")
+    versions = assign_sequential_keys(rows, grain, "version_key", start_key)
+    return versions.select(*entity.history_columns), diff
+
+
 def version_rows(diff: DataFrame, entity: Entity, batch_key, loaded_at) -> DataFrame:
     """History rows for one load: inserts and updates take the source values; a delete is a
     tombstone copying the target's last values, source time and actor included."""

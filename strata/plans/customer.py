@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from strata.functions.keys import qualify
 from strata.operators.mapping import map_customer
-from strata.operators.sequence import assign_sequential_keys
 from strata.operators.versioning import (
     Entity,
     attach_load_times,
@@ -21,11 +20,11 @@ from strata.operators.versioning import (
     current_view,
     diff_snapshot,
     latest_view,
+    load_versioned,
     number_versions,
     replay_snapshots,
     settle,
     settle_incremental,
-    version_rows,
 )
 from strata.session import new_table_path
 from strata.sources.sinks import append_batch, full_refresh
@@ -156,21 +155,9 @@ def customer_load_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_snapshot(history: DataFrame, settled: DataFrame, states: DataFrame, entity: Entity, batch_key, loaded_at, start_key: int):
-    """One incremental snapshot load against the current rows of settled history.
-
-    ``states`` is the batch's snapshot as :func:`customer_states` shapes it. Customers with
-    differing copies are skipped (no version, no tombstone). Returns the new versions, keyed
-    from ``start_key`` in grain order, and the diff they came from (for load counts).
-    """
-    grain = list(entity.grain)
-    payload = list(entity.payload)
-    clean = states.filter(~F.col("_conflict")).select(*grain, *payload)
-    skipped = states.filter(F.col("_conflict")).select(*grain)
-    target = current_view(settled).join(skipped, grain, "left_anti").select(*grain, *payload)
-    diff = diff_snapshot(clean, target, grain, entity.tracked)
-    rows = version_rows(diff, entity, batch_key, loaded_at).drop("action")
-    versions = assign_sequential_keys(rows, grain, "version_key", start_key)
-    return versions.select(*entity.history_columns), diff
+    """One incremental snapshot load against settled history (see
+    :func:`strata.operators.versioning.load_versioned`)."""
+    return load_versioned(history, settled, states, entity, batch_key, loaded_at, start_key)
 
 
 def resettle_customer_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:

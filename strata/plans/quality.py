@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators import quality
+from strata.operators import audit, quality
 from strata.plans.staging import staged_order_view
 from strata.sources.sinks import append_batch
 from strata.session import new_table_path
@@ -78,13 +80,78 @@ def register_tables(spark: SparkSession, tables_dir: str, names=STAGED_TABLES) -
         read_table(spark, tables_dir, name).createOrReplaceTempView(name)
 
 
+#: Grain of each staged table, for duplicate-grain rules.
+STAGED_GRAINS = {
+    "customer_snapshots": ["process_batch_key", "customer_id"],
+    "order_log": ["process_batch_key", "order_id", "last_edited_when"],
+    "order_line_log": ["process_batch_key", "order_line_id", "last_edited_when"],
+    "people": ["person_id"],
+}
+
+
+def builtin_checks(spark: SparkSession, tables_dir: str, now=dt.datetime(2017, 12, 1)) -> dict:
+    """Built-in rule types as functions of the rule's scope returning the check's value.
+
+    History scopes (``customer``, ``sales_order``) are settled from the staged tables when a
+    rule first needs them. Row-returning checks count their rows (groups, for duplicates);
+    monitoring checks sum their measure.
+    """
+    from strata.plans import customer, sales_order
+
+    settled = {}
+
+    def history(scope):
+        if scope not in settled:
+            settled[scope] = {"customer": customer.settled_customers,
+                              "sales_order": sales_order.settled_orders}[scope](spark, tables_dir)
+        return settled[scope], f"{scope}_uid"
+
+    def on_history(check):
+        return lambda scope: check(*history(scope)).count()
+
+    def missing(scope):
+        child, parent = scope.split(">")
+        rel = [r for r in STAGED_RELATIONSHIPS if r[1] == child and r[3] == parent]
+        if rel:
+            _, c, cc, p_, pc, _ = rel[0]
+            return quality.missing_references(read_table(spark, tables_dir, c), cc, read_table(spark, tables_dir, p_), pc).count()
+        if (child, parent) == ("sales_order", "customer"):
+            orders = current_view_of(history("sales_order")[0])
+            customers = history("customer")[0].filter("version_latest_ind")
+            return quality.missing_references(orders, ["customer_uid"], customers, ["customer_uid"]).count()
+        raise ValueError(f"unknown relationship {scope}")
+
+    def runs():
+        return read_table(spark, tables_dir, "process_runs")
+
+    return {
+        "version_overlap": on_history(history_overlaps),
+        "version_gap_after": on_history(history_gaps_after),
+        "version_gap_before": on_history(history_gaps_before),
+        "duplicate_current": on_history(history_duplicate_current),
+        "duplicate_latest": on_history(history_duplicate_latest),
+        "duplicate_grain": lambda scope: quality.duplicate_grain(read_table(spark, tables_dir, scope), STAGED_GRAINS[scope]).count(),
+        "missing_reference": missing,
+        "recent_errors": lambda scope: audit.recent_errors(read_table(spark, tables_dir, scope), now, 24).count(),
+        "rejected_rows": lambda scope: audit.rejected_rows(runs(), now, 18).agg(F.sum("rejected_ct")).first()[0] or 0,
+        "excessive_change": lambda scope: int(audit.excessive_change(runs(), 0.5, 24, now).agg(F.sum("excess")).first()[0] or 0),
+        "execution_count": lambda scope: audit.execution_count(runs(), 24, now).agg(F.sum("run_ct")).first()[0] or 0,
+        "silent_process": lambda scope: audit.silent_processes(audit.process_state(runs()), 48, now).count(),
+    }
+
+
+def current_view_of(settled: DataFrame) -> DataFrame:
+    return settled.filter("version_current_ind")
+
+
 def run_quality_checks(spark: SparkSession, tables_dir: str, tag: str = "custom", batch_key: int = 5000) -> DataFrame:
-    """Evaluate the active free-SQL rules carrying ``tag`` and append one result per rule to
-    the quality result table; a failing rule is recorded and the others still run."""
-    rules = quality.select_rules(read_table(spark, tables_dir, "dq_rules"), tag).filter(F.col("type") == "sql")
+    """Evaluate the active rules carrying ``tag`` (free SQL over the staged tables, or a
+    built-in check by type and scope) and append one result per rule to the quality result
+    table; a failing rule is recorded and the others still run."""
+    rules = quality.select_rules(read_table(spark, tables_dir, "dq_rules"), tag)
     register_tables(spark, tables_dir)
-    selected = [(r["rule_key"], r["query"]) for r in rules.select("rule_key", "query").orderBy("rule_key").collect()]
-    results = quality.run_sql_rules(spark, selected, batch_key)
+    selected = [tuple(r) for r in rules.select("rule_key", "type", "scope", "query").orderBy("rule_key").collect()]
+    results = quality.run_rules(spark, selected, batch_key, builtin_checks(spark, tables_dir))
     stored = append_batch(results, new_table_path(spark, "dq_results"), "batch_key")
     return stored.select("rule_key", "batch_key", "execution_result", "return_value", "error_message")
 

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from strata.operators import audit, quality
 
 D = dt.date(2020, 1, 1)

@@ -3,7 +3,6 @@ restart behaviour; and plan checks for the core jobs."""
 
 from __future__ import annotations
 
-import datetime as dt
 import hashlib
 import os
 import tempfile
