@@ -96,3 +96,18 @@ def test_incremental_load_equals_replay(spark):
     assert sorted(full.drop("version_dtm").collect()) == sorted(expected)
     resettled = settle_incremental(full, settled, ["uid"], 40)
     assert sorted(resettled.drop("version_dtm").collect()) == sorted(settle(full, ["uid"]).drop("version_dtm").collect())
+
+
+def test_scoped_diff_never_deletes_another_feeds_rows(spark):
+    from strata.operators.versioning import diff_scoped
+
+    # Made-up master rows delivered by two feeds; feed A's new snapshot lacks B's company.
+    hist = spark.createDataFrame(
+        [(1000, "Acme||A", "S", "A", T0, None, False, T0, 1), (1001, "Bolt||B", "S", "B", T0, None, False, T0, 1)],
+        "version_key long, uid string, val string, source_uid string, source_rev_dtm timestamp_ntz, "
+        "source_rev_actor string, source_delete_ind boolean, version_dtm timestamp_ntz, version_batch_key long")
+    settled = settle(hist, ["uid"])
+    feed = spark.createDataFrame([("Cord||A", "S", "A", T0, None)],
+                                 "uid string, val string, source_uid string, source_rev_dtm timestamp_ntz, source_rev_actor string")
+    got = {(r["uid"], r["action"]) for r in diff_scoped(feed, settled, ["uid"], ["val"], "A").collect()}
+    assert got == {("Cord||A", "insert"), ("Acme||A", "delete")}
