@@ -10,6 +10,7 @@ failed after writing simply writes again.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,8 +76,9 @@ def _steps(spark: SparkSession, tables_dir: str, root: str):
             latest_view(stored("customer_settlement")), current_view(stored("sales_order_settlement"))).select("*", mart_key())),
         ("sales_order_fact", lambda: sales_order.order_fact(
             current_view(stored("sales_order_settlement")), latest_view(stored("customer_settlement"))).select("*", mart_key())),
-        ("quality_results", lambda: quality.run_quality_checks(spark, tables_dir, tag="nightly",
-                                                               batch_key=sales_order.mart_batch_key(spark, tables_dir))),
+        ("quality_results", lambda: quality.run_quality_checks(
+            spark, tables_dir, tag="nightly", batch_key=sales_order.mart_batch_key(spark, tables_dir),
+            histories={"customer": stored("customer_settlement"), "sales_order": stored("sales_order_settlement")})),
     ]
 
 
@@ -88,20 +90,38 @@ def completed_steps(spark: SparkSession, root: str) -> set:
         return set()
 
 
-def run_cycle(spark: SparkSession, tables_dir: str, workspace: str, only=None) -> DataFrame:
-    """Run (or resume) the cycle in ``workspace``; ``only`` limits it to the first steps named."""
+#: Steps that may run together: each wave needs only tables of earlier waves.
+WAVES = [
+    {"staged_customer_snapshots", "staged_people", "customer_history", "sales_order_history", "company_history",
+     "region_history", "source_history", "calendar", "fiscal_calendar", "exchange_rates"},
+    {"customer_settlement", "sales_order_settlement"},
+    {"customer_dimension", "sales_order_fact", "quality_results"},
+]
+
+
+def run_cycle(spark: SparkSession, tables_dir: str, workspace: str, only=None, parallel: int = 4) -> DataFrame:
+    """Run (or resume) the cycle in ``workspace``; ``only`` limits it to the steps named.
+
+    Steps of one wave are submitted together from a few driver threads, so the cluster runs
+    their jobs side by side as the package controllers ran sibling tasks; each step writes its
+    own table and then its own entry of the step log.
+    """
     done = completed_steps(spark, workspace)
-    for no, (name, build) in enumerate(_steps(spark, tables_dir, workspace), start=1):
-        if only is not None and name not in only:
-            continue
-        if name in done:
-            continue
+    steps = {name: (no, build) for no, (name, build) in enumerate(_steps(spark, tables_dir, workspace), start=1)}
+
+    def run(name):
+        no, build = steps[name]
         started = dt.datetime.now()
         build().write.mode("overwrite").parquet(f"{workspace}/{name}")
         rows = spark.read.parquet(f"{workspace}/{name}").count()
         entry = spark.createDataFrame([(name, no, "Completed", rows, started, dt.datetime.now())], STEP_SCHEMA)
-        (entry.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("step").parquet(f"{workspace}/_steps"))
+        entry.drop("step").write.mode("overwrite").parquet(f"{workspace}/_steps/step={name}")
+
+    for wave in WAVES:
+        todo = sorted(n for n in wave if n not in done and (only is None or n in only))
+        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+            for future in [pool.submit(run, n) for n in todo]:
+                future.result()
     return spark.read.schema(STEP_SCHEMA).parquet(f"{workspace}/_steps").select(
         "step_no", "step", "status", "row_ct", "started_dtm", "finished_dtm")
 

@@ -89,16 +89,16 @@ STAGED_GRAINS = {
 }
 
 
-def builtin_checks(spark: SparkSession, tables_dir: str, now=dt.datetime(2017, 12, 1)) -> dict:
+def builtin_checks(spark: SparkSession, tables_dir: str, now=dt.datetime(2017, 12, 1), histories=None) -> dict:
     """Built-in rule types as functions of the rule's scope returning the check's value.
 
-    History scopes (``customer``, ``sales_order``) are settled from the staged tables when a
-    rule first needs them. Row-returning checks count their rows (groups, for duplicates);
+    History scopes (``customer``, ``sales_order``) come from ``histories`` (settled tables a
+    cycle already stored) or are settled from the staged tables when a rule first needs them. Row-returning checks count their rows (groups, for duplicates);
     monitoring checks sum their measure.
     """
     from strata.plans import customer, sales_order
 
-    settled = {}
+    settled = dict(histories or {})
 
     def history(scope):
         if scope not in settled:
@@ -144,14 +144,15 @@ def current_view_of(settled: DataFrame) -> DataFrame:
     return settled.filter("version_current_ind")
 
 
-def run_quality_checks(spark: SparkSession, tables_dir: str, tag: str = "custom", batch_key: int = 5000) -> DataFrame:
+def run_quality_checks(spark: SparkSession, tables_dir: str, tag: str = "custom", batch_key: int = 5000,
+                       histories=None) -> DataFrame:
     """Evaluate the active rules carrying ``tag`` (free SQL over the staged tables, or a
     built-in check by type and scope) and append one result per rule to the quality result
     table; a failing rule is recorded and the others still run."""
     rules = quality.select_rules(read_table(spark, tables_dir, "dq_rules"), tag)
     register_tables(spark, tables_dir)
     selected = [tuple(r) for r in rules.select("rule_key", "type", "scope", "query").orderBy("rule_key").collect()]
-    results = quality.run_rules(spark, selected, batch_key, builtin_checks(spark, tables_dir))
+    results = quality.run_rules(spark, selected, batch_key, builtin_checks(spark, tables_dir, histories=histories))
     stored = append_batch(results, new_table_path(spark, "dq_results"), "batch_key")
     return stored.select("rule_key", "batch_key", "execution_result", "return_value", "error_message")
 

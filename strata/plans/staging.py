@@ -12,7 +12,7 @@ from strata.operators.versioning import latest_by_key
 from strata.session import new_table_path
 from strata.sources.conform import conform
 from strata.sources.extract import edited_since
-from strata.sources.sinks import append_batch, full_refresh
+from strata.sources.sinks import full_refresh, read_back
 from strata.sources.tables import read_table
 
 def newest_first() -> list:
@@ -81,15 +81,25 @@ CUSTOMER_LENGTHS = {
 }
 
 
+def write_conformed(checked: DataFrame, path: str, batch_col: str = "process_batch_key") -> DataFrame:
+    """Write conformed rows once, split by outcome and batch: ``valid=true`` holds the staged
+    rows, ``valid=false`` the quarantine with reasons. Each batch is its own partition, so a
+    retried batch replaces only itself. Returns every row as stored."""
+    (
+        checked.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("valid", batch_col)
+        .parquet(path)
+    )
+    return read_back(checked.sparkSession, path, checked)
+
+
 def conform_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every staged order line with ``valid`` and its sorted rule violations; valid rows are
     written onward and rejected ones to a quarantine table."""
     lines = read_table(spark, tables_dir, "order_line_log")
     checked = conform(lines, ORDER_LINE_REQUIRED, ORDER_LINE_LENGTHS)
-    root = new_table_path(spark, "order_lines")
-    append_batch(checked.filter("valid").drop("valid", "reasons"), f"{root}/valid")
-    append_batch(checked.filter("not valid"), f"{root}/quarantine")
-    return checked
+    return write_conformed(checked, new_table_path(spark, "order_lines"))
 
 
 def stage_customer_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,10 +108,7 @@ def stage_customer_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     partition per batch, rejected rows to a quarantine table."""
     snaps = read_table(spark, tables_dir, "customer_snapshots").distinct()
     checked = conform(snaps, CUSTOMER_REQUIRED, CUSTOMER_LENGTHS, grain=["process_batch_key", "customer_id"])
-    root = new_table_path(spark, "customer_snapshots")
-    append_batch(checked.filter("valid").drop("valid", "reasons"), f"{root}/staged")
-    append_batch(checked.filter("not valid"), f"{root}/quarantine")
-    return checked
+    return write_conformed(checked, new_table_path(spark, "customer_snapshots"))
 
 
 def refresh_staged_people(spark: SparkSession, tables_dir: str, process_uid: str = "extract.people") -> DataFrame:
