@@ -16,7 +16,6 @@ from strata.session import new_table_path
 from strata.sources.sinks import full_refresh
 from strata.sources.tables import read_table
 
-BEGIN_YEAR, END_YEAR = 2013, 2018
 AS_OF = dt.date(2016, 7, 4)
 
 
@@ -24,42 +23,58 @@ def _holidays(spark, tables_dir):
     return read_table(spark, tables_dir, "holidays")
 
 
-def calendar_days(spark: SparkSession, tables_dir: str, begin_year: int = BEGIN_YEAR, end_year: int = END_YEAR) -> DataFrame:
+def seed_years(spark: SparkSession, tables_dir: str, begin_year=None, end_year=None) -> tuple[int, int]:
+    """The calendar's whole years: as given, else the years the holiday seed covers (the
+    calendar spans exactly the years whose workdays are known)."""
+    if begin_year is not None and end_year is not None:
+        return begin_year, end_year
+    span = _holidays(spark, tables_dir).agg(F.min("holiday_date"), F.max("holiday_date")).first()
+    return (begin_year or span[0].year), (end_year or span[1].year)
+
+
+def calendar_days(spark: SparkSession, tables_dir: str, begin_year=None, end_year=None) -> DataFrame:
     """Day rows with keys and positions for whole years."""
+    begin_year, end_year = seed_years(spark, tables_dir, begin_year, end_year)
     return cal.calendar_days(spark, begin_year, end_year)
 
 
-def calendar_workdays(spark: SparkSession, tables_dir: str, begin_year: int = BEGIN_YEAR, end_year: int = END_YEAR) -> DataFrame:
+def calendar_workdays(spark: SparkSession, tables_dir: str, begin_year=None, end_year=None) -> DataFrame:
     """Weekday, holiday and workday flags per day from the holiday seed."""
+    begin_year, end_year = seed_years(spark, tables_dir, begin_year, end_year)
     days = cal.calendar_days(spark, begin_year, end_year)
     return cal.flag_workdays(days, _holidays(spark, tables_dir)).select("date_key", "weekday_ind", "holiday_ind", "workday_ind")
 
 
-def calendar_rollups(spark: SparkSession, tables_dir: str, begin_year: int = BEGIN_YEAR, end_year: int = END_YEAR) -> DataFrame:
+def calendar_rollups(spark: SparkSession, tables_dir: str, begin_year=None, end_year=None) -> DataFrame:
     """Bounds and day/weekday/workday counts of each day's week, month, quarter and year."""
+    begin_year, end_year = seed_years(spark, tables_dir, begin_year, end_year)
     return cal.calendar_rollups(spark, begin_year, end_year, _holidays(spark, tables_dir))
 
 
-def calendar_labels(spark: SparkSession, tables_dir: str, begin_year: int = BEGIN_YEAR, end_year: int = END_YEAR) -> DataFrame:
+def calendar_labels(spark: SparkSession, tables_dir: str, begin_year=None, end_year=None) -> DataFrame:
     """Display strings per day."""
+    begin_year, end_year = seed_years(spark, tables_dir, begin_year, end_year)
     return cal.calendar_labels(cal.calendar_days(spark, begin_year, end_year))
 
 
-def calendar_sentinels(spark: SparkSession, tables_dir: str, begin_year: int = BEGIN_YEAR, end_year: int = END_YEAR) -> DataFrame:
+def calendar_sentinels(spark: SparkSession, tables_dir: str, begin_year=None, end_year=None) -> DataFrame:
     """Day rows plus the Unknown and Indefinite members."""
+    begin_year, end_year = seed_years(spark, tables_dir, begin_year, end_year)
     return cal.calendar_sentinels(spark, cal.calendar_days(spark, begin_year, end_year))
 
 
-def calendar_index(spark: SparkSession, tables_dir: str, as_of=AS_OF, begin_year: int = BEGIN_YEAR,
-                   end_year: int = END_YEAR) -> DataFrame:
+def calendar_index(spark: SparkSession, tables_dir: str, as_of=AS_OF, begin_year=None,
+                   end_year=None) -> DataFrame:
     """Distance of each day's periods from those holding ``as_of``."""
+    begin_year, end_year = seed_years(spark, tables_dir, begin_year, end_year)
     return cal.calendar_index(cal.calendar_days(spark, begin_year, end_year), as_of)
 
 
-def rebuild_calendar(spark: SparkSession, tables_dir: str, as_of=AS_OF, begin_year: int = BEGIN_YEAR,
-                     end_year: int = END_YEAR) -> DataFrame:
+def rebuild_calendar(spark: SparkSession, tables_dir: str, as_of=AS_OF, begin_year=None,
+                     end_year=None) -> DataFrame:
     """Rebuild the mart calendar: day keys, workday flags, rollups, labels and indexes per day,
     plus the Unknown and Indefinite members; the table is overwritten."""
+    begin_year, end_year = seed_years(spark, tables_dir, begin_year, end_year)
     holidays = _holidays(spark, tables_dir)
     days = cal.calendar_days(spark, begin_year, end_year)
     flags = cal.flag_workdays(days, holidays).select("date_key", "weekday_ind", "holiday_ind", "workday_ind")

@@ -50,10 +50,11 @@ def _steps(spark: SparkSession, tables_dir: str, root: str):
 
     def calendar_table():
         holidays = read_table(spark, tables_dir, "holidays")
-        days = cal.calendar_days(spark, calendar.BEGIN_YEAR, calendar.END_YEAR)
+        begin_year, end_year = calendar.seed_years(spark, tables_dir)
+        days = cal.calendar_days(spark, begin_year, end_year)
         flags = cal.flag_workdays(days, holidays).select("date_key", "weekday_ind", "holiday_ind", "workday_ind")
         return (days.join(flags, "date_key")
-                .join(cal.calendar_rollups(spark, calendar.BEGIN_YEAR, calendar.END_YEAR, holidays), "date_key")
+                .join(cal.calendar_rollups(spark, begin_year, end_year, holidays), "date_key")
                 .join(cal.calendar_labels(days), "date_key").join(cal.calendar_index(days, calendar.AS_OF), "date_key"))
 
     def mart_key():
