@@ -100,3 +100,21 @@ def test_core_plans_stay_in_the_jvm(spark, small_dir):
                temporal.order_value_in_currency(spark, small_dir)):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "EvalPython" not in plan and "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_line_fact_carries_each_lines_newest_values(spark, small_dir):
+    from strata.plans.sql import reference_sql
+    from tests.conftest import duck_over
+
+    con = duck_over(small_dir)
+    expected = {}
+    orders = {r[0]: r[1] for r in con.execute(f"SELECT order_id, order_date FROM ({reference_sql('staged_order_view')})").fetchall()}
+    for line_id, order_id, qty, price in con.execute(
+            f"SELECT order_line_id, order_id, quantity, unit_price FROM ({reference_sql('staged_order_line_view')})").fetchall():
+        d = orders.get(order_id)
+        expected[str(line_id)] = (float(qty), None if price is None else float(price),
+                                  0 if d is None else d.year * 10000 + d.month * 100 + d.day)
+    fact = sales_order.sales_order_line_fact(spark, small_dir).collect()
+    got = {r["sales_order_line_nbr"]: (float(r["quantity"]), None if r["unit_price_amt"] is None else float(r["unit_price_amt"]),
+                                       r["sales_order_date_key"]) for r in fact}
+    assert len(fact) == len(got) and got == expected
