@@ -8,10 +8,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def qualify(col, source: str, sep: str = "#") -> Column:
-    """Natural key as text qualified by its source system, e.g. ``42#WWI`` or ``Acme||ERP``."""
+def qualify(col, source, sep: str = "#") -> Column:
+    """Natural key as text qualified by its source system, e.g. ``42#WWI`` or ``Acme||ERP``.
+    ``source`` is a literal system code or a Column holding it."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.concat(c.cast("string"), F.lit(sep), F.lit(source))
+    s = source if isinstance(source, Column) else F.lit(source)
+    return F.concat(c.cast("string"), F.lit(sep), s)
 
 
 def legacy_fingerprint(*cols) -> Column:

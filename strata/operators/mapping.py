@@ -68,7 +68,7 @@ def map_order(orders: DataFrame, people: DataFrame, source: str = "WWI", legal_e
 
 def map_reference(df: DataFrame, name_col: str, source_col: str, uid_col: str, sep: str = "||") -> DataFrame:
     """Name-keyed masters: the uid is the name qualified by its source system, byte-exact."""
-    return df.withColumn(uid_col, F.concat(F.col(name_col), F.lit(sep), F.col(source_col)))
+    return df.withColumn(uid_col, qualify(F.col(name_col), F.col(source_col), sep))
 
 
 def stamp_batch(df: DataFrame, batch_key, loaded_at=None, batch_col: str = "process_batch_key") -> DataFrame:
