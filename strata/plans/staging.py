@@ -86,7 +86,8 @@ def write_conformed(checked: DataFrame, path: str, batch_col: str = "process_bat
     rows, ``valid=false`` the quarantine with reasons. Each batch is its own partition, so a
     retried batch replaces only itself. Returns every row as stored."""
     (
-        checked.write.mode("overwrite")
+        checked.hint("rebalance", "valid", batch_col)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("valid", batch_col)
         .parquet(path)

@@ -22,10 +22,13 @@ def append_batch(df: DataFrame, path: str, batch_col: str = "process_batch_key")
     """Append rows to a table partitioned by batch; a retry replaces its own batches only.
 
     Dynamic partition overwrite rewrites exactly the partitions present in ``df``, so
-    re-running a batch never doubles it and other batches are untouched.
+    re-running a batch never doubles it and other batches are untouched. A rebalance on the
+    batch key lets adaptive execution gather small batches into few files and split a large
+    batch over several writers.
     """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", batch_col)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(batch_col)
         .parquet(path)
