@@ -8,17 +8,16 @@ time with :func:`load_snapshot`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.functions.keys import qualify
+from strata.functions.keys import qualify, same_values
 from strata.operators.mapping import map_customer
 from strata.operators.versioning import (
     Entity,
     attach_load_times,
     collapse_copies,
     current_view,
-    diff_snapshot,
     latest_view,
     load_versioned,
     number_versions,
@@ -107,24 +106,46 @@ def customer_current_view(spark: SparkSession, tables_dir: str) -> DataFrame:
 def diff_customer_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Classify each customer between consecutive snapshots.
 
-    The earlier snapshot's rows are shifted onto the later batch key and full-outer-joined on
-    (batch, uid), so all pairs of snapshots are compared in one join.
+    One window pass per customer over its snapshots, with the list of snapshot batches
+    broadcast: a row compares with the customer's previous row when that row is in the
+    previous snapshot (else the customer is new), and a row whose customer is missing from the
+    next snapshot also yields that snapshot's delete. The states are already clustered on the
+    uid, so this needs no join and no further shuffle.
     """
     states = customer_states(spark, tables_dir)
     batches = sorted(int(r[0]) for r in states.select("process_batch_key").distinct().collect())
-    pairs = spark.createDataFrame(list(zip(batches, batches[1:])), "process_batch_key long, _later long")
+    prev_next = spark.createDataFrame(
+        [(b, p, n) for b, p, n in zip(batches, [None] + batches[:-1], batches[1:] + [None])],
+        "process_batch_key long, _prev_batch long, _next_batch long")
     tracked = list(CUSTOMER.tracked)
-    later = states.filter(F.col("process_batch_key") != batches[0]) if batches else states
-    earlier = states.join(F.broadcast(pairs), "process_batch_key").withColumn("process_batch_key", F.col("_later")).drop("_later")
-    diff = diff_snapshot(
-        later.select("process_batch_key", "customer_uid", "_conflict", *tracked),
-        earlier.select("process_batch_key", "customer_uid", "_conflict", *tracked),
-        ["process_batch_key", "customer_uid"],
-        tracked,
+    w = Window.partitionBy("customer_uid").orderBy("process_batch_key")
+    s = states.join(F.broadcast(prev_next), "process_batch_key").select(
+        "customer_uid", "process_batch_key", "_prev_batch", "_next_batch", "_conflict", *tracked,
+        F.lag("process_batch_key").over(w).alias("_seen_prev"),
+        F.lag("_conflict").over(w).alias("_conflict_prev"),
+        *[F.lag(c).over(w).alias(f"_prev_{c}") for c in tracked],
+        F.lead("process_batch_key").over(w).alias("_seen_next"),
+    )
+    had_prev = F.col("_seen_prev").isNotNull() & (F.col("_seen_prev") == F.col("_prev_batch"))
+    changed = ~same_values([F.col(f"_prev_{c}") for c in tracked], [F.col(c) for c in tracked])
+    here = (
+        F.when(F.col("_conflict") | (had_prev & F.col("_conflict_prev")), "reject")
+        .when(~had_prev, "insert")
+        .when(changed, "update")
+        .otherwise("ignore")
+    )
+    missing_next = F.col("_next_batch").isNotNull() & (
+        F.col("_seen_next").isNull() | (F.col("_seen_next") != F.col("_next_batch")))
+    gone = F.when(F.col("_conflict"), "reject").otherwise("delete")
+    events = F.array(
+        F.when(F.col("_prev_batch").isNotNull(), F.struct(F.col("process_batch_key").alias("b"), here.alias("a"))),
+        F.when(missing_next, F.struct(F.col("_next_batch").alias("b"), gone.alias("a"))),
+    )
+    return (
+        s.select("customer_uid", F.explode(events).alias("e"))
+        .filter(F.col("e").isNotNull())
+        .select(F.col("e.b").alias("process_batch_key"), "customer_uid", F.col("e.a").alias("action"))
     )
-    rejected = F.coalesce(F.col("src._conflict"), F.lit(False)) | F.coalesce(F.col("tgt._conflict"), F.lit(False))
-    action = F.when(rejected, "reject").otherwise(F.col("action"))
-    return diff.select("process_batch_key", "customer_uid", action.alias("action"))
 
 
 def customer_load_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
