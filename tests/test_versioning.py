@@ -111,3 +111,29 @@ def test_scoped_diff_never_deletes_another_feeds_rows(spark):
                                  "uid string, val string, source_uid string, source_rev_dtm timestamp_ntz, source_rev_actor string")
     got = {(r["uid"], r["action"]) for r in diff_scoped(feed, settled, ["uid"], ["val"], "A").collect()}
     assert got == {("Cord||A", "insert"), ("Acme||A", "delete")}
+
+
+def test_reloading_a_snapshot_writes_nothing(spark):
+    history = history_of(spark)
+    settled = settle(history, ["uid"])
+    start = history.agg(F.max("version_key")).first()[0] + 1
+    again = states(spark, [r for r in SNAPSHOTS if r[0] == 40])
+    new, diff = load_snapshot(history, settled, again, ENTITY, 50, T0 + dt.timedelta(days=50), start)
+    assert new.count() == 0
+    assert {r["action"] for r in diff.collect()} == {"ignore"}
+
+
+def test_as_of_each_batch_reproduces_that_snapshot(spark, small_dir):
+    from strata.operators.temporal import snapshot_as_of
+    from strata.plans import customer
+
+    settled = customer.settled_customers(spark, small_dir)
+    states = customer.customer_states(spark, small_dir)
+    for (batch,) in states.select("process_batch_key").distinct().collect():
+        snap = states.filter((F.col("process_batch_key") == batch) & ~F.col("_conflict"))
+        skipped = {r[0] for r in states.filter((F.col("process_batch_key") == batch) & F.col("_conflict"))
+                   .select("customer_uid").collect()}
+        expected = {tuple(r) for r in snap.select("customer_uid", *customer.CUSTOMER.tracked).collect()}
+        got = {tuple(r) for r in snapshot_as_of(settled, batch, axis="batch")
+               .select("customer_uid", *customer.CUSTOMER.tracked).collect() if r[0] not in skipped}
+        assert got == expected, batch
