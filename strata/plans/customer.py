@@ -8,6 +8,8 @@ time with :func:`load_snapshot`.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,7 +27,8 @@ from strata.operators.versioning import (
     settle,
     settle_incremental,
 )
-from strata.session import new_table_path
+from strata.session import new_table_path, new_workspace
+from strata.sources.runlog import RunLog
 from strata.sources.sinks import append_batch, full_refresh
 from strata.sources.tables import read_table
 
@@ -76,10 +79,30 @@ def customer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return attach_load_times(versions, runs).select(*HISTORY_COLUMNS)
 
 
-def load_customer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load all customer snapshots into version history and store it, one partition per batch."""
-    history = customer_history(spark, tables_dir)
-    return append_batch(history, new_table_path(spark, "customer_history"), "version_batch_key")
+def load_customer_history(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> DataFrame:
+    """Load all customer snapshots into version history, one partition per batch, settle it,
+    and record each load's run with its counts. A failed load logs its error and records
+    failed runs; the history it was writing is not returned."""
+    root = workspace or new_workspace(spark, "customer")
+    log = RunLog(spark, f"{root}/audit")
+    started = dt.datetime.now()
+    try:
+        stored = append_batch(customer_history(spark, tables_dir), f"{root}/history", "version_batch_key")
+        settle(stored, CUSTOMER.grain).write.mode("overwrite").parquet(f"{root}/settlement")
+    except Exception as exc:
+        log.log_error(0, str(exc), scope="load.customer")
+        raise
+    counts = customer_load_counts(spark, tables_dir)
+    log.record_runs(counts.select(
+        "process_batch_key", F.lit("load.customer").alias("process_uid"), F.lit("Primary").alias("channel_uid"),
+        F.when(F.col("rejected_ct") > 0, "Completed With Exceptions").otherwise("Completed").alias("status"),
+        F.lit(1).alias("completed_ind"), F.lit(started).alias("initiate_dtm"),
+        F.lit(dt.datetime.now()).alias("conclude_dtm"),
+        F.col("source_ct").alias("source_record_ct"), F.col("inserted_ct").alias("inserted_record_ct"),
+        F.col("updated_ct").alias("updated_record_ct"), F.col("deleted_ct").alias("deleted_record_ct"),
+        F.col("unprocessed_ct").alias("unprocessed_record_ct"), F.col("rejected_ct").alias("exception_record_ct"),
+    ))
+    return stored
 
 
 def settled_customers(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -68,6 +68,17 @@ class RunLog:
         self._write_run(done)
         return done
 
+    def record_runs(self, runs: DataFrame) -> DataFrame:
+        """Record many concluded runs at once (one row per batch key; missing run-log columns
+        are NULL), as a backfill that replays many loads does. A rerun replaces its own rows."""
+        names = [f.split()[0] for f in RUN_SCHEMA.split(", ")]
+        types = {f.split()[0]: f.split()[1] for f in RUN_SCHEMA.split(", ")}
+        rows = runs.select(*[F.col(n).cast(types[n]) if n in runs.columns else F.lit(None).cast(types[n]).alias(n)
+                             for n in names])
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("process_batch_key").parquet(self.runs_path))
+        return self.runs()
+
     def log_error(self, batch_key: int, message: str, error_type: str = "ERROR", scope: str | None = None) -> None:
         """Append one error row for a run."""
         df = self.spark.createDataFrame(
