@@ -1,8 +1,11 @@
-WITH received AS (
-    SELECT DISTINCT order_id, process_batch_key AS b FROM order_log WHERE process_batch_key IS NOT NULL
+WITH done AS (
+    SELECT process_batch_key FROM process_runs WHERE process_uid = 'extract.sales_orders' AND completed_ind = 1
+), received AS (
+    SELECT DISTINCT order_id, process_batch_key AS b FROM order_log WHERE process_batch_key IN (SELECT * FROM done)
 ), states AS (
     SELECT DISTINCT ON (r.order_id, r.b) r.order_id, r.b, l.customer_id, l.order_date, l.last_edited_when, l.last_edited_by
     FROM received r JOIN order_log l ON l.order_id = r.order_id AND l.process_batch_key <= r.b
+        AND l.process_batch_key IN (SELECT * FROM done)
     ORDER BY r.order_id, r.b, l.last_edited_when DESC, l.process_batch_key DESC, l.customer_id DESC,
              l.order_date DESC, l.last_edited_by DESC
 ), ev AS (
