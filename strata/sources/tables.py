@@ -25,3 +25,12 @@ def scan_table(spark: SparkSession, tables_dir: str, name: str, columns=None, wh
     if columns is not None:
         df = df.select(*columns)
     return df
+
+
+def scan_jdbc(spark: SparkSession, url: str, table: str, partition_column: str, lower: int, upper: int,
+              num_partitions: int, properties: dict | None = None) -> DataFrame:
+    """Read a database table in parallel: ``num_partitions`` range queries on
+    ``partition_column`` between ``lower`` and ``upper`` (rows outside still arrive, in the end
+    ranges). Filters and projections applied afterwards are pushed into the queries."""
+    return spark.read.jdbc(url, table, column=partition_column, lowerBound=lower, upperBound=upper,
+                           numPartitions=num_partitions, properties=properties or {})
