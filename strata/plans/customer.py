@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.keys import qualify, same_values
+from strata.operators.audit import load_counts
 from strata.operators.mapping import map_customer
 from strata.operators.versioning import (
     Entity,
@@ -218,11 +219,16 @@ def resettle_customer_incremental(spark: SparkSession, tables_dir: str) -> DataF
     settled = full_refresh(settle(history, CUSTOMER.grain), new_table_path(spark, "customer_settlement"))
     start_key = (history.agg(F.max("version_key")).first()[0] or 999) + 1
     loaded_at = runs.filter(F.col("process_batch_key") == last).agg(F.max("initiate_dtm")).first()[0]
-    new_versions, _ = load_snapshot(
+    log = RunLog(spark, f"{path}-audit")
+    run = log.register(last, "load.customer", "Primary", loaded_at)
+    new_versions, diff = load_snapshot(
         history, settled, states.filter(F.col("process_batch_key") == last), CUSTOMER, last, loaded_at, start_key
     )
+    counts = load_counts(diff).first().asDict()
     history = append_batch(new_versions.select(*HISTORY_COLUMNS), path, "version_batch_key")
-    return settle_incremental(history, settled, CUSTOMER.grain, last).select(*SETTLEMENT_COLUMNS)
+    log.conclude(run, True, **counts)
+    resettled = settle_incremental(history, settled, CUSTOMER.grain, last).select(*SETTLEMENT_COLUMNS)
+    return full_refresh(resettled, new_table_path(spark, "customer_settlement"))
 
 
 def customers_as_of_batch(spark: SparkSession, tables_dir: str, nth_batch: int = 4) -> DataFrame:
