@@ -107,7 +107,9 @@ def stage_customer_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Conform each staged customer snapshot: one row per distinct row with ``valid`` and its
     reasons (required, length, duplicate_grain). Valid rows go to the staged table, one
     partition per batch, rejected rows to a quarantine table."""
-    snaps = read_table(spark, tables_dir, "customer_snapshots").distinct()
+    # Clustered once on the grain: dropping identical copies and the per-grain copy count
+    # both reuse this partitioning.
+    snaps = read_table(spark, tables_dir, "customer_snapshots").repartition("process_batch_key", "customer_id").distinct()
     checked = conform(snaps, CUSTOMER_REQUIRED, CUSTOMER_LENGTHS, grain=["process_batch_key", "customer_id"])
     return write_conformed(checked, new_table_path(spark, "customer_snapshots"))
 
