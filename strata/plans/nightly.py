@@ -32,7 +32,8 @@ def _steps(spark: SparkSession, tables_dir: str, root: str):
         return spark.read.parquet(f"{root}/{name}")
 
     def conform_customers():
-        snaps = read_table(spark, tables_dir, "customer_snapshots").distinct()
+        snaps = read_table(spark, tables_dir, "customer_snapshots").repartition(
+            "process_batch_key", "customer_id").distinct()
         return staging.conform(snaps, staging.CUSTOMER_REQUIRED, staging.CUSTOMER_LENGTHS,
                                grain=["process_batch_key", "customer_id"])
 
