@@ -35,13 +35,19 @@ def newest_per_key(rows: DataFrame, keys, order) -> DataFrame:
     return rows.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn", "_epoch")
 
 
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    return bool(fs.getFileStatus(hpath).isDirectory())
+
+
 def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files: int = 1) -> DataFrame:
     """A staged table read as a stream with the schema of its batch read; each new file of
-    the table arrives as (part of) a micro-batch."""
-    schema = spark.read.parquet(f"{tables_dir}/{name}.parquet").schema
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", max_files)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .parquet(tables_dir)
-    )
+    the table arrives as (part of) a micro-batch. A table stored as a folder of files is
+    streamed as that folder; a single-file table through its parent folder, filtered to it."""
+    path = f"{tables_dir}/{name}.parquet"
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+    if _is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)

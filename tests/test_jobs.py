@@ -118,3 +118,25 @@ def test_line_fact_carries_each_lines_newest_values(spark, small_dir):
     got = {r["sales_order_line_nbr"]: (float(r["quantity"]), None if r["unit_price_amt"] is None else float(r["unit_price_amt"]),
                                        r["sales_order_date_key"]) for r in fact}
     assert len(fact) == len(got) and got == expected
+
+
+def test_stream_history_over_many_micro_batches(spark, tiny_dir):
+    import time
+
+    from pyspark.sql import functions as F
+
+    # The log is split into files by batch and written one after another, so each file is its
+    # own micro-batch and later batches arrive later.
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    log = spark.read.parquet(os.path.join(tiny_dir, "order_log.parquet"))
+    batches = sorted(r[0] for r in log.select("process_batch_key").distinct().dropna().collect())
+    for i, chunk in enumerate([batches[: len(batches) // 2], batches[len(batches) // 2:]]):
+        log.filter(F.col("process_batch_key").isin(chunk)).coalesce(1).write.mode("append").parquet(
+            os.path.join(folder, "order_log.parquet"))
+        time.sleep(1.1)
+    spark.read.parquet(os.path.join(tiny_dir, "people.parquet")).write.parquet(os.path.join(folder, "people.parquet"))
+    got = streams.stream_sales_order_history(spark, folder).collect()
+    expected = replay_order_edits(pd.read_parquet(os.path.join(tiny_dir, "order_log.parquet")).dropna(subset=["process_batch_key"]))
+    assert sorted((r["sales_order_uid"], r["customer_uid"], r["sales_order_date"], pd.Timestamp(r["source_rev_dtm"]))
+                  for r in got) == expected
+    assert len({r["version_key"] for r in got}) == len(got)
