@@ -140,3 +140,27 @@ def test_stream_history_over_many_micro_batches(spark, tiny_dir):
     assert sorted((r["sales_order_uid"], r["customer_uid"], r["sales_order_date"], pd.Timestamp(r["source_rev_dtm"]))
                   for r in got) == expected
     assert len({r["version_key"] for r in got}) == len(got)
+
+
+def test_incremental_order_load_equals_backfill(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from strata.operators.versioning import attach_load_times, number_versions, replay_states
+    from strata.operators.mapping import with_actor
+    from strata.sources.sinks import append_batch
+
+    full = {tuple(r) for r in sales_order.order_history(spark, small_dir).drop("version_dtm").collect()}
+    log = sales_order.completed_log(spark, small_dir)
+    batches = sorted(r[0] for r in log.select("process_batch_key").distinct().collect())
+    cut = batches[len(batches) // 2]
+    states = sales_order.order_states(log.filter(F.col("process_batch_key") <= cut)).withColumnRenamed(
+        "last_edited_by", "source_rev_actor")
+    first = number_versions(replay_states(states, sales_order.SALES_ORDER), sales_order.SALES_ORDER)
+    people = spark.read.parquet(os.path.join(small_dir, "people.parquet"))
+    runs = spark.read.parquet(os.path.join(small_dir, "process_runs.parquet"))
+    first = attach_load_times(with_actor(first.withColumnRenamed("source_rev_actor", "_e"), people, "_e").drop("_e"), runs)
+    path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "history")
+    append_batch(first.select(*sales_order.HISTORY_COLUMNS), path, "version_batch_key")
+    sales_order.load_new_order_batches(spark, small_dir, path)
+    both = {tuple(r) for r in spark.read.parquet(path).select(*sales_order.HISTORY_COLUMNS).drop("version_dtm").collect()}
+    assert both == full
