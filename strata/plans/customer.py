@@ -205,6 +205,34 @@ def load_snapshot(history: DataFrame, settled: DataFrame, states: DataFrame, ent
     return load_versioned(history, settled, states, entity, batch_key, loaded_at, start_key)
 
 
+def load_new_snapshots(spark: SparkSession, tables_dir: str, history_path: str) -> DataFrame:
+    """Bring stored customer history up to date and return the versions this call added.
+
+    With no stored history the snapshots are backfilled in one replay. Otherwise each newer
+    snapshot is loaded in batch order against the current rows (one diff per snapshot, keys
+    continuing after the stored ones), which writes exactly what the backfill would.
+    """
+    states = customer_states(spark, tables_dir)
+    runs = read_table(spark, tables_dir, "process_runs")
+    try:
+        last = spark.read.parquet(history_path).agg(F.max("version_batch_key")).first()[0]
+    except Exception:  # nothing stored yet: backfill
+        last = None
+    if last is None:
+        append_batch(customer_history(spark, tables_dir), history_path, "version_batch_key")
+        return spark.read.parquet(history_path).select(*HISTORY_COLUMNS)
+    batches = sorted(int(r[0]) for r in states.select("process_batch_key").distinct().collect() if r[0] > last)
+    for batch in batches:
+        history = spark.read.parquet(history_path).select(*HISTORY_COLUMNS)
+        start = (history.agg(F.max("version_key")).first()[0] or 999) + 1
+        loaded_at = runs.filter(F.col("process_batch_key") == batch).agg(F.max("initiate_dtm")).first()[0]
+        versions, _ = load_versioned(history, settle(history, CUSTOMER.grain),
+                                     states.filter(F.col("process_batch_key") == batch), CUSTOMER, batch, loaded_at,
+                                     start)
+        append_batch(versions.select(*HISTORY_COLUMNS), history_path, "version_batch_key")
+    return spark.read.parquet(history_path).select(*HISTORY_COLUMNS).filter(F.col("version_batch_key") > F.lit(last))
+
+
 def resettle_customer_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Backfill all snapshots but the newest, then load the newest incrementally and re-settle
     only the customers it touched. The result equals a full settlement of the final history."""

@@ -25,12 +25,20 @@ from strata.sources.tables import read_table
 STEP_SCHEMA = "step string, step_no int, status string, row_ct long, started_dtm timestamp_ntz, finished_dtm timestamp_ntz"
 
 
-def _steps(spark: SparkSession, tables_dir: str, root: str):
-    """(name, builder) pairs in run order; builders may read tables earlier steps wrote."""
+def _steps(spark: SparkSession, tables_dir: str, root: str, warehouse: str | None = None):
+    """(name, builder) pairs in run order; builders may read tables earlier steps wrote.
+
+    Version histories live in ``warehouse`` and persist across cycles: a cycle adds only the
+    versions of newer batches (the history steps' own tables hold that night's additions).
+    """
+    warehouse = warehouse or f"{root}/warehouse"
 
     def stored(name):
         return spark.read.parquet(f"{root}/{name}")
 
+    def kept(name):
+        return spark.read.parquet(f"{warehouse}/{name}")
+
     def conform_customers():
         snaps = read_table(spark, tables_dir, "customer_snapshots").repartition(
             "process_batch_key", "customer_id").distinct()
@@ -64,10 +72,11 @@ def _steps(spark: SparkSession, tables_dir: str, root: str):
     return [
         ("staged_customer_snapshots", conform_customers),
         ("staged_people", people),
-        ("customer_history", lambda: customer.customer_history(spark, tables_dir)),
-        ("customer_settlement", lambda: settle(stored("customer_history"), customer.CUSTOMER.grain)),
-        ("sales_order_history", lambda: sales_order.order_history(spark, tables_dir)),
-        ("sales_order_settlement", lambda: settle(stored("sales_order_history"), sales_order.SALES_ORDER.grain)),
+        ("customer_history", lambda: customer.load_new_snapshots(spark, tables_dir, f"{warehouse}/customer_history")),
+        ("customer_settlement", lambda: settle(kept("customer_history"), customer.CUSTOMER.grain)),
+        ("sales_order_history", lambda: sales_order.keep_order_history(spark, tables_dir,
+                                                                       f"{warehouse}/sales_order_history")),
+        ("sales_order_settlement", lambda: settle(kept("sales_order_history"), sales_order.SALES_ORDER.grain)),
         ("company_history", lambda: reference.company_history(spark, tables_dir)),
         ("region_history", lambda: reference.region_history(spark, tables_dir)),
         ("source_history", lambda: reference.source_history(spark, tables_dir)),
@@ -101,7 +110,8 @@ WAVES = [
 ]
 
 
-def run_cycle(spark: SparkSession, tables_dir: str, workspace: str, only=None, parallel: int = 4) -> DataFrame:
+def run_cycle(spark: SparkSession, tables_dir: str, workspace: str, only=None, parallel: int = 4,
+              warehouse: str | None = None) -> DataFrame:
     """Run (or resume) the cycle in ``workspace``; ``only`` limits it to the steps named.
 
     Steps of one wave are submitted together from a few driver threads, so the cluster runs
@@ -109,7 +119,8 @@ def run_cycle(spark: SparkSession, tables_dir: str, workspace: str, only=None, p
     own table and then its own entry of the step log.
     """
     done = completed_steps(spark, workspace)
-    steps = {name: (no, build) for no, (name, build) in enumerate(_steps(spark, tables_dir, workspace), start=1)}
+    steps = {name: (no, build) for no, (name, build) in
+             enumerate(_steps(spark, tables_dir, workspace, warehouse), start=1)}
 
     def run(name):
         no, build = steps[name]
@@ -128,6 +139,8 @@ def run_cycle(spark: SparkSession, tables_dir: str, workspace: str, only=None, p
         "step_no", "step", "status", "row_ct", "started_dtm", "finished_dtm")
 
 
-def nightly_warehouse_cycle(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> DataFrame:
-    """Run the whole nightly cycle and return its step log (one row per step)."""
-    return run_cycle(spark, tables_dir, workspace or new_workspace(spark, "nightly"))
+def nightly_warehouse_cycle(spark: SparkSession, tables_dir: str, workspace: str | None = None,
+                            warehouse: str | None = None) -> DataFrame:
+    """Run the whole nightly cycle and return its step log (one row per step). Histories in
+    ``warehouse`` are extended with newer batches only; a new warehouse is backfilled."""
+    return run_cycle(spark, tables_dir, workspace or new_workspace(spark, "nightly"), warehouse=warehouse)

@@ -164,3 +164,32 @@ def test_incremental_order_load_equals_backfill(spark, small_dir):
     sales_order.load_new_order_batches(spark, small_dir, path)
     both = {tuple(r) for r in spark.read.parquet(path).select(*sales_order.HISTORY_COLUMNS).drop("version_dtm").collect()}
     assert both == full
+
+
+def test_incremental_snapshot_loads_equal_backfill(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from strata.operators.versioning import attach_load_times, number_versions, replay_snapshots
+    from strata.sources.sinks import append_batch
+
+    full = {tuple(r) for r in customer.customer_history(spark, small_dir).collect()}
+    states = customer.customer_states(spark, small_dir)
+    batches = sorted(r[0] for r in states.select("process_batch_key").distinct().collect())
+    first = replay_snapshots(states.filter(F.col("process_batch_key") <= batches[4]), customer.CUSTOMER)
+    runs = spark.read.parquet(os.path.join(small_dir, "process_runs.parquet"))
+    first = attach_load_times(number_versions(first, customer.CUSTOMER), runs).select(*customer.HISTORY_COLUMNS)
+    path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "history")
+    append_batch(first, path, "version_batch_key")
+    added = customer.load_new_snapshots(spark, small_dir, path).count()
+    both = {tuple(r) for r in spark.read.parquet(path).select(*customer.HISTORY_COLUMNS).collect()}
+    assert added > 0 and both == full
+
+
+def test_second_night_adds_no_versions(spark, tiny_dir):
+    warehouse = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    night = ["customer_history", "sales_order_history"]
+    first = {r["step"]: r["row_ct"] for r in nightly.run_cycle(
+        spark, tiny_dir, tempfile.mkdtemp(prefix="run-", dir="/tmp"), only=set(night), warehouse=warehouse).collect()}
+    second = {r["step"]: r["row_ct"] for r in nightly.run_cycle(
+        spark, tiny_dir, tempfile.mkdtemp(prefix="run-", dir="/tmp"), only=set(night), warehouse=warehouse).collect()}
+    assert all(first[s] > 0 for s in night) and all(second[s] == 0 for s in night)
