@@ -319,6 +319,18 @@ def settle_incremental(history: DataFrame, settled: DataFrame, grain, from_batch
     return kept.unionByName(resettled.select(*settled.columns))
 
 
+def current_rows(history: DataFrame, grain, key: str = "version_key") -> DataFrame:
+    """The current version of each live grain straight from history, flagged current.
+
+    A grouped ``max_by`` on the version key with map-side combine: each task reduces its
+    versions to one per grain before the shuffle, so finding what a new snapshot compares
+    with costs no sort of the whole history (unlike a full settlement).
+    """
+    latest = history.groupBy(*grain).agg(F.max_by(F.struct(*history.columns), F.col(key)).alias("_v")).select("_v.*")
+    return latest.filter(~F.coalesce(F.col("source_delete_ind"), F.lit(False))).withColumns(
+        {"version_latest_ind": F.lit(True), "version_current_ind": F.lit(True)})
+
+
 def latest_view(settled: DataFrame) -> DataFrame:
     """One row per grain: its latest version, tombstones included."""
     return settled.filter(F.col("version_latest_ind"))

@@ -20,6 +20,7 @@ from strata.operators.versioning import (
     Entity,
     attach_load_times,
     collapse_copies,
+    current_rows,
     current_view,
     latest_view,
     load_versioned,
@@ -209,8 +210,9 @@ def load_new_snapshots(spark: SparkSession, tables_dir: str, history_path: str)
     """Bring stored customer history up to date and return the versions this call added.
 
     With no stored history the snapshots are backfilled in one replay. Otherwise each newer
-    snapshot is loaded in batch order against the current rows (one diff per snapshot, keys
-    continuing after the stored ones), which writes exactly what the backfill would.
+    snapshot is loaded in batch order against the current rows, taken from history by a
+    grouped max per customer (one diff per snapshot, keys continuing after the stored ones),
+    which writes exactly what the backfill would.
     """
     states = customer_states(spark, tables_dir)
     runs = read_table(spark, tables_dir, "process_runs")
@@ -226,7 +228,7 @@ def load_new_snapshots(spark: SparkSession, tables_dir: str, history_path: str)
         history = spark.read.parquet(history_path).select(*HISTORY_COLUMNS)
         start = (history.agg(F.max("version_key")).first()[0] or 999) + 1
         loaded_at = runs.filter(F.col("process_batch_key") == batch).agg(F.max("initiate_dtm")).first()[0]
-        versions, _ = load_versioned(history, settle(history, CUSTOMER.grain),
+        versions, _ = load_versioned(history, current_rows(history, CUSTOMER.grain),
                                      states.filter(F.col("process_batch_key") == batch), CUSTOMER, batch, loaded_at,
                                      start)
         append_batch(versions.select(*HISTORY_COLUMNS), history_path, "version_batch_key")
