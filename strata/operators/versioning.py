@@ -331,6 +331,25 @@ def current_rows(history: DataFrame, grain, key: str = "version_key") -> DataFra
         {"version_latest_ind": F.lit(True), "version_current_ind": F.lit(True)})
 
 
+def latest_rows(history: DataFrame, grain, key: str = "version_key") -> DataFrame:
+    """Each grain's latest version with the settlement columns a content view shows (durable
+    key, index, latest and current flags), straight from history.
+
+    One grouped aggregation with map-side combine (latest row by ``max_by``, durable key by
+    ``min``, index by ``count``), so a view or a mart refresh needs no sort of the history;
+    it equals :func:`latest_view` of :func:`settle` on those columns.
+    """
+    agg = history.groupBy(*grain).agg(
+        F.max_by(F.struct(*[c for c in history.columns if c not in grain]), F.col(key)).alias("_v"),
+        F.min(key).alias("entity_key"),
+        F.count(F.lit(1)).cast("int").alias("version_index"),
+    )
+    return agg.select(*grain, "_v.*", "entity_key", "version_index").withColumns({
+        "version_latest_ind": F.lit(True),
+        "version_current_ind": ~F.coalesce(F.col("source_delete_ind"), F.lit(False)),
+    })
+
+
 def latest_view(settled: DataFrame) -> DataFrame:
     """One row per grain: its latest version, tombstones included."""
     return settled.filter(F.col("version_latest_ind"))

@@ -22,7 +22,7 @@ from strata.operators.versioning import (
     collapse_copies,
     current_rows,
     current_view,
-    latest_view,
+    latest_rows,
     load_versioned,
     number_versions,
     replay_snapshots,
@@ -118,14 +118,19 @@ def settle_customer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return full_refresh(settled, new_table_path(spark, "customer_settlement"))
 
 
+def latest_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest version of each customer with durable key, index and flags (no full settlement)."""
+    return latest_rows(customer_history(spark, tables_dir), CUSTOMER.grain)
+
+
 def customer_latest_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest version of each customer, tombstones included."""
-    return latest_view(settled_customers(spark, tables_dir)).select(*VIEW_COLUMNS)
+    return latest_customers(spark, tables_dir).select(*VIEW_COLUMNS)
 
 
 def customer_current_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest version of each customer that is not a tombstone."""
-    return current_view(settled_customers(spark, tables_dir)).select(*VIEW_COLUMNS)
+    return current_view(latest_customers(spark, tables_dir)).select(*VIEW_COLUMNS)
 
 
 def diff_customer_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
