@@ -193,3 +193,15 @@ def test_second_night_adds_no_versions(spark, tiny_dir):
     second = {r["step"]: r["row_ct"] for r in nightly.run_cycle(
         spark, tiny_dir, tempfile.mkdtemp(prefix="run-", dir="/tmp"), only=set(night), warehouse=warehouse).collect()}
     assert all(first[s] > 0 for s in night) and all(second[s] == 0 for s in night)
+
+
+def test_replays_shuffle_history_once(spark, small_dir):
+    from strata.operators.versioning import replay_snapshots, replay_states
+    from strata.sources.tables import read_table
+
+    customer_events = replay_snapshots(customer.customer_states(spark, small_dir), customer.CUSTOMER)
+    order_events = replay_states(sales_order.order_states(read_table(spark, small_dir, "order_log"))
+                                 .withColumnRenamed("last_edited_by", "source_rev_actor"), sales_order.SALES_ORDER)
+    for df in (customer_events, order_events):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == 1, plan
