@@ -31,18 +31,36 @@ from strata.sources.tables import read_table
 
 SHARDS = 256
 #: Most documents in a block.
-BLOCK_DOCS = 2_500
+BLOCK_DOCS = 5_000
 #: Documents leave a block in batches of about so many ids.
 BATCH_IDS = 2_000_000
+_CODEC = pa.Codec("zstd", compression_level=12)
+_ASKED = pa.struct([("shard", pa.int32()), ("lengths", pa.binary()), ("size", pa.int32()), ("text", pa.binary())])
 
 
 def _pack(values: np.ndarray) -> bytes:
-    return np.int64(values.nbytes).tobytes() + pa.compress(values.tobytes(), codec="zstd", asbytes=True)
+    """Compressed numbers; first bytes, second bytes and so on lie together, as they are alike."""
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T)
+    return np.int64(values.nbytes).tobytes() + _CODEC.compress(planes.tobytes(), asbytes=True)
 
 
 def _unpack(data: bytes, kind: str) -> np.ndarray:
     size = int(np.frombuffer(data[:8], np.int64)[0])
-    return np.frombuffer(pa.decompress(data[8:], decompressed_size=size, codec="zstd", asbytes=True), kind)
+    planes = np.frombuffer(pa.decompress(data[8:], decompressed_size=size, codec="zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(np.dtype(kind).itemsize, -1).T).reshape(-1).view(kind)
+
+
+def _pack_words(words: list[str]) -> dict:
+    """Words as their lengths and one compressed text."""
+    text = "".join(words).encode("utf-8", "surrogatepass")
+    return {"lengths": _pack(np.fromiter(map(len, words), np.int32, len(words))), "size": len(text),
+            "text": _CODEC.compress(text, asbytes=True)}
+
+
+def _unpack_words(packed: dict) -> list[str]:
+    text = pa.decompress(packed["text"], decompressed_size=packed["size"], codec="zstd", asbytes=True).decode("utf-8", "surrogatepass")
+    ends = np.cumsum(_unpack(packed["lengths"], "i4")).tolist()
+    return [text[first:last] for first, last in zip([0, *ends], ends)]
 
 
 def _block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -53,14 +71,15 @@ def _block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = (pd.util.hash_array(distinct.to_numpy(zero_copy_only=False), categorize=False) % SHARDS).astype(np.uint16) \
             if len(distinct) else np.empty(0, np.uint16)
         bounds = np.concatenate([[0], np.cumsum(np.bincount(shard, minlength=SHARDS))])
-        by_shard = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), distinct.take(pa.array(np.argsort(shard, kind="stable"))))
+        ordered = distinct.to_numpy(zero_copy_only=False)[np.argsort(shard, kind="stable")].tolist()
+        asked = [{"shard": i, **_pack_words(ordered[first:last])} for i, (first, last) in enumerate(zip(bounds, bounds[1:])) if last > first]
         yield pa.RecordBatch.from_pydict({
             "block": [uuid.uuid4().hex],
             "doc_ids": pa.array([batch["doc_id"].to_pylist()], pa.list_(pa.int64())),
             "lengths": [_pack(lengths.astype(np.int32))],
             "positions": [_pack(words.indices.to_numpy())],
             "shard_of": [_pack(shard)],
-            "words": pa.ListArray.from_arrays(pa.array([0, SHARDS], pa.int32()), by_shard)})
+            "asked": pa.array([asked], pa.list_(_ASKED))})
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -68,11 +87,10 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder(ranks)
         for batch in batches:
-            found = [encoder(words) for words in _lists(batch["words"])]
+            found = [encoder(_unpack_words(packed)) for packed in batch.select(["lengths", "size", "text"]).to_pylist()]
             yield pa.RecordBatch.from_pydict({
                 "block": batch["block"], "shard": batch["shard"],
-                "counts": [counts.astype(np.int32).tobytes() for counts, _ in found],
-                "ids": [ids.tobytes() for _, ids in found]})
+                "counts": [_pack(counts) for counts, _ in found], "ids": [_pack(ids) for _, ids in found]})
 
     def lay_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -80,21 +98,21 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
                 yield from _documents({name: batch[name][row].as_py() for name in batch.schema.names})
 
     blocks = stored(split_words(docs).mapInArrow(
-        _block, "block string, doc_ids array<long>, lengths binary, positions binary, shard_of binary, words array<array<string>>"), "bpe-blocks")
-    asked = blocks.select("block", F.posexplode("words").alias("shard", "words")).where(F.size("words") > 0)
+        _block, "block string, doc_ids array<long>, lengths binary, positions binary, shard_of binary,"
+                " asked array<struct<shard:int,lengths:binary,size:int,text:binary>>"), "bpe-blocks")
+    asked = blocks.select("block", F.explode("asked").alias("asked")).select("block", "asked.*")
     answers = (
         asked.repartition("shard").mapInArrow(encode_words, "block string, shard int, counts binary, ids binary")
         .groupBy("block").agg(F.collect_list(F.struct("shard", "counts", "ids")).alias("answers"))
     )
-    return blocks.drop("words").join(answers, "block", "left").mapInArrow(lay_out, "doc_id long, token_ids array<int>")
+    return blocks.drop("asked").join(answers, "block", "left").mapInArrow(lay_out, "doc_id long, token_ids array<int>")
 
 
 def _documents(block: dict) -> Iterator[pa.RecordBatch]:
     """The documents of one block with their ids, a slice at a time."""
     answers = sorted(block["answers"] or [], key=lambda answer: answer["shard"])
     order = np.argsort(_unpack(block["shard_of"], "u2"), kind="stable")
-    counts = np.frombuffer(b"".join(a["counts"] for a in answers), np.int32)
-    ids = np.frombuffer(b"".join(a["ids"] for a in answers), np.int32)
+    counts, ids = (np.concatenate([np.empty(0, np.int32), *(_unpack(a[name], "i4") for a in answers)]) for name in ("counts", "ids"))
     place = np.empty(len(order), dtype=np.int64)
     place[order] = np.arange(len(order))
     codes = place[_unpack(block["positions"], "i4")]
@@ -111,13 +129,6 @@ def _documents(block: dict) -> Iterator[pa.RecordBatch]:
         first = last
 
 
-def _lists(column: pa.ListArray) -> list[list]:
-    """A column of word lists as Python lists, converted in one go."""
-    words = column.flatten().to_numpy(zero_copy_only=False).tolist()
-    bounds = (column.offsets.to_numpy() - column.offsets[0].as_py()).tolist()
-    return [words[first:last] for first, last in zip(bounds[:-1], bounds[1:])]
-
-
 def token_table(ranks: dict[bytes, int]) -> pa.Array:
     """The bytes of every token, by id."""
     table = [b""] * (max(ranks.values()) + 1)
