@@ -77,7 +77,7 @@ def _one_block(lang: str, rows: list[tuple]) -> pa.RecordBatch:
             counts[gram] += 0
     texts = pa.array([row[1] for row in rows], pa.string())
     sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, pa.schema([("text", pa.string())]), options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+    with pa.ipc.new_stream(sink, pa.schema([("text", pa.string())]), options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=12))) as out:
         out.write_batch(pa.RecordBatch.from_arrays([texts], names=["text"]))
     return pa.RecordBatch.from_pydict({
         "block": [uuid.uuid4().hex], "lang": pa.array([lang], pa.string()),
