@@ -24,6 +24,7 @@ DISCLOSING = 0.95
 LEAST_TEXTS = 3
 #: Characters on either side of an identifier in which words count as standing next to it.
 REACH = 60
+SPANS = "array<struct<start:int,order:int,end:int,value:string>>"
 KINDS = ("email", "ip", "card", "phone", "term")
 
 # Each pattern starts at the beginning of a run of its first characters, or where the last match
@@ -31,7 +32,7 @@ KINDS = ("email", "ip", "card", "phone", "term")
 PATTERNS = {
     "email": r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?:(?<![0-9])|\G)[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
-    "card": r"[0-9](?:[\x20-]?+[0-9])++",
+    "card": r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?+[0-9]){13,}+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 #: What a text must hold for its pattern to be worth trying.
@@ -67,27 +68,25 @@ def is_valid(kind: str, value: Column) -> Column:
 def spans_of(text: Column, kind: str, pattern: Column) -> Column:
     """All matches as ``(start, order, end, value)``, found from the lengths of what lies between them."""
     matches = F.regexp_extract_all(text, pattern, F.lit(0))
-    gaps = F.split(text, pattern, -1)
-    span = "struct<start:int,order:int,end:int,value:string>"
-    order = KINDS.index(kind)
+    between = F.transform(F.split(text, pattern, -1), lambda gap: F.length(gap))
+    moves = F.zip_with(F.slice(between, 1, F.size(matches)), F.transform(matches, lambda match: F.length(match)),
+                       lambda gap, length: F.struct(gap.alias("gap"), length.alias("length")))
 
-    def step(seen: Column, pair: Column) -> Column:
-        start = seen["at"] + F.length(pair["gap"])
-        end = start + F.length(pair["match"])
-        found = F.struct(start.alias("start"), F.lit(order).alias("order"), end.alias("end"), pair["match"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(seen["found"], F.array(found)).alias("found"))
+    def step(seen: Column, move: Column) -> Column:
+        start = seen["at"] + move["gap"]
+        return F.struct((start + move["length"]).alias("at"), F.concat(seen["starts"], F.array(start)).alias("starts"))
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{span}>").alias("found"))
-    pairs = F.zip_with(F.slice(gaps, 1, F.size(matches)), matches, lambda gap, match: F.struct(gap.alias("gap"), match.alias("match")))
-    return F.when(F.size(matches) > 0, F.aggregate(pairs, start, step)["found"]).otherwise(F.array().cast(f"array<{span}>"))
+    starts = F.aggregate(moves, F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts")), step)["starts"]
+    spans = F.zip_with(starts, matches, lambda start, match: F.struct(
+        start.alias("start"), F.lit(KINDS.index(kind)).alias("order"), (start + F.length(match)).alias("end"), match.alias("value")))
+    return F.when(F.size(matches) > 0, spans).otherwise(F.array().cast(SPANS))
 
 
 def identifiers(text: Column) -> Column:
     """The valid identifiers of all kinds, by position."""
     found = []
     for kind, pattern in PATTERNS.items():
-        none = F.array().cast("array<struct<start:int,order:int,end:int,value:string>>")
-        spans = F.when(text.contains(HINTS[kind]) & text.rlike(pattern), spans_of(text, kind, F.lit(pattern))).otherwise(none)
+        spans = F.when(text.contains(HINTS[kind]) & text.rlike(pattern), spans_of(text, kind, F.lit(pattern))).otherwise(F.array().cast(SPANS))
         found.append(only_valid(spans, kind))
     return F.array_sort(F.concat(*found))
 
