@@ -52,7 +52,8 @@ def resolve_bill_to_master(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def order_value_in_currency(spark: SparkSession, tables_dir: str, base: str = "USD", target: str = "EUR") -> DataFrame:
     """Each order's line value in ``base`` and converted at the ``base -> target`` rate in
-    force on its order date. Lines are summed per order before meeting the orders."""
+    force on its order date. Lines are summed per order before meeting the orders. The value's
+    17 digits leave the product all its decimals, so it is rounded once."""
     lines = staged_order_line_view(spark, tables_dir).filter(F.col("unit_price").isNotNull())
     value = lines.groupBy("order_id").agg(
         F.sum(F.col("quantity").cast("decimal(20,0)") * F.col("unit_price")).cast("decimal(38,2)").alias("value_usd"))
@@ -63,7 +64,7 @@ def order_value_in_currency(spark: SparkSession, tables_dir: str, base: str = "U
     converted = temporal.convert_currency(valued, rates, "order_date", base, target, horizon, "eur_rate")
     return converted.select(
         "order_id", "order_date", "value_usd", F.col("eur_rate").cast("decimal(20,12)").alias("eur_rate"),
-        F.round(F.col("value_usd") * F.col("eur_rate"), 2).cast("decimal(38,2)").alias("value_eur"),
+        F.round(F.col("value_usd").cast("decimal(17,2)") * F.col("eur_rate").cast("decimal(20,12)"), 2).cast("decimal(38,2)").alias("value_eur"),
     )
 
 
