@@ -158,7 +158,8 @@ def version_rows(diff: DataFrame, entity: Entity, batch_key, loaded_at) -> DataF
     )
 
 
-def replay_snapshots(states: DataFrame, entity: Entity, batch_col: str = "process_batch_key", scope=()) -> DataFrame:
+def replay_snapshots(states: DataFrame, entity: Entity, batch_col: str = "process_batch_key", scope=(),
+                     loads: DataFrame | None = None) -> DataFrame:
     """Replay a series of full snapshots into version events in one set-based pass.
 
     ``states`` holds one row per (batch, grain) present in that batch's snapshot, with
@@ -170,6 +171,7 @@ def replay_snapshots(states: DataFrame, entity: Entity, batch_col: str = "proces
 
     With ``scope`` columns (such as the source system of a multi-feed master), each scope is
     its own series of snapshots: a grain is only missed by the next snapshot of its scope.
+    ``loads`` lists the snapshots by scope and batch where one may hold no row of the entity.
 
     Returns one row per event: grain, ``version_batch_key``, ``kind`` (``value`` or
     ``absent``), ``action`` (NULL when the event writes nothing), the payload and
@@ -179,7 +181,7 @@ def replay_snapshots(states: DataFrame, entity: Entity, batch_col: str = "proces
     spark = states.sparkSession
     grain = list(entity.grain)
     scope = list(scope)
-    loads = sorted(tuple(r) for r in states.select(*scope, batch_col).distinct().collect())
+    loads = sorted(tuple(r) for r in (states if loads is None else loads).select(*scope, batch_col).distinct().collect())
     following = []
     for i, load in enumerate(loads):
         nxt = loads[i + 1] if i + 1 < len(loads) and loads[i + 1][:-1] == load[:-1] else None
