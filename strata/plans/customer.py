@@ -32,7 +32,7 @@ from strata.operators.versioning import (
 from strata.session import new_table_path, new_workspace
 from strata.sources.runlog import RunLog
 from strata.sources.sinks import append_batch, full_refresh
-from strata.sources.tables import read_table
+from strata.sources.tables import read_table, table_exists
 
 CUSTOMER = Entity(
     name="customer",
@@ -221,10 +221,9 @@ def load_new_snapshots(spark: SparkSession, tables_dir: str, history_path: str)
     """
     states = customer_states(spark, tables_dir)
     runs = read_table(spark, tables_dir, "process_runs")
-    try:
+    last = None
+    if table_exists(spark, history_path):
         last = spark.read.parquet(history_path).agg(F.max("version_batch_key")).first()[0]
-    except Exception:  # nothing stored yet: backfill
-        last = None
     if last is None:
         append_batch(customer_history(spark, tables_dir), history_path, "version_batch_key")
         return spark.read.parquet(history_path).select(*HISTORY_COLUMNS)

@@ -20,7 +20,7 @@ from strata.operators import fiscal
 from strata.operators.versioning import current_view, latest_view, settle
 from strata.plans import calendar, customer, quality, rates, reference, sales_order, staging
 from strata.session import new_workspace
-from strata.sources.tables import read_table
+from strata.sources.tables import read_table, table_exists
 
 STEP_SCHEMA = "step string, step_no int, status string, row_ct long, started_dtm timestamp_ntz, finished_dtm timestamp_ntz"
 
@@ -94,11 +94,10 @@ def _steps(spark: SparkSession, tables_dir: str, root: str, warehouse: str | Non
 
 
 def completed_steps(spark: SparkSession, root: str) -> set:
-    try:
-        log = spark.read.schema(STEP_SCHEMA).parquet(f"{root}/_steps")
-        return {r[0] for r in log.filter(F.col("status") == "Completed").select("step").collect()}
-    except Exception:  # no step has completed yet
+    if not table_exists(spark, f"{root}/_steps"):
         return set()
+    log = spark.read.schema(STEP_SCHEMA).parquet(f"{root}/_steps")
+    return {r[0] for r in log.filter(F.col("status") == "Completed").select("step").collect()}
 
 
 #: Steps that may run together: each wave needs only tables of earlier waves.

@@ -13,6 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.sources.tables import table_exists
+
 RUN_SCHEMA = (
     "process_batch_key long, process_uid string, channel_uid string, status string, completed_ind smallint, "
     "initiate_dtm timestamp_ntz, conclude_dtm timestamp_ntz, source_record_ct long, inserted_record_ct long, "
@@ -82,15 +84,14 @@ class RunLog:
     def log_error(self, batch_key: int, message: str, error_type: str = "ERROR", scope: str | None = None) -> None:
         """Append one error row for a run."""
         df = self.spark.createDataFrame(
-            [(batch_key, error_type, scope, None, message[:4000], dt.datetime.now(), None)], ERROR_SCHEMA)
+            [(batch_key, error_type, scope, None, message, dt.datetime.now(), None)], ERROR_SCHEMA)
         df.write.mode("append").parquet(self.errors_path)
 
     def runs(self) -> DataFrame:
         """All logged runs."""
-        try:
-            return self.spark.read.schema(RUN_SCHEMA).parquet(self.runs_path)
-        except Exception:  # nothing logged yet
+        if not table_exists(self.spark, self.runs_path):
             return self.spark.createDataFrame([], RUN_SCHEMA)
+        return self.spark.read.schema(RUN_SCHEMA).parquet(self.runs_path)
 
     def next_batch_key(self, *other_logs: DataFrame) -> int:
         """One more than the greatest batch key in this log and any given run logs."""

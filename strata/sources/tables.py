@@ -17,6 +17,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything is stored at ``path``. An existing table that can't be read is an error for
+    whoever reads it, not an absent one."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
+
+
 def scan_table(spark: SparkSession, tables_dir: str, name: str, columns=None, where=None) -> DataFrame:
     """Read a table with an optional projection and filter, both pushed to the scan."""
     df = read_table(spark, tables_dir, name)

@@ -13,7 +13,7 @@ from strata.operators.sequence import assign_sequential_keys
 from strata.operators.versioning import settle_incremental, settle
 from strata.plans.sales_order import SALES_ORDER
 from strata.session import new_workspace
-from strata.sources.tables import read_table
+from strata.sources.tables import read_table, table_exists
 from strata.streaming.tables import newest_per_key, read_epochs, stream_table, write_epoch
 
 
@@ -157,11 +157,11 @@ def stream_sales_order_history(spark: SparkSession, tables_dir: str, workspace:
         batch_key = first_batch_key + int(epoch_id)
         mapped = map_order(batch.filter(F.col("process_batch_key").isNotNull()), people).select(
             *[c for c in output_cols if c != "source_delete_ind"])
-        try:
+        if table_exists(spark, history_path):
             prior = spark.read.parquet(history_path).filter(F.col("version_batch_key") < batch_key)
             start = (prior.agg(F.max("version_key")).first()[0] or 999) + 1
             current = current_versions(prior, "sales_order_uid", tracked)
-        except Exception:  # first epoch: no history yet
+        else:  # first epoch
             prior, start = None, 1000
             current = spark.createDataFrame([], "sales_order_uid string, _cur_rev timestamp_ntz, " + ", ".join(
                 f"_cur_{f}" for f in VERSION_SCHEMA.split(", ")[1:7]))
@@ -179,10 +179,10 @@ def stream_sales_order_history(spark: SparkSession, tables_dir: str, workspace:
         keyed.select(*columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
             .partitionBy("version_batch_key").parquet(history_path)
         history = spark.read.parquet(history_path)
-        try:
+        if table_exists(spark, f"{settle_root}/{batch_key - 1}"):
             previous = spark.read.parquet(f"{settle_root}/{batch_key - 1}")
             settled = settle_incremental(history, previous, SALES_ORDER.grain, batch_key)
-        except Exception:  # no earlier settlement: settle everything
+        else:
             settled = settle(history, SALES_ORDER.grain)
         settled.write.mode("overwrite").parquet(f"{settle_root}/{batch_key}")
 
