@@ -14,6 +14,8 @@ gives an empty result.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,8 @@ DISCLOSING = 0.95
 LEAST_TEXTS = 3
 #: Characters on either side of an identifier in which words count as standing next to it.
 REACH = 60
+#: Characters in the parts that a text is cut to for looking around identifiers.
+PART = 1_000
 SPANS = "array<struct<start:int,order:int,end:int,value:string>>"
 KINDS = ("email", "ip", "card", "phone", "term")
 
@@ -35,8 +39,8 @@ PATTERNS = {
     "card": r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?+[0-9]){13,}+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-#: What a text must hold for its pattern to be worth trying.
-HINTS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
+#: What a text must hold for its pattern to be worth trying; quicker to look for.
+HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]++\.[0-9]++\.[0-9]", "card": r"[0-9](?:[\x20-]?[0-9]){13}", "phone": r"\+"}
 WORDS = r"(?<!\p{L})\p{L}{5,}+"
 
 
@@ -65,28 +69,43 @@ def is_valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
+def given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out once however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def running_sums(numbers: Column) -> Column:
+    """The sum up to each number. Long arrays are summed in runs, as adding to an array copies it."""
+    def sums(part: Column) -> Column:
+        return F.aggregate(part, F.array().cast("array<int>"), lambda seen, n: F.concat(seen, F.array(n + F.coalesce(F.try_element_at(seen, F.lit(-1)), F.lit(0)))))
+
+    width = F.ceil(F.sqrt(F.size(numbers))).cast("int")
+    runs = F.transform(F.sequence(F.lit(1), F.size(numbers), width), lambda first: sums(F.slice(numbers, first, width)))
+    return given(runs, lambda runs: F.flatten(F.zip_with(
+        runs, sums(F.transform(runs, lambda run: F.element_at(run, -1))),
+        lambda run, end: F.transform(run, lambda n: n + end - F.element_at(run, -1)))))
+
+
 def spans_of(text: Column, kind: str, pattern: Column) -> Column:
     """All matches as ``(start, order, end, value)``, found from the lengths of what lies between them."""
-    matches = F.regexp_extract_all(text, pattern, F.lit(0))
-    between = F.transform(F.split(text, pattern, -1), lambda gap: F.length(gap))
-    moves = F.zip_with(F.slice(between, 1, F.size(matches)), F.transform(matches, lambda match: F.length(match)),
-                       lambda gap, length: F.struct(gap.alias("gap"), length.alias("length")))
+    pieces = F.struct(F.regexp_extract_all(text, pattern, F.lit(0)).alias("matches"),
+                      F.transform(F.split(text, pattern, -1), lambda gap: F.length(gap)).alias("gaps"))
 
-    def step(seen: Column, move: Column) -> Column:
-        start = seen["at"] + move["gap"]
-        return F.struct((start + move["length"]).alias("at"), F.concat(seen["starts"], F.array(start)).alias("starts"))
+    def located(pieces: Column) -> Column:
+        matches = pieces["matches"]
+        moves = F.zip_with(F.slice(pieces["gaps"], 1, F.size(matches)), matches, lambda gap, match: gap + F.length(match))
+        spans = F.zip_with(given(moves, running_sums), matches, lambda end, match: F.struct(
+            (end - F.length(match)).alias("start"), F.lit(KINDS.index(kind)).alias("order"), end.alias("end"), match.alias("value")))
+        return F.when(F.size(matches) > 0, spans).otherwise(F.array().cast(SPANS))
 
-    starts = F.aggregate(moves, F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts")), step)["starts"]
-    spans = F.zip_with(starts, matches, lambda start, match: F.struct(
-        start.alias("start"), F.lit(KINDS.index(kind)).alias("order"), (start + F.length(match)).alias("end"), match.alias("value")))
-    return F.when(F.size(matches) > 0, spans).otherwise(F.array().cast(SPANS))
+    return given(pieces, located)
 
 
 def identifiers(text: Column) -> Column:
     """The valid identifiers of all kinds, by position."""
     found = []
     for kind, pattern in PATTERNS.items():
-        spans = F.when(text.contains(HINTS[kind]) & text.rlike(pattern), spans_of(text, kind, F.lit(pattern))).otherwise(F.array().cast(SPANS))
+        spans = F.when(text.rlike(HINTS[kind]), spans_of(text, kind, F.lit(pattern))).otherwise(F.array().cast(SPANS))
         found.append(only_valid(spans, kind))
     return F.array_sort(F.concat(*found))
 
@@ -96,45 +115,65 @@ def find_identifiers(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     rows = docs.select("doc_id", F.md5(text.cast("binary")).alias("key"), text.alias("text")).withColumn("found", identifiers(F.col("text")))
 
-    def beside(span: Column) -> Column:
-        before = F.substring(F.col("text"), F.greatest(span["start"] + 1 - REACH, F.lit(1)), F.least(span["start"], F.lit(REACH)))
-        after = F.substring(F.col("text"), span["end"] + 1, F.lit(REACH))
+    def beside(parts: Column, span: Column) -> Column:
+        # One more character on each side tells whether the outermost word is whole.
+        first = F.greatest(span["start"] - REACH - 1, F.lit(0))
+        before = excerpt(parts, first, span["start"] - first)
+        before = F.when(span["start"] > REACH, F.regexp_replace(before, r"^\p{L}++", "")).otherwise(before)
+        after = excerpt(parts, span["end"], F.lit(REACH + 1))
+        after = F.when(F.length(after) > REACH, F.regexp_replace(after, r"(?<!\p{L})\p{L}++$", "")).otherwise(after)
         return F.struct(F.lower(span["value"]).alias("identifier"),
                         F.array_distinct(F.regexp_extract_all(F.concat_ws(" ", before, after), F.lit(WORDS), F.lit(0))).alias("words"))
 
-    return stored(rows.select("doc_id", "key", "found", F.transform("found", beside).alias("beside")), "identifiers")
+    parts = F.when(F.size("found") > 0, F.regexp_extract_all("text", F.lit(f"(?s).{{1,{PART}}}"), F.lit(0)))
+    neighbours = given(parts, lambda parts: F.transform("found", lambda span: beside(parts, span)))
+    return stored(rows.select("doc_id", "key", "found", neighbours.alias("beside")), "identifiers")
 
 
-def disclosing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """The words that reveal an identifier, with how strongly (``disclosure``)."""
+def excerpt(parts: Column, first: Column, length: Column) -> Column:
+    """Up to ``PART`` characters from position ``first`` of a text that was cut to ``parts``, without counting from its start."""
+    return F.substring(F.array_join(F.slice(parts, (first / PART).cast("int") + 1, 2), ""), first % PART + 1, length)
+
+
+def candidate_terms(found: DataFrame) -> DataFrame:
+    """Pairs of ``identifier`` and ``term`` that may reach ``DISCLOSING``, with their counts; stored.
+
+    A word stands in at least as many documents as it stands beside identifiers in. Where that alone
+    makes it tell too little, it needs no counting over the corpus.
+    """
     near = found.select("key", F.explode("beside").alias("b")).select("key", "b.identifier", F.explode("b.words").alias("term"))
     together = (
         near.groupBy("identifier", "term", "key").agg(F.count("*").alias("rows"))
         .groupBy("identifier", "term").agg(F.sum("rows").alias("together"), F.count("*").alias("texts"))
         .where(F.col("texts") >= LEAST_TEXTS)
     )
-    together = stored(together, "terms-beside")
-    words = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(WORDS), F.lit(0)))).alias("term"))
-    spread = words.join(small_side(together.select("term").distinct()), "term").groupBy("term").agg(F.count("*").alias("with_term"))
     identified = found.select(F.explode(F.array_distinct(F.transform("beside", lambda b: b["identifier"]))).alias("identifier")) \
         .groupBy("identifier").agg(F.count("*").alias("with_identifier"))
-    total = F.lit(float(max(found.count(), 1)))
-    gained = F.log2(F.least(F.col("together"), "with_term", "with_identifier") * total / (F.col("with_term") * F.col("with_identifier")))
-    held = F.log2(total / F.col("with_identifier"))
-    return (
-        together.join(identified, "identifier").join(spread, "term")
-        .where(F.col("with_identifier") < total)
-        .groupBy("term").agg(F.max(gained / held).alias("disclosure"))
-        .where(F.col("disclosure") >= DISCLOSING)
-    )
+    beside = found.select(F.explode(F.array_distinct(F.flatten(F.transform("beside", lambda b: b["words"])))).alias("term")) \
+        .groupBy("term").agg(F.count("*").alias("with_term"))
+    total = found.count()
+    return stored(
+        together.join(identified, "identifier").join(beside, "term")
+        .where((F.col("with_identifier") < total) & (disclosure(total) >= DISCLOSING)).drop("with_term", "texts"), "terms-beside")
+
+
+def disclosure(total: int) -> Column:
+    """The share of what an identifier holds that a term gives away, from their counts in ``total`` documents."""
+    shared = F.least("together", "with_term", "with_identifier")
+    gained = F.log2(shared * F.lit(float(total)) / (F.col("with_term") * F.col("with_identifier")))
+    return gained / F.log2(F.lit(float(total)) / F.col("with_identifier"))
 
 
-def term_spans(docs: DataFrame, terms: DataFrame) -> DataFrame:
+def term_spans(docs: DataFrame, found: DataFrame) -> DataFrame:
     """Per text (``key``) with disclosing words: where they stand."""
+    candidates = candidate_terms(found)
     text = F.coalesce("text", F.lit(""))
     keyed = docs.select(F.md5(text.cast("binary")).alias("key"), text.alias("text"))
-    words = keyed.select("key", F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(WORDS), F.lit(0)))).alias("term"))
-    held = stored(words.join(small_side(stored(terms, "disclosing")), "term").groupBy("key").agg(F.collect_set("term").alias("terms")), "terms-held")
+    words = keyed.select("key", F.explode(F.array_distinct(F.split("text", r"\P{L}+"))).alias("term"))
+    held = stored(words.join(small_side(candidates.select("term").distinct()), "term"), "terms-held")
+    spread = held.groupBy("term").agg(F.count("*").alias("with_term"))
+    terms = candidates.join(spread, "term").where(disclosure(found.count()) >= DISCLOSING).select("term").distinct()
+    held = stored(held.join(small_side(stored(terms, "disclosing")), "term").groupBy("key").agg(F.collect_set("term").alias("terms")), "texts-with-terms")
     pattern = F.concat(F.lit(r"(?<!\p{L})(?:"), F.array_join("terms", "|"), F.lit(r")(?!\p{L})"))
     return keyed.join(small_side(held), "key").select("key", spans_of(F.col("text"), "term", pattern).alias("terms")) \
         .groupBy("key").agg(F.first("terms").alias("terms"))
@@ -143,7 +182,7 @@ def term_spans(docs: DataFrame, terms: DataFrame) -> DataFrame:
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``key``, ``found`` (identifiers) and ``spans`` (also disclosing words), by position."""
     found = find_identifiers(docs)
-    terms = stored(term_spans(docs, disclosing_terms(docs, found)), "term-spans")
+    terms = stored(term_spans(docs, found), "term-spans")
     clear = lambda span: ~F.exists("found", lambda other: (span["start"] < other["end"]) & (other["start"] < span["end"]))
     return found.join(small_side(terms), "key", "left").select(
         "doc_id", "key", "found",

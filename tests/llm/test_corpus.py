@@ -173,6 +173,21 @@ def test_identifiers(spark, docs, empty):
     assert disclosure.find_personal_data(empty).count() == 0
 
 
+def test_many_identifiers_in_one_text(spark):
+    """Made-up addresses, too many for their positions to be summed up in one run."""
+    text = "x ".join(f"user{i}@example.com " for i in range(20_000))
+    made = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    found = disclosure.find_identifiers(made).first().found
+    assert [(s.start, s.order, s.end) for s in found] == plain_identifiers(text)
+
+
+def test_only_whole_words_stand_beside_an_identifier(spark):
+    """A made-up note with words across the edges of what counts as near."""
+    text = "a" * 40 + " " + "b" * 59 + " jo@example.com " + "c" * 50 + " " + "d" * 30
+    made = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    assert disclosure.find_identifiers(made).first().beside[0].words == ["b" * 59, "c" * 50]
+
+
 def test_words_that_give_an_identifier_away(spark):
     """Made-up notes: one nickname only ever stands beside one address."""
     texts = [f"note {i} from Zebulon mail jo@example.com about lunch" for i in range(4)] + [f"note {i} about lunch from somebody" for i in range(40)]
