@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from strata.functions.keys import date_key
 from strata.operators import calendars as cal
 from strata.operators import fiscal
-from strata.plans.staging import staged_order_line_view, staged_order_view
+from strata.plans.staging import staged_order_columns, staged_order_line_view
 from strata.session import new_table_path
 from strata.sources.sinks import full_refresh
 from strata.sources.tables import read_table
@@ -143,7 +143,7 @@ def orders_per_workday_by_month(spark: SparkSession, tables_dir: str, first_mont
     days = cal.flag_workdays(cal.with_day_keys(cal.day_rows(spark, begin, end)), _holidays(spark, tables_dir))
     months = days.groupBy("month_key").agg(F.sum("workday_ind").cast("int").alias("workday_ct"))
     orders = (
-        staged_order_view(spark, tables_dir)
+        staged_order_columns(spark, tables_dir, "order_date")
         .filter(F.col("order_date").between(F.lit(begin), F.lit(end)))
         .groupBy((F.year("order_date") * 100 + F.month("order_date")).alias("month_key"))
         .agg(F.count(F.lit(1)).alias("order_ct"))
@@ -170,7 +170,7 @@ def revenue_by_fiscal_period(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum("quantity").alias("_qty"),
         F.sum(price).alias("_rev"),
     )
-    orders = staged_order_view(spark, tables_dir).select("order_id", "order_date")
+    orders = staged_order_columns(spark, tables_dir, "order_date")
     bounds = fiscal.fiscal_period_bounds(read_table(spark, tables_dir, "fiscal_periods"),
                                          order=("fiscal_year", "fiscal_period_of_year"))
     day_map = bounds.select(

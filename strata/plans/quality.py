@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators import audit, quality
-from strata.plans.staging import staged_order_view
+from strata.plans.staging import staged_order_columns
 from strata.sources.sinks import append_batch
 from strata.session import new_table_path
 from strata.sources.tables import read_table
@@ -63,7 +63,7 @@ def orders_missing_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
     snaps = read_table(spark, tables_dir, "customer_snapshots")
     newest = snaps.agg(F.max("process_batch_key")).first()[0]
     customers = snaps.filter(F.col("process_batch_key") == F.lit(newest))
-    orders = staged_order_view(spark, tables_dir)
+    orders = staged_order_columns(spark, tables_dir, "customer_id")
     return quality.missing_references(orders, ["customer_id"], customers, ["customer_id"]).select("order_id", "customer_id")
 
 

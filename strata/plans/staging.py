@@ -32,6 +32,14 @@ def staged_order_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     return staged_view(read_table(spark, tables_dir, "order_log"), "order_id")
 
 
+def staged_order_columns(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """``order_id`` and the named columns of every order's newest logged row. Only these and the
+    columns that tell the newest row are read; rows still tied are told apart by ``columns``."""
+    log = read_table(spark, tables_dir, "order_log")
+    needed = dict.fromkeys(["order_id", "last_edited_when", "process_batch_key", *columns])
+    return staged_view(log.select(*needed), "order_id").select("order_id", *columns)
+
+
 def staged_order_line_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The newest logged row of every order line."""
     return staged_view(read_table(spark, tables_dir, "order_line_log"), "order_line_id")

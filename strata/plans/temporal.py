@@ -10,13 +10,13 @@ from strata.functions.keys import legacy_fingerprint, qualify
 from strata.operators import temporal
 from strata.plans import customer
 from strata.plans.rates import close_rates
-from strata.plans.staging import staged_order_line_view, staged_order_view
+from strata.plans.staging import staged_order_columns, staged_order_line_view
 from strata.sources.tables import read_table
 
 
 def orders_with_customer_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each order with the customer version valid (by load time) at its last edit."""
-    orders = staged_order_view(spark, tables_dir).select(
+    orders = staged_order_columns(spark, tables_dir, "customer_id", "last_edited_when").select(
         "order_id", qualify("customer_id", "WWI").alias("customer_uid"), "last_edited_when")
     settled = customer.settled_customers(spark, tables_dir).select(
         "customer_uid", "version_key", "entity_key", "customer_legal_name", "source_delete_ind", "version_dtm",
@@ -45,7 +45,7 @@ def resolve_bill_to_master(spark: SparkSession, tables_dir: str) -> DataFrame:
     snaps = read_table(spark, tables_dir, "customer_snapshots")
     newest = snaps.agg(F.max("process_batch_key")).first()[0]
     xref = bill_to_xref(snaps.filter(F.col("process_batch_key") == F.lit(newest)))
-    orders = staged_order_view(spark, tables_dir).select("order_id", qualify("customer_id", "WWI").alias("customer_uid"))
+    orders = staged_order_columns(spark, tables_dir, "customer_id").select("order_id", qualify("customer_id", "WWI").alias("customer_uid"))
     return temporal.resolve_master(orders, xref, "customer_uid", "master_customer_uid", "master_customer_uid").select(
         "order_id", "customer_uid", "master_customer_uid")
 
@@ -57,7 +57,7 @@ def order_value_in_currency(spark: SparkSession, tables_dir: str, base: str = "U
     lines = staged_order_line_view(spark, tables_dir).filter(F.col("unit_price").isNotNull())
     value = lines.groupBy("order_id").agg(
         F.sum(F.col("quantity").cast("decimal(20,0)") * F.col("unit_price")).cast("decimal(38,2)").alias("value_usd"))
-    orders = staged_order_view(spark, tables_dir).select("order_id", "order_date")
+    orders = staged_order_columns(spark, tables_dir, "order_date")
     horizon = orders.agg(F.max("order_date")).first()[0]
     valued = orders.join(value, "order_id", "left")
     rates = close_rates(read_table(spark, tables_dir, "exchange_rates"))
