@@ -7,6 +7,7 @@
 3. Each block lays the ids out by position and yields its documents again.
 
 Only distinct words per block travel, so a word that fills the corpus costs a row entry per block.
+Positions stay where they are stored, in buckets by block, and the ids come to them.
 Decoding looks every id up in the vocabulary's table of token bytes.
 
 Defined results: a null text counts as empty, an empty text has no ids, repeated rows stay, and an
@@ -25,16 +26,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.stored import stored
+from strata.llm.stored import stored_by
 from strata.llm.tokens import WordEncoder, gather, load_ranks, split_words, word_lists
 from strata.sources.tables import read_table
 
 SHARDS = 256
 #: Most documents in a block.
 BLOCK_DOCS = 5_000
-#: Documents leave a block in batches of about so many ids.
-BATCH_IDS = 2_000_000
-_CODEC = pa.Codec("zstd", compression_level=12)
+#: Documents leave a block, and are decoded, in batches of about so many ids.
+BATCH_IDS = 500_000
+_CODEC = pa.Codec("zstd", compression_level=6)
 _ASKED = pa.struct([("shard", pa.int32()), ("lengths", pa.binary()), ("size", pa.int32()), ("text", pa.binary())])
 
 
@@ -67,11 +68,11 @@ def _block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per block of documents: who is in it, its word positions, its words by shard."""
     for batch in (batch.slice(first, BLOCK_DOCS) for batch in batches for first in range(0, batch.num_rows, BLOCK_DOCS)):
         lengths, words = word_lists(batch)
-        distinct = words.dictionary
-        shard = (pd.util.hash_array(distinct.to_numpy(zero_copy_only=False), categorize=False) % SHARDS).astype(np.uint16) \
+        distinct = words.dictionary.to_numpy(zero_copy_only=False)
+        shard = (pd.util.hash_array(distinct, categorize=False) % SHARDS).astype(np.uint16) \
             if len(distinct) else np.empty(0, np.uint16)
         bounds = np.concatenate([[0], np.cumsum(np.bincount(shard, minlength=SHARDS))])
-        ordered = distinct.to_numpy(zero_copy_only=False)[np.argsort(shard, kind="stable")].tolist()
+        ordered = distinct[np.argsort(shard, kind="stable")].tolist()
         asked = [{"shard": i, **_pack_words(ordered[first:last])} for i, (first, last) in enumerate(zip(bounds, bounds[1:])) if last > first]
         yield pa.RecordBatch.from_pydict({
             "block": [uuid.uuid4().hex],
@@ -85,24 +86,29 @@ def _block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """``doc_id`` and ``token_ids`` of every document."""
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(ranks)
-        for batch in batches:
-            found = [encoder(_unpack_words(packed)) for packed in batch.select(["lengths", "size", "text"]).to_pylist()]
+        encoder, shard = WordEncoder(ranks), None
+        for rows in (batch.slice(first, 64) for batch in batches for first in range(0, batch.num_rows, 64)):
+            found = []
+            for packed in rows.select(["shard", "lengths", "size", "text"]).to_pylist():
+                if packed["shard"] != shard:  # rows come by shard; words of another one don't return
+                    encoder.known.clear()
+                    shard = packed["shard"]
+                found.append([_pack(part) for part in encoder(_unpack_words(packed))])
             yield pa.RecordBatch.from_pydict({
-                "block": batch["block"], "shard": batch["shard"],
-                "counts": [_pack(counts) for counts, _ in found], "ids": [_pack(ids) for _, ids in found]})
+                "block": rows["block"], "shard": rows["shard"],
+                "counts": pa.array([counts for counts, _ in found], pa.binary()), "ids": pa.array([ids for _, ids in found], pa.binary())})
 
     def lay_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
                 yield from _documents({name: batch[name][row].as_py() for name in batch.schema.names})
 
-    blocks = stored(split_words(docs).mapInArrow(
+    blocks = stored_by(split_words(docs).mapInArrow(
         _block, "block string, doc_ids array<long>, lengths binary, positions binary, shard_of binary,"
-                " asked array<struct<shard:int,lengths:binary,size:int,text:binary>>"), "bpe-blocks")
+                " asked array<struct<shard:int,lengths:binary,size:int,text:binary>>"), "block", "bpe-blocks")
     asked = blocks.select("block", F.explode("asked").alias("asked")).select("block", "asked.*")
     answers = (
-        asked.repartition("shard").mapInArrow(encode_words, "block string, shard int, counts binary, ids binary")
+        asked.repartition("shard").sortWithinPartitions("shard").mapInArrow(encode_words, "block string, shard int, counts binary, ids binary")
         .groupBy("block").agg(F.collect_list(F.struct("shard", "counts", "ids")).alias("answers"))
     )
     return blocks.drop("asked").join(answers, "block", "left").mapInArrow(lay_out, "doc_id long, token_ids array<int>")
@@ -113,8 +119,8 @@ def _documents(block: dict) -> Iterator[pa.RecordBatch]:
     answers = sorted(block["answers"] or [], key=lambda answer: answer["shard"])
     order = np.argsort(_unpack(block["shard_of"], "u2"), kind="stable")
     counts, ids = (np.concatenate([np.empty(0, np.int32), *(_unpack(a[name], "i4") for a in answers)]) for name in ("counts", "ids"))
-    place = np.empty(len(order), dtype=np.int64)
-    place[order] = np.arange(len(order))
+    place = np.empty(len(order), dtype=np.int32)
+    place[order] = np.arange(len(order), dtype=np.int32)
     codes = place[_unpack(block["positions"], "i4")]
     bounds = np.concatenate([[0], np.cumsum(_unpack(block["lengths"], "i4"), dtype=np.int64)])
     sizes = np.concatenate([[0], np.cumsum(counts[codes], dtype=np.int64)])[bounds]
@@ -147,11 +153,22 @@ def look_up(table: pa.Array, ids: pa.ListArray) -> list[memoryview]:
     return [data[first:last] for first, last in zip(bounds[:-1], bounds[1:])]
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows with about ``BATCH_IDS`` token ids at a time, but at least one document."""
+    for batch in batches:
+        ends = batch["token_ids"].offsets.to_numpy()
+        first = 0
+        while first < batch.num_rows:
+            last = max(first + 1, int(np.searchsorted(ends, ends[first] + BATCH_IDS, "right")) - 1)
+            yield batch.slice(first, last - first)
+            first = last
+
+
 def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """``doc_id`` and ``text_bytes``, what the ``token_ids`` stand for."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = token_table(ranks)
-        for batch in batches:
+        for batch in _slices(batches):
             texts = [bytes(text) for text in look_up(table, batch["token_ids"])]
             yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "text_bytes": pa.array(texts, pa.binary())})
 
@@ -164,7 +181,7 @@ def digest_round_trip(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = token_table(ranks)
         names = pa.array([b"%d " % i for i in range(len(table))], pa.binary())
-        for batch in batches:
+        for batch in _slices(batches):
             ids = batch["token_ids"]
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch["doc_id"], "token_ids": ids, "n_tokens": pa.array(np.diff(ids.offsets.to_numpy()), pa.int64()),
