@@ -7,7 +7,8 @@ Spark, spread over all executors by language and n-gram, so neither has to fit o
 1. Documents are stored in blocks of one language, each with its distinct n-grams and how often
    trusted texts have them.
 2. Counts of all blocks are summed; the model gives every n-gram of the corpus a probability.
-3. Each block gets the probabilities of its own n-grams back and scores its documents.
+3. Each block gets the probabilities of its own n-grams back and scores its documents. Blocks are
+   stored in buckets, so that their texts needn't travel for this.
 
 A document is rejected when its surprise (mean negative log-probability per character) exceeds
 its language's limit, which lies as far above the trusted texts' median as ``WIDTH`` times the
@@ -28,12 +29,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.stored import small_side, stored
+from strata.llm.stored import small_side, stored, stored_by
 from strata.sources.tables import read_table
 
 ORDER = 4
 #: Most characters in a block, unless a single text has more.
-BLOCK_CHARS = 8_000_000
+BLOCK_CHARS = 4_000_000
 UPPER, WIDTH = 0.9, 12.0
 #: The limit for a text of n characters is widened by a share of (SHORT / n) ** 0.5.
 SHORT = 100
@@ -46,20 +47,22 @@ def ngrams(word: str) -> list[str]:
 
 
 def _block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        by_lang: dict[str, list[tuple]] = defaultdict(list)
-        for row in zip(*(batch[c].to_pylist() for c in ("lang", "doc_id", "text", "trusted", "text_hash"))):
-            by_lang[row[0]].append(row[1:])
-        for lang, rows in by_lang.items():
-            held, chars = [], 0
-            for row in rows:
-                held.append(row)
-                chars += len(row[1])
-                if chars >= BLOCK_CHARS:
-                    yield _one_block(lang, held)
-                    held, chars = [], 0
-            if held:
-                yield _one_block(lang, held)
+    """Gathers documents by language; a language's block goes out when it, or all held text, is large enough."""
+    held: dict[str, list[tuple]] = defaultdict(list)
+    chars: Counter[str] = Counter()
+    for rows in (batch.slice(first, 500) for batch in batches for first in range(0, batch.num_rows, 500)):
+        for lang, *row in zip(*(rows[c].to_pylist() for c in ("lang", "doc_id", "text", "trusted", "text_hash"))):
+            held[lang].append(row)
+            chars[lang] += len(row[1])
+            if chars[lang] >= BLOCK_CHARS:
+                yield _one_block(lang, held.pop(lang))
+                del chars[lang]
+        while chars.total() >= 4 * BLOCK_CHARS:
+            lang = max(chars, key=chars.get)
+            yield _one_block(lang, held.pop(lang))
+            del chars[lang]
+    for lang, rows in held.items():
+        yield _one_block(lang, rows)
 
 
 def _one_block(lang: str, rows: list[tuple]) -> pa.RecordBatch:
@@ -77,7 +80,7 @@ def _one_block(lang: str, rows: list[tuple]) -> pa.RecordBatch:
             counts[gram] += 0
     texts = pa.array([row[1] for row in rows], pa.string())
     sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, pa.schema([("text", pa.string())]), options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=12))) as out:
+    with pa.ipc.new_stream(sink, pa.schema([("text", pa.string())]), options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=6))) as out:
         out.write_batch(pa.RecordBatch.from_arrays([texts], names=["text"]))
     return pa.RecordBatch.from_pydict({
         "block": [uuid.uuid4().hex], "lang": pa.array([lang], pa.string()),
@@ -96,8 +99,8 @@ def store_blocks(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
     rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("lang", F.lit("")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     rows = rows.join(known, F.col("doc_id") == F.col("known"), "left").select("lang", "doc_id", "text", F.col("known").isNotNull().alias("trusted"),
                                                                                     F.xxhash64("text").alias("text_hash"))
-    return stored(rows.mapInArrow(_block, "block string, lang string, doc_ids array<long>, trusted array<boolean>, hashes array<long>, texts binary,"
-                                          " grams array<string>, counts array<long>"), "quality-blocks")
+    return stored_by(rows.mapInArrow(_block, "block string, lang string, doc_ids array<long>, trusted array<boolean>, hashes array<long>, texts binary,"
+                                          " grams array<string>, counts array<long>"), "block", "quality-blocks")
 
 
 def gram_counts(blocks: DataFrame) -> DataFrame:
