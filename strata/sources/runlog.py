@@ -1,6 +1,6 @@
 """The load run log: one row per run of a process on a channel, plus an error log.
 
-Each run's row lives in its own partition (keyed by batch), so registering and concluding a
+Each run's row lives in its own partition (keyed by batch, process and channel), so registering and concluding a
 run rewrites only that run's row, and a retried run replaces its own row. Process state is a
 query over this table (:func:`strata.operators.audit.process_state`), so only a concluded
 successful run ever advances it.
@@ -26,6 +26,8 @@ ERROR_SCHEMA = (
     "process_batch_key long, error_type_cd string, error_scope string, error_number int, error_message string, "
     "error_dtm timestamp_ntz, comments string"
 )
+#: What names a run: processes that share a log may use the same batch key.
+RUN_KEY = ["process_batch_key", "process_uid", "channel_uid"]
 COUNTERS = ["source_record_ct", "inserted_record_ct", "updated_record_ct", "deleted_record_ct",
             "unprocessed_record_ct", "exception_record_ct"]
 
@@ -49,7 +51,7 @@ class RunLog:
         names = [f.split()[0] for f in RUN_SCHEMA.split(", ")]
         df = self.spark.createDataFrame([tuple(row.get(n) for n in names)], RUN_SCHEMA)
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy("process_batch_key").parquet(self.runs_path))
+           .partitionBy(*RUN_KEY).parquet(self.runs_path))
 
     def register(self, batch_key: int, process_uid: str, channel_uid: str = "Primary", initiate_dtm=None,
                  **values) -> dict:
@@ -71,14 +73,14 @@ class RunLog:
         return done
 
     def record_runs(self, runs: DataFrame) -> DataFrame:
-        """Record many concluded runs at once (one row per batch key; missing run-log columns
+        """Record many concluded runs at once (one row per run; missing run-log columns
         are NULL), as a backfill that replays many loads does. A rerun replaces its own rows."""
         names = [f.split()[0] for f in RUN_SCHEMA.split(", ")]
         types = {f.split()[0]: f.split()[1] for f in RUN_SCHEMA.split(", ")}
         rows = runs.select(*[F.col(n).cast(types[n]) if n in runs.columns else F.lit(None).cast(types[n]).alias(n)
                              for n in names])
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("process_batch_key").parquet(self.runs_path))
+         .partitionBy(*RUN_KEY).parquet(self.runs_path))
         return self.runs()
 
     def log_error(self, batch_key: int, message: str, error_type: str = "ERROR", scope: str | None = None) -> None:
@@ -93,6 +95,12 @@ class RunLog:
             return self.spark.createDataFrame([], RUN_SCHEMA)
         return self.spark.read.schema(RUN_SCHEMA).parquet(self.runs_path)
 
+    def unfinished_batch_key(self, process_uid: str, channel_uid: str) -> int | None:
+        """The batch key of the process channel's latest run, if that run failed or never concluded."""
+        own = self.runs().filter((F.col("process_uid") == process_uid) & (F.col("channel_uid") == channel_uid))
+        last = own.orderBy(F.desc("process_batch_key")).select("process_batch_key", "completed_ind").first()
+        return last[0] if last and last[1] != 1 else None
+
     def next_batch_key(self, *other_logs: DataFrame) -> int:
         """One more than the greatest batch key in this log and any given run logs."""
         keys = [self.runs().agg(F.max("process_batch_key")).first()[0]]

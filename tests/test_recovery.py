@@ -11,6 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.plans import reference, sales_order, temporal
+from strata.plans.extract import run_incremental_extract
+from strata.sources.runlog import RunLog
 
 
 def folder() -> str:
@@ -75,3 +77,31 @@ def test_values_are_rounded_once(spark, tiny_dir):
     tables = changed_copy(spark, tiny_dir, {"order_line_log": one, "exchange_rates": lambda rates: spark.createDataFrame(rate, rates.schema)})
     row = temporal.order_value_in_currency(spark, tables).where(F.col("order_id") == order).first()
     assert (row.value_usd, row.value_eur) == (decimal.Decimal("1.00"), decimal.Decimal("0.00"))
+
+
+def test_a_retried_extract_leaves_one_batch(spark, tiny_dir):
+    source = spark.createDataFrame([(1, dt.datetime(2020, 1, 1)), (2, dt.datetime(2020, 1, 2))], "id long, last_edited_when timestamp_ntz")
+    prior = spark.read.parquet(f"{tiny_dir}/process_runs.parquet")
+    root = folder()
+
+    class Interrupted(RunLog):
+        def conclude(self, *args, **values):
+            raise KeyboardInterrupt
+
+    def extract(log):
+        return run_incremental_extract(spark, source, prior, "extract.made_up", f"{root}/log", log)
+
+    with pytest.raises(KeyboardInterrupt):
+        extract(Interrupted(spark, f"{root}/audit"))
+    log = RunLog(spark, f"{root}/audit")
+    first = extract(log).first().process_batch_key
+    assert spark.read.parquet(f"{root}/log").count() == 2
+    assert [(r.process_batch_key, r.completed_ind) for r in log.runs().collect()] == [(first, 1)]
+    assert extract(log).first().process_batch_key == first + 1
+
+
+def test_processes_may_share_a_batch_key(spark):
+    log = RunLog(spark, folder())
+    for process in ("extract.made_up", "load.made_up"):
+        log.conclude(log.register(7, process), True)
+    assert sorted(r.process_uid for r in log.runs().collect()) == ["extract.made_up", "load.made_up"]
