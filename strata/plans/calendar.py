@@ -17,6 +17,8 @@ from strata.sources.sinks import full_refresh
 from strata.sources.tables import read_table
 
 AS_OF = dt.date(2016, 7, 4)
+#: The mart calendar's first and last year, whichever holidays are seeded.
+BEGIN_YEAR, END_YEAR = 2013, 2018
 
 
 def _holidays(spark, tables_dir):
@@ -38,14 +40,14 @@ def calendar_days(spark: SparkSession, tables_dir: str, begin_year=None, end_yea
     return cal.calendar_days(spark, begin_year, end_year)
 
 
-def calendar_workdays(spark: SparkSession, tables_dir: str, begin_year=None, end_year=None) -> DataFrame:
+def calendar_workdays(spark: SparkSession, tables_dir: str, begin_year=BEGIN_YEAR, end_year=END_YEAR) -> DataFrame:
     """Weekday, holiday and workday flags per day from the holiday seed."""
     begin_year, end_year = seed_years(spark, tables_dir, begin_year, end_year)
     days = cal.calendar_days(spark, begin_year, end_year)
     return cal.flag_workdays(days, _holidays(spark, tables_dir)).select("date_key", "weekday_ind", "holiday_ind", "workday_ind")
 
 
-def calendar_rollups(spark: SparkSession, tables_dir: str, begin_year=None, end_year=None) -> DataFrame:
+def calendar_rollups(spark: SparkSession, tables_dir: str, begin_year=BEGIN_YEAR, end_year=END_YEAR) -> DataFrame:
     """Bounds and day/weekday/workday counts of each day's week, month, quarter and year."""
     begin_year, end_year = seed_years(spark, tables_dir, begin_year, end_year)
     return cal.calendar_rollups(spark, begin_year, end_year, _holidays(spark, tables_dir))
@@ -70,8 +72,8 @@ def calendar_index(spark: SparkSession, tables_dir: str, as_of=AS_OF, begin_year
     return cal.calendar_index(cal.calendar_days(spark, begin_year, end_year), as_of)
 
 
-def rebuild_calendar(spark: SparkSession, tables_dir: str, as_of=AS_OF, begin_year=None,
-                     end_year=None) -> DataFrame:
+def rebuild_calendar(spark: SparkSession, tables_dir: str, as_of=AS_OF, begin_year=BEGIN_YEAR,
+                     end_year=END_YEAR) -> DataFrame:
     """Rebuild the mart calendar: day keys, workday flags, rollups, labels and indexes per day,
     plus the Unknown and Indefinite members; the table is overwritten."""
     begin_year, end_year = seed_years(spark, tables_dir, begin_year, end_year)
@@ -119,12 +121,13 @@ def fiscal_closed_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rebuild_fiscal_calendar(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
-    """Rebuild the fiscal calendar table: placement, ordinals, counts, labels, as-of and
-    closed-period indexes; the table is overwritten."""
+    """Rebuild the fiscal calendar table: placement, ordinals, counts, workdays and bounds
+    of every unit, labels, as-of and closed-period indexes; the table is overwritten."""
     bounds = _bounds(spark, tables_dir)
     days = fiscal.fiscal_calendar(bounds)
     table = (
         days.drop("calendar_date")
+        .join(fiscal.fiscal_rollups(days, _holidays(spark, tables_dir)), "date_key")
         .join(fiscal.fiscal_labels(days, bounds), "date_key")
         .join(fiscal.fiscal_index(days, as_of), "date_key")
         .join(fiscal.closed_index(days, bounds), "date_key")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from strata.operators import calendars as cal
 from strata.operators import fiscal
+from strata.plans import calendar
 
 
 def test_gregorian_worked_cases(spark):
@@ -44,6 +45,26 @@ def test_fiscal_worked_cases(spark):
     assert (d["fiscal_period_key"], d["fiscal_day_of_period"], d["fiscal_quarter_key"], d["fiscal_day_of_year"]) == (201008, 1, 201003, 211)
 
 
+def test_fiscal_workdays(spark):
+    # Made-up holidays: one on a Monday, twice, and one on a Saturday.
+    holidays = spark.createDataFrame([(dt.date(2010, 5, 31), "a"), (dt.date(2010, 5, 31), "b"), (dt.date(2010, 6, 5), "c")],
+                                     "holiday_date date, holiday_desc string")
+    days = fiscal.fiscal_calendar(fiscal.fiscal_period_bounds(periods_454(spark)))
+    rows = fiscal.fiscal_rollups(days, holidays)
+    d = rows.filter(F.col("date_key") == 20100531).first()
+    assert (d["weekday_ind"], d["holiday_ind"], d["workday_ind"]) == (1, 1, 0)
+    assert (d["fiscal_week_begin_date"], d["fiscal_week_end_date"]) == (dt.date(2010, 5, 30), dt.date(2010, 6, 5))
+    assert (d["fiscal_period_begin_date"], d["fiscal_period_end_date"]) == (dt.date(2010, 5, 30), dt.date(2010, 6, 26))
+    assert [(d[f"fiscal_{u}_weekdays"], d[f"fiscal_{u}_workdays"]) for u in ("week", "period", "quarter")] == [(5, 4), (20, 19), (65, 64)]
+    assert rows.count() == days.count()
+
+
+def test_calendar_years_do_not_follow_the_holidays(spark, tmp_path):
+    spark.createDataFrame([(dt.date(2015, 1, 1), "made up")], "holiday_date date, holiday_desc string").write.parquet(f"{tmp_path}/holidays.parquet")
+    flags = calendar.calendar_workdays(spark, str(tmp_path))
+    assert flags.agg(F.min("date_key"), F.max("date_key")).first()[:] == (20130101, 20181231)
+
+
 def test_fiscal_weeks_tile_periods(spark):
     # Made-up 31-day period.
     periods = spark.createDataFrame([(2020, 1, dt.date(2020, 1, 1), dt.date(2020, 1, 31), "N", 1)],
