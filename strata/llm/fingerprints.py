@@ -1,8 +1,9 @@
 """MinHash fingerprints of documents, their likeness, and the similar documents they lead to.
 
-A fingerprint holds the top 16 bits of ``PERMUTATIONS`` smallest hash values over a text's word
-five-grams, as hexadecimal digits. The likeness of two fingerprints is the share of places where
-they agree, which estimates the Jaccard similarity of the texts.
+A fingerprint holds 16 bits of each of the ``PERMUTATIONS`` smallest hash values over a text's word
+five-grams, as hexadecimal digits. The bits are taken after mixing the whole value, as the smallest
+of many values all begin with zeros. The likeness of two fingerprints is the share of places where
+they agree, which estimates the Jaccard similarity of the texts, however long they are.
 
 Defined results: a null text counts as empty, all texts without words share one fingerprint, equal
 texts have equal fingerprints, and repeated rows are fingerprinted alike. An empty table gives an
@@ -38,7 +39,10 @@ class Fingerprinter:
         self.shingler, self.hasher = Shingler(), MinHasher(PERMUTATIONS)
 
     def __call__(self, texts: list[str | None]) -> np.ndarray:
-        return (self.hasher.signatures(self.shingler(texts)) >> np.uint64(48)).astype(">u2")
+        least = self.hasher.signatures(self.shingler(texts))
+        least ^= least >> np.uint64(32)
+        least *= np.uint64(0x9E3779B97F4A7C15)
+        return (least >> np.uint64(48)).astype(">u2")
 
 
 def as_hex(prints: np.ndarray) -> list[str]:

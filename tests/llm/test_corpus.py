@@ -223,6 +223,11 @@ def test_fingerprints(spark, docs, rows, empty):
     assert fingerprints.fingerprint_edits(empty).count() == fingerprints.similar_to_first(empty).count() == 0
 
 
+def test_long_unrelated_texts_are_not_alike():
+    prints = fingerprints.Fingerprinter()([words(300_000), words(300_000, 1_000_000)])
+    assert fingerprints.likeness(prints[:1], prints[1:])[0] < 0.02
+
+
 def test_quality_model(spark, docs, empty):
     """Made-up prose is kept and symbol noise goes; odd rows don't stop the model."""
     draw = np.random.default_rng(2)
