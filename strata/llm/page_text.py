@@ -4,8 +4,9 @@ A page is read as blocks of text, each with the path of tags that leads to it. T
 punctuation are summed per path; both ratios are fused to a score, smoothed over neighbouring
 blocks and held against the page's average. Paths above it are content. The smallest element
 around most of that content is the article, and its blocks make up the text, short ones and
-headings included. Elements that are never part of an article (menus, forms, adverts, comments and
-the like) are left out before, by their tag or by what their class, id or role calls them.
+headings included. Elements whose tag, class, id or role speaks of menus, forms, adverts, comments
+and the like score lower, and are left out before if that puts them below the content. They stay
+if they hold the main heading or most of the content, as such names are also given to wrappers.
 
 Defined results: a null or empty page, or one without text, gives an empty text; unclosed tags end
 with the element around them; repeated rows stay; an empty table gives an empty result.
@@ -31,22 +32,30 @@ OPAQUE = "script|style|noscript|template|textarea|select|iframe|object|svg|math|
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that flow within a block.
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var".split())
-#: Elements that are no part of an article.
-ASIDE = set("nav footer aside form button dialog menu head fieldset".split())
+#: Elements that are part of an article only if they hold its heading.
+ASIDE = set("nav footer aside button dialog menu head".split())
 #: Elements that hold text rather than an article.
-TEXT_TAGS = set("p li td tr tbody table ul ol dl blockquote pre h1 h2 h3 h4 h5 h6".split())
+TEXT_TAGS = set("p li td th tr tbody thead tfoot table caption figcaption ul ol dl dt dd blockquote pre h1 h2 h3 h4 h5 h6".split())
 #: Words in a class, id or role that mark menus, notices, adverts, comments and other page furniture.
 FURNITURE = re.compile(
     r"(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|byline-ads|comments?|commentlist|complementary|consent|contentinfo|cookies?|"
     r"copyright|discussion|disqus\w*|footer|header|login|menu|modal|nav|navbar|navigation|newsletter|notices?|overlay|pagination|"
     r"popup|promo\w*|recommended|related|replies|search|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widgets?)(?![a-z])")
+#: Those of them that also name parts of an article.
+DOUBTFUL = set("copyright consent discussion header navigation notice notices recommended related search share sharing social".split())
+#: What the scores of furniture, and of forms and elements with doubtful names, are multiplied by.
+FURNITURE_WEIGHT, DOUBTFUL_WEIGHT = 0.1, 0.5
 TAG = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({OPAQUE})\b[^>]*+>.*?(?:</\1\s*+>|\Z)|<(/?)([a-z][a-z0-9:-]*+)((?>[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<[/!?a-z][^<>]*+(?:>|\Z)",
     re.IGNORECASE | re.DOTALL)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*+=\s*+("[^"]*+"|'[^']*+'|[^\s>]++)""", re.IGNORECASE)
 PUNCTUATION = re.compile(r"[.,;:!?…。，、！？؟،]")
+#: Paths with this share of the average score are content.
+LEAST = 0.25
+#: Most of the content is more than this share.
+MOST = 0.5
 #: An element holding this share of the content is looked into further.
-MOST = 0.7
+DEEPER = 0.7
 
 
 @dataclass(eq=False)
@@ -54,7 +63,7 @@ class Element:
     tag: str
     number: int
     label: str
-    furniture: bool
+    weight: float
 
 
 @dataclass(eq=False)
@@ -68,14 +77,13 @@ class Block:
 
 
 def read_blocks(page: str) -> list[Block]:
-    """The page's blocks of text in order, without furniture."""
+    """The page's blocks of text in order."""
     around: list[Element] = []
     blocks, block, at, links, number = [], Block(()), 0, 0, 0
 
     def add(text: str) -> None:
-        if not (around and around[-1].furniture):
-            block.parts.append(text)
-            block.linked += len(text) if links else 0
+        block.parts.append(text)
+        block.linked += len(text) if links else 0
 
     for found in TAG.finditer(page):
         if found.start() > at:
@@ -100,9 +108,14 @@ def read_blocks(page: str) -> list[Block]:
             number += 1
             names = " ".join(name.strip("\"'") for name in NAMES.findall(found[4])).lower()
             within = any(e.tag in ("article", "main") for e in around)
-            furniture = (bool(around) and around[-1].furniture or tag in ASIDE or tag == "header" and not within
-                         or tag not in ("html", "body", "main") and bool(FURNITURE.search(names.replace("_", "-"))))
-            around.append(Element(tag, number, f"{tag}.{names}", furniture))
+            called = set() if tag in ("html", "body", "main") else set(FURNITURE.findall(names.replace("_", "-")))
+            if tag in ASIDE or tag == "header" and not within:
+                weight = 0.0
+            elif called - DOUBTFUL:
+                weight = FURNITURE_WEIGHT
+            else:
+                weight = DOUBTFUL_WEIGHT if called or tag in ("form", "fieldset") else 1.0
+            around.append(Element(tag, number, f"{tag}.{names}", weight))
             links = 0
         block = Block(tuple(around))
     add(page[at:])
@@ -112,26 +125,67 @@ def read_blocks(page: str) -> list[Block]:
     return [block for block in blocks if block.text]
 
 
-def content_scores(blocks: list[Block]) -> list[float]:
-    """Fused and smoothed path ratios, block by block."""
+def path_ratios(blocks: list[Block]) -> list[float]:
+    """The fused text and punctuation ratio of each block's path."""
     sums: dict[tuple, list[float]] = defaultdict(lambda: [0, 0, 0])
     paths = [tuple(element.label for element in block.path) for block in blocks]
     for path, block in zip(paths, blocks):
         for i, value in enumerate((1, max(0, len(block.text) - 2 * block.linked), len(PUNCTUATION.findall(block.text)))):
             sums[path][i] += value
-    raw = [(length / count) * (1 + marks / count) for count, length, marks in (sums[path] for path in paths)]
-    return [(before + 2 * own + after) / 4 for before, own, after in zip(raw[:1] + raw, raw, raw[1:] + raw[-1:])]
+    return [(length / count) * (1 + marks / count) for count, length, marks in (sums[path] for path in paths)]
+
+
+def smoothed(ratios: list[float]) -> list[float]:
+    return [(before + 2 * own + after) / 4 for before, own, after in zip(ratios[:1] + ratios, ratios, ratios[1:] + ratios[-1:])]
+
+
+def average(scores: list[float], blocks: list[Block]) -> float:
+    """The mean score of a character."""
+    return sum(score * len(block.text) for score, block in zip(scores, blocks)) / sum(len(block.text) for block in blocks)
+
+
+def main_heading(blocks: list[Block], dense: set[Block]) -> Block | None:
+    """The first-level heading that most content follows."""
+    follows: dict[Block, int] = {}
+    heading = None
+    for block in blocks:
+        if any(element.tag == "h1" for element in block.path):
+            heading = block
+            follows[heading] = 0
+        elif heading and block in dense:
+            follows[heading] += len(block.text)
+    return max(follows, key=follows.get, default=None)
+
+
+def without_furniture(blocks: list[Block]) -> list[Block]:
+    """Leaves out elements that their names and their scores together mark as furniture."""
+    ratios = path_ratios(blocks)
+    least = LEAST * average(smoothed(ratios), blocks)
+    dense = {block for ratio, block in zip(ratios, blocks) if ratio >= least}
+    heading, content = main_heading(blocks, dense), sum(len(block.text) for block in dense)
+    size: dict[Element, int] = defaultdict(int)
+    score: dict[Element, float] = defaultdict(float)
+    held: dict[Element, int] = defaultdict(int)
+    for ratio, block in zip(ratios, blocks):
+        for element in block.path:
+            if element.weight < 1:
+                size[element] += len(block.text)
+                score[element] += len(block.text) * ratio
+                held[element] += len(block.text) if block in dense else 0
+    dropped = {element for element in size if not (heading and element in heading.path) and (
+        not element.weight or element.weight * score[element] < least * size[element] and held[element] <= MOST * content)}
+    return [block for block in blocks if dropped.isdisjoint(block.path)]
 
 
 def main_text(page: str | None) -> str:
     """The article's blocks, joined by empty lines."""
     blocks = read_blocks(page or "")
+    blocks = blocks and without_furniture(blocks)
     if not blocks:
         return ""
-    scores = content_scores(blocks)
-    total = sum(len(block.text) for block in blocks)
-    average = sum(score * len(block.text) for score, block in zip(scores, blocks)) / total
-    chosen = [block for score, block in zip(scores, blocks) if score >= average / 4] or blocks
+    scores = smoothed(path_ratios(blocks))
+    least = LEAST * average(scores, blocks)
+    chosen = [block for score, block in zip(scores, blocks) if score >= least] or blocks
     return "\n\n".join(block.text for block in inside_article(blocks, chosen))
 
 
@@ -145,7 +199,7 @@ def inside_article(blocks: list[Block], chosen: list[Block]) -> list[Block]:
             if len(block.path) > level:
                 weight[block.path[level].number] += len(block.text)
         best = max(weight, key=weight.get, default=None)
-        if best is None or weight[best] < MOST * sum(len(block.text) for block in chosen):
+        if best is None or weight[best] < DEEPER * sum(len(block.text) for block in chosen):
             return blocks
 
         def is_inside(block: Block) -> bool:

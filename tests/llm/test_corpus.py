@@ -208,6 +208,20 @@ def test_main_text(spark):
     assert page_text.extract_text(made.limit(0)).count() == 0
 
 
+PARAGRAPH = "<p>A sentence of some length, with a clause, that tells a part of the story; and then it ends.</p>"
+SENTENCE = PARAGRAPH[3:-4]
+
+
+@pytest.mark.parametrize("page", [
+    '<div class="layout has-sidebar"><h1>Title</h1>{0}{0}<div class="sidebar"><p>Other, short.</p></div></div>',
+    '<form action="page.aspx"><div><h1>Title</h1>{0}{0}</div></form>',
+    '<article><h1>Title</h1>{0}<section id="discussion">{0}</section></article>',
+    '<article><h1>Title</h1>{0}<section id="related-work">{0}</section></article>',
+])
+def test_names_of_furniture_on_parts_of_an_article(page):
+    assert page_text.main_text(page.format(PARAGRAPH)) == f"Title\n\n{SENTENCE}\n\n{SENTENCE}"
+
+
 def test_fingerprints(spark, docs, rows, empty):
     order = sorted(((-doc_id if doc_id is not None else 2**63, hashlib.md5((text or "").encode()).hexdigest(), text or "") for doc_id, text, *_ in rows))
     expected = []
