@@ -3,7 +3,7 @@
 A page is read as blocks of text, each with the path of tags that leads to it. Text length and
 punctuation are summed per path; both ratios are fused to a score, smoothed over neighbouring
 blocks and held against the page's average. Paths above it are content. The smallest element
-around most of that content is the article, and its blocks make up the text, short ones and
+around all of that content is the article, and its blocks make up the text, short ones and
 headings included. Elements whose tag, class, id or role speaks of menus, forms, adverts, comments
 and the like score lower, and are left out before if that puts them below the content. They stay
 if they hold the main heading or most of the content, as such names are also given to wrappers.
@@ -54,8 +54,6 @@ PUNCTUATION = re.compile(r"[.,;:!?…。，、！？؟،]")
 LEAST = 0.25
 #: Most of the content is more than this share.
 MOST = 0.5
-#: An element holding this share of the content is looked into further.
-DEEPER = 0.7
 
 
 @dataclass(eq=False)
@@ -181,40 +179,40 @@ def main_text(page: str | None) -> str:
     """The article's blocks, joined by empty lines."""
     blocks = read_blocks(page or "")
     blocks = blocks and without_furniture(blocks)
-    if not blocks:
-        return ""
-    scores = smoothed(path_ratios(blocks))
+    return "\n\n".join(block.text for block in article(blocks)) if blocks else ""
+
+
+def article(blocks: list[Block]) -> list[Block]:
+    """The blocks of the smallest element that holds all content and its headings.
+
+    Parts of it without any content are left out, except for what stands right beside some. Where most
+    content is in article elements, only these count, and a single one is never split up.
+    """
+    ratios = path_ratios(blocks)
+    scores = smoothed(ratios)
     least = LEAST * average(scores, blocks)
-    chosen = [block for score, block in zip(scores, blocks) if score >= least] or blocks
-    return "\n\n".join(block.text for block in inside_article(blocks, chosen))
-
-
-def inside_article(blocks: list[Block], chosen: list[Block]) -> list[Block]:
-    """Goes down from the page to the smallest element that still holds most of the chosen text and
-    every main heading; an article element is never split up."""
-    level = 0
-    while True:
-        weight: dict[int, int] = defaultdict(int)
-        for block in chosen:
-            if len(block.path) > level:
-                weight[block.path[level].number] += len(block.text)
-        best = max(weight, key=weight.get, default=None)
-        if best is None or weight[best] < DEEPER * sum(len(block.text) for block in chosen):
-            return blocks
-
-        def is_inside(block: Block) -> bool:
-            return len(block.path) > level and block.path[level].number == best
-
-        tag = next(block for block in chosen if is_inside(block)).path[level].tag
-        if tag in TEXT_TAGS:
-            return blocks
-        if tag not in ("html", "body", "main", "article") and any(
-                element.tag == "h1" for block in blocks if not is_inside(block) for element in block.path):
-            return blocks
-        blocks, chosen = [*filter(is_inside, blocks)], [*filter(is_inside, chosen)]
-        if tag == "article":
-            return blocks
-        level += 1
+    dense = [block for ratio, block in zip(ratios, blocks) if ratio >= least] or blocks
+    marked = [block for block in dense if any(element.tag == "article" for element in block.path)]
+    if sum(len(block.text) for block in marked) > MOST * sum(len(block.text) for block in dense):
+        dense = marked
+        around = dense
+    else:
+        around = dense + [block for block in blocks if any(element.tag == "h1" for element in block.path)]
+    shared = []
+    for level in zip(*(block.path for block in around)):
+        if level[0].tag in TEXT_TAGS or any(element is not level[0] for element in level):
+            break
+        shared.append(level[0])
+        if level[0].tag == "article":
+            return [block for block in blocks if level[0] in block.path]
+    holders = {element for block in dense for element in block.path}
+
+    def belongs(block: Block, score: float) -> bool:
+        holder = next((element for element in reversed(block.path) if element.tag not in TEXT_TAGS), None)
+        return (holder is None or holder in holders or any(element.tag == "h1" for element in block.path)
+                or score >= least and 2 * block.linked < len(block.text))
+
+    return [block for score, block in zip(scores, blocks) if (not shared or shared[-1] in block.path) and belongs(block, score)]
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

@@ -222,6 +222,14 @@ def test_names_of_furniture_on_parts_of_an_article(page):
     assert page_text.main_text(page.format(PARAGRAPH)) == f"Title\n\n{SENTENCE}\n\n{SENTENCE}"
 
 
+@pytest.mark.parametrize("tag", ["div", "section"])
+def test_article_in_unequal_parts(tag):
+    """Both parts stay, and a list of links beside them goes."""
+    page = (f'<body><div><ul><li><a href="1">Home</a><li><a href="2">News</a></ul></div><div class="content"><{tag}><h1>Title</h1>{PARAGRAPH * 8}</{tag}>'
+            f"<{tag}>{PARAGRAPH * 2}</{tag}></div></body>")
+    assert page_text.main_text(page) == "\n\n".join(["Title"] + [SENTENCE] * 10)
+
+
 def test_fingerprints(spark, docs, rows, empty):
     order = sorted(((-doc_id if doc_id is not None else 2**63, hashlib.md5((text or "").encode()).hexdigest(), text or "") for doc_id, text, *_ in rows))
     expected = []
