@@ -20,13 +20,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm import ngram_join
 from strata.llm.minhash import MinHasher, Shingler
 from strata.llm.stored import stored
 from strata.sources.tables import read_table
 
 PERMUTATIONS = 128
-BANDS = 16
-SIMILAR = 0.8
+BANDS = 32
 #: Neighbours by ``doc_id`` are brought together in ranges of about so many documents, or in
 #: ``MOST_RANGES`` larger ones. A range is sorted by Spark and read as a stream, so it may be large.
 RANGE_ROWS, MOST_RANGES = 5_000, 4_096
@@ -67,43 +67,17 @@ def fingerprint(docs: DataFrame) -> DataFrame:
         run, "doc_id long, text_key string, fingerprint string")
 
 
-def similar_to_first(docs: DataFrame) -> DataFrame:
-    """Texts similar to the first text they share a band with: ``text_key``, ``first_key``, ``jaccard``.
+def similar_documents(docs: DataFrame) -> DataFrame:
+    """Classes of similar documents and their links, as :func:`ngram_join.similar_documents` reports them.
 
-    Texts whose fingerprints agree in a band meet in a bucket. Each is compared with the bucket's
-    first text only, so a bucket costs as much as it has members; the similarity is computed on the
-    full sets of word five-grams, and pairs below ``SIMILAR`` are left out.
+    Texts whose fingerprints agree in a band meet, and all pairs among them are compared on their word
+    five-grams. With ``BANDS`` bands, one pair in 20 million at a similarity of 0.8 shares none.
     """
     digits = PERMUTATIONS * 4 // BANDS
-    prints = stored(fingerprint(docs), "fingerprints").groupBy("text_key").agg(
-        F.first("fingerprint").alias("fingerprint"), F.min("doc_id").alias("doc_id"))
     no_words = as_hex(Fingerprinter()([""]))[0]
-    bands = F.array(*[F.substring("fingerprint", 1 + i * digits, digits) for i in range(BANDS)])
-    members = prints.where(F.col("fingerprint") != no_words).select("text_key", F.posexplode(bands).alias("band", "bucket"))
-    firsts = members.groupBy("band", "bucket").agg(F.min("text_key").alias("first_key"), F.count("*").alias("size")).where("size > 1")
-    pairs = members.join(firsts, ["band", "bucket"]).where("text_key <> first_key").select("text_key", "first_key").distinct()
-    pairs = stored(pairs, "fingerprint-pairs")
-    wanted = pairs.select("text_key").union(pairs.select("first_key")).distinct()
-    texts = stored(
-        docs.withColumn("text_key", F.md5(F.coalesce("text", F.lit("")).cast("binary"))).withColumn("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)))
-        .join(wanted.join(prints.select("text_key", F.coalesce("doc_id", F.lit(-1)).alias("doc_id")), "text_key"), ["text_key", "doc_id"], "left_semi")
-        .dropDuplicates(["text_key", "doc_id"]).select("text_key", "text"), "fingerprint-texts")
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingler = Shingler()
-        for batch in batches:
-            sides = [[np.unique(s) for s in shingler(batch[c].to_pylist())] for c in ("text", "first_text")]
-            common = np.array([len(np.intersect1d(a, b, assume_unique=True)) for a, b in zip(*sides)], dtype=float)
-            total = np.array([len(a) + len(b) for a, b in zip(*sides)]) - common
-            found = pa.table({"text_key": batch["text_key"], "first_key": batch["first_key"], "jaccard": common / np.maximum(total, 1)})
-            yield from found.filter(pa.array(common >= SIMILAR * total)).to_batches()
-
-    return (
-        pairs.join(texts, "text_key")
-        .join(texts.select(F.col("text_key").alias("first_key"), F.col("text").alias("first_text")), "first_key")
-        .select("text_key", "first_key", "text", "first_text")
-        .mapInArrow(verify, "text_key string, first_key string, jaccard double")
-    )
+    bands = F.array(*[F.xxhash64(F.lit(i), F.substring("fingerprint", 1 + i * digits, digits)) for i in range(BANDS)])
+    signed = fingerprint(docs).select(F.unhex("text_key").alias("key"), "doc_id", F.when(F.col("fingerprint") != no_words, bands).alias("bands"))
+    return ngram_join.similar_documents(docs, stored(signed, "fingerprint-bands"))
 
 
 def with_successor(docs: DataFrame) -> DataFrame:

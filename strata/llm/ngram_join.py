@@ -205,10 +205,11 @@ def text_links(docs: DataFrame, signed: DataFrame) -> DataFrame:
     return work.repartition(*place).sortWithinPartitions(*place, "slot", "key").mapInArrow(_compare, "a binary, b binary, links long")
 
 
-def classes(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+def classes(docs: DataFrame, signed: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Per distinct text its ``key``, the first document of its class (``class_id``, ``class_key``) and
-    its ``links`` to other texts; and the stored ``key`` of every document."""
-    signed = sign_texts(docs)
+    its ``links`` to other texts; and the stored ``key`` of every document. ``signed`` may bring other
+    bands than those of :func:`sign_texts`."""
+    signed = sign_texts(docs) if signed is None else signed
     links = stored(text_links(docs, signed), "ngram-links")
     roots = components(links)
     counts = links.groupBy(F.col("a").alias("key")).agg(F.sum("links").alias("links"))
@@ -224,10 +225,10 @@ def classes(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     return found, signed
 
 
-def similar_documents(docs: DataFrame) -> DataFrame:
+def similar_documents(docs: DataFrame, signed: DataFrame | None = None) -> DataFrame:
     """One row per document: ``doc_id``, ``class_id`` (the class's smallest ``doc_id``) and
     ``links``, the number of different texts that reach the threshold with this one."""
-    found, signed = classes(docs)
+    found, signed = classes(docs, signed)
     return signed.select("doc_id", "key").join(found, "key").select("doc_id", "class_id", "links")
 
 

@@ -240,9 +240,17 @@ def test_fingerprints(spark, docs, rows, empty):
     assert sorted((-1 if row.doc_id is None else row.doc_id, row.n_chars, row.edited_sha256) for row in got) == sorted(expected)
     prints = {row.doc_id: row for row in got}
     assert prints[0].fingerprint == prints[1].fingerprint and prints[1].near_next == 1 and prints[0].near_edited < 1
-    found = fingerprints.similar_to_first(docs).collect()
-    assert len(found) == 1 and found[0].jaccard == pytest.approx(191 / 201)
-    assert fingerprints.fingerprint_edits(empty).count() == fingerprints.similar_to_first(empty).count() == 0
+    assert sorted(fingerprints.similar_documents(docs).collect(), key=str) == sorted(ngram_join.similar_documents(docs).collect(), key=str)
+    assert fingerprints.fingerprint_edits(empty).count() == fingerprints.similar_documents(empty).count() == 0
+
+
+def test_fingerprints_link_all_similar_texts(spark):
+    """Every text of a chain is similar to its neighbours only, so no single text leads to all links."""
+    texts = [words(200, 12 * i) for i in range(12)]
+    made = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    sets = [set(range(12 * i, 12 * i + 196)) for i in range(12)]
+    expected = [(i, 0, sum(other is not own and len(own & other) >= 0.8 * len(own | other) for other in sets)) for i, own in enumerate(sets)]
+    assert sorted(map(tuple, fingerprints.similar_documents(made).collect())) == expected
 
 
 def test_long_unrelated_texts_are_not_alike():
