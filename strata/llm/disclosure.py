@@ -1,11 +1,12 @@
 """Finding personal data, and the words around it that would give it away after masking.
 
 Four kinds of identifiers are found by pattern: mail addresses, IP addresses, payment cards and
-phone numbers. A masked identifier can still be known from the words that only ever stand next to
-it. How strongly a word reveals an identifier is measured over the whole corpus: the information
-that the word gives about it (their pointwise mutual information) as a share of all the information
-the identifier holds. Words that reach ``DISCLOSING``, seen beside the identifier in at least
-``LEAST_TEXTS`` different texts, count as personal data wherever they stand.
+phone numbers. A masked identifier can still be known from words and numbers that only ever stand in
+the same texts. How strongly a term reveals an identifier is measured over the whole corpus: the
+information that the term gives about it (their pointwise mutual information) as a share of all the
+information the identifier holds. Terms that reach ``DISCLOSING``, seen with the identifier in at
+least ``LEAST_TEXTS`` different texts, count as personal data wherever they stand. A term is a run of
+letters and digits of any length, so a name written without spaces around it is part of a longer one.
 
 Positions count code points from 0, ends are exclusive. Defined results: a null text counts as
 empty; a document without findings has none, and keeps its text; repeated rows stay; an empty table
@@ -24,10 +25,6 @@ from strata.sources.tables import read_table
 
 DISCLOSING = 0.95
 LEAST_TEXTS = 3
-#: Characters on either side of an identifier in which words count as standing next to it.
-REACH = 60
-#: Characters in the parts that a text is cut to for looking around identifiers.
-PART = 1_000
 SPANS = "array<struct<start:int,order:int,end:int,value:string>>"
 KINDS = ("email", "ip", "card", "phone", "term")
 
@@ -41,7 +38,8 @@ PATTERNS = {
 }
 #: What a text must hold for its pattern to be worth trying; quicker to look for.
 HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]++\.[0-9]++\.[0-9]", "card": r"[0-9](?:[\x20-]?[0-9]){13}", "phone": r"\+"}
-WORDS = r"(?<!\p{L})\p{L}{5,}+"
+#: What stands between terms.
+GAPS = r"[^\p{L}\p{N}]+"
 
 
 def passes_luhn(digits: Column) -> Column:
@@ -110,51 +108,43 @@ def identifiers(text: Column) -> Column:
     return F.array_sort(F.concat(*found))
 
 
+def terms_of(text: Column) -> Column:
+    """The different words and numbers of a text."""
+    return F.array_remove(F.array_distinct(F.split(text, GAPS)), "")
+
+
 def find_identifiers(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``key`` (a digest of the text), ``found`` and the words ``beside`` each finding; stored."""
+    """``doc_id``, ``key`` (a digest of the text), ``found`` and, for texts with findings, all their ``terms``; stored."""
     text = F.coalesce("text", F.lit(""))
     rows = docs.select("doc_id", F.md5(text.cast("binary")).alias("key"), text.alias("text")).withColumn("found", identifiers(F.col("text")))
-
-    def beside(parts: Column, span: Column) -> Column:
-        # One more character on each side tells whether the outermost word is whole.
-        first = F.greatest(span["start"] - REACH - 1, F.lit(0))
-        before = excerpt(parts, first, span["start"] - first)
-        before = F.when(span["start"] > REACH, F.regexp_replace(before, r"^\p{L}++", "")).otherwise(before)
-        after = excerpt(parts, span["end"], F.lit(REACH + 1))
-        after = F.when(F.length(after) > REACH, F.regexp_replace(after, r"(?<!\p{L})\p{L}++$", "")).otherwise(after)
-        return F.struct(F.lower(span["value"]).alias("identifier"),
-                        F.array_distinct(F.regexp_extract_all(F.concat_ws(" ", before, after), F.lit(WORDS), F.lit(0))).alias("words"))
-
-    parts = F.when(F.size("found") > 0, F.regexp_extract_all("text", F.lit(f"(?s).{{1,{PART}}}"), F.lit(0)))
-    neighbours = given(parts, lambda parts: F.transform("found", lambda span: beside(parts, span)))
-    return stored(rows.select("doc_id", "key", "found", neighbours.alias("beside")), "identifiers")
-
-
-def excerpt(parts: Column, first: Column, length: Column) -> Column:
-    """Up to ``PART`` characters from position ``first`` of a text that was cut to ``parts``, without counting from its start."""
-    return F.substring(F.array_join(F.slice(parts, (first / PART).cast("int") + 1, 2), ""), first % PART + 1, length)
+    return stored(rows.select("doc_id", "key", "found", F.when(F.size("found") > 0, terms_of(F.col("text"))).alias("terms")), "identifiers")
 
 
 def candidate_terms(found: DataFrame) -> DataFrame:
     """Pairs of ``identifier`` and ``term`` that may reach ``DISCLOSING``, with their counts; stored.
 
-    A word stands in at least as many documents as it stands beside identifiers in. Where that alone
-    makes it tell too little, it needs no counting over the corpus.
+    A term stands in at least as many documents as it shares with identifiers. Where that alone makes
+    it tell too little, it needs no counting over the corpus. Identifiers in fewer than ``LEAST_TEXTS``
+    texts have no candidates, so terms are paired only with the others.
     """
-    near = found.select("key", F.explode("beside").alias("b")).select("key", "b.identifier", F.explode("b.words").alias("term"))
+    total = found.count()
+    values = F.array_distinct(F.transform("found", lambda span: F.lower(span["value"])))
+    named = found.where("terms is not null").select("key", F.explode(values).alias("identifier")).groupBy("identifier", "key").agg(F.count("*").alias("rows"))
+    named = stored(named, "identifiers-by-text")
+    identified = stored(
+        named.groupBy("identifier").agg(F.sum("rows").alias("with_identifier"), F.count("*").alias("texts"))
+        .where((F.col("texts") >= LEAST_TEXTS) & (F.col("with_identifier") < total)).drop("texts"), "identifiers-in-texts")
+    named = stored(named.join(small_side(identified.select("identifier")), "identifier")
+                   .groupBy("key").agg(F.first("rows").alias("rows"), F.collect_list("identifier").alias("identifiers")), "texts-to-pair")
+    texts = found.select("key", "terms").join(small_side(named), "key").dropDuplicates(["key"])
     together = (
-        near.groupBy("identifier", "term", "key").agg(F.count("*").alias("rows"))
-        .groupBy("identifier", "term").agg(F.sum("rows").alias("together"), F.count("*").alias("texts"))
-        .where(F.col("texts") >= LEAST_TEXTS)
+        texts.select("rows", "terms", F.explode("identifiers").alias("identifier")).select("rows", "identifier", F.explode("terms").alias("term"))
+        .groupBy("identifier", "term").agg(F.sum("rows").alias("together"), F.count("*").alias("texts")).where(F.col("texts") >= LEAST_TEXTS)
     )
-    identified = found.select(F.explode(F.array_distinct(F.transform("beside", lambda b: b["identifier"]))).alias("identifier")) \
-        .groupBy("identifier").agg(F.count("*").alias("with_identifier"))
-    beside = found.select(F.explode(F.array_distinct(F.flatten(F.transform("beside", lambda b: b["words"])))).alias("term")) \
-        .groupBy("term").agg(F.count("*").alias("with_term"))
-    total = found.count()
+    shared = found.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("with_term"))
     return stored(
-        together.join(identified, "identifier").join(beside, "term")
-        .where((F.col("with_identifier") < total) & (disclosure(total) >= DISCLOSING)).drop("with_term", "texts"), "terms-beside")
+        together.join(small_side(identified), "identifier").join(shared, "term")
+        .where(disclosure(total) >= DISCLOSING).drop("with_term", "texts"), "terms-beside")
 
 
 def disclosure(total: int) -> Column:
@@ -169,22 +159,22 @@ def term_spans(docs: DataFrame, found: DataFrame) -> DataFrame:
     candidates = candidate_terms(found)
     text = F.coalesce("text", F.lit(""))
     keyed = docs.select(F.md5(text.cast("binary")).alias("key"), text.alias("text"))
-    words = keyed.select("key", F.explode(F.array_distinct(F.split("text", r"\P{L}+"))).alias("term"))
+    words = keyed.select("key", F.explode(terms_of(F.col("text"))).alias("term"))
     held = stored(words.join(small_side(candidates.select("term").distinct()), "term"), "terms-held")
     spread = held.groupBy("term").agg(F.count("*").alias("with_term"))
     terms = candidates.join(spread, "term").where(disclosure(found.count()) >= DISCLOSING).select("term").distinct()
     held = stored(held.join(small_side(stored(terms, "disclosing")), "term").groupBy("key").agg(F.collect_set("term").alias("terms")), "texts-with-terms")
-    pattern = F.concat(F.lit(r"(?<!\p{L})(?:"), F.array_join("terms", "|"), F.lit(r")(?!\p{L})"))
+    pattern = F.concat(F.lit(r"(?<![\p{L}\p{N}])(?:"), F.array_join("terms", "|"), F.lit(r")(?![\p{L}\p{N}])"))
     return keyed.join(small_side(held), "key").select("key", spans_of(F.col("text"), "term", pattern).alias("terms")) \
         .groupBy("key").agg(F.first("terms").alias("terms"))
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``key``, ``found`` (identifiers) and ``spans`` (also disclosing words), by position."""
+    """``doc_id``, ``key``, ``found`` (identifiers) and ``spans`` (also disclosing terms), by position."""
     found = find_identifiers(docs)
     terms = stored(term_spans(docs, found), "term-spans")
     clear = lambda span: ~F.exists("found", lambda other: (span["start"] < other["end"]) & (other["start"] < span["end"]))
-    return found.join(small_side(terms), "key", "left").select(
+    return found.drop("terms").join(small_side(terms), "key", "left").select(
         "doc_id", "key", "found",
         F.when(F.col("terms").isNull(), F.col("found")).otherwise(F.array_sort(F.concat("found", F.filter("terms", clear)))).alias("spans"))
 

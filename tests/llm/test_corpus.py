@@ -181,16 +181,25 @@ def test_many_identifiers_in_one_text(spark):
     assert [(s.start, s.order, s.end) for s in found] == plain_identifiers(text)
 
 
-def test_only_whole_words_stand_beside_an_identifier(spark):
-    """A made-up note with words across the edges of what counts as near."""
-    text = "a" * 40 + " " + "b" * 59 + " jo@example.com " + "c" * 50 + " " + "d" * 30
+def test_all_words_and_numbers_are_candidates(spark):
+    """A made-up note with words near an identifier and far from it."""
+    text = "Kim " + "a" * 40 + " 4711 " + "b" * 59 + " jo@example.com " + "c" * 50 + " " + "d" * 30
     made = spark.createDataFrame([(1, text)], "doc_id long, text string")
-    assert disclosure.find_identifiers(made).first().beside[0].words == ["b" * 59, "c" * 50]
+    assert {"Kim", "4711", "a" * 40, "b" * 59, "c" * 50, "d" * 30} <= set(disclosure.find_identifiers(made).first().terms)
+
+
+def test_short_and_distant_terms_give_an_identifier_away(spark):
+    """Made-up letters with a name and a staff number at their head and the address at their end."""
+    rest = "writes about lunch " * 10
+    texts = [f"Kim 4711 {rest}{i} jo@example.com" for i in range(4)] + [f"Ann {rest}{i}" for i in range(40)]
+    made = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    clean = {row.doc_id: row.text for row in disclosure.sanitise(made).collect()}
+    assert clean[0] == f"[TERM] [TERM] {rest}0 [EMAIL]" and clean[9] == texts[9]
 
 
 def test_words_that_give_an_identifier_away(spark):
     """Made-up notes: one nickname only ever stands beside one address."""
-    texts = [f"note {i} from Zebulon mail jo@example.com about lunch" for i in range(4)] + [f"note {i} about lunch from somebody" for i in range(40)]
+    texts = [f"note {i} from Zebulon mail jo@example.com about lunch" for i in range(4)] + [f"note {i} about lunch from somebody by mail" for i in range(40)]
     made = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     clean = {row.doc_id: row.text for row in disclosure.sanitise(made).collect()}
     assert clean[0] == "note 0 from [TERM] mail [EMAIL] about lunch" and clean[9] == texts[9]
