@@ -71,7 +71,8 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     """Classes of similar documents and their links, as :func:`ngram_join.similar_documents` reports them.
 
     Texts whose fingerprints agree in a band meet, and all pairs among them are compared on their word
-    five-grams. With ``BANDS`` bands, one pair in 20 million at a similarity of 0.8 shares none.
+    five-grams, unless their hash values already rule them out. With ``BANDS`` bands, one pair in 20
+    million at a similarity of 0.8 shares none.
     """
     digits = PERMUTATIONS * 4 // BANDS
     no_words = as_hex(Fingerprinter()([""]))[0]

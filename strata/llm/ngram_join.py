@@ -10,6 +10,10 @@
    into blocks, and each pair of blocks is a piece of work of its own.
 4. Links between texts are closed to classes.
 
+Of pairs at a similarity of exactly 0.8, about 1 in 2,800 share no bucket and 1 in 2,400 are dropped
+before they are verified, so at least 99.9% are found; the loss falls quickly above that. Links that
+are reported are exact.
+
 Identical texts take part once. Defined results: a document without words has no links; a null
 text counts as empty; a document without links is a class of its own; repeated rows appear as
 often as they came; an empty table gives an empty result.
