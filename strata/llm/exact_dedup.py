@@ -1,10 +1,12 @@
-"""Exact de-duplication by merging sorted runs of text digests in a tree.
+"""Exact de-duplication by merging runs of text digests in a tree.
 
 Texts are equal when they are identical after removing ASCII white space. Every document becomes a
 small digest entry in one of ``RUNS`` runs. Each round merges ``FAN_IN`` neighbouring runs into
 one, keeping per digest the best row seen so far and the number of rows it stands for; after the
 last round one run holds every digest once. A text copied a million times therefore meets as a
-million rows nowhere: map-side aggregation and the runs reduce it level by level.
+million rows nowhere: map-side aggregation and the runs reduce it level by level. Runs are merged by
+grouped aggregation, not by sorting them and exchanging them pairwise: the result is the same, every
+executor takes part in each round, and two rounds are enough.
 
 Defined results: a null text counts as empty, and empty texts equal each other. Among equal texts
 the row with the longest original text stays, then the smallest ``doc_id`` (null last). Of fully
