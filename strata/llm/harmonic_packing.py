@@ -23,7 +23,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import chain
 from string import punctuation
 
@@ -59,6 +59,8 @@ class TextEncoder:
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
+        self.ends_word[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
         self.known: dict[str, list[int]] = {"": []}
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -74,12 +76,25 @@ class TextEncoder:
         if len(self.known) > KNOWN_PARTS:
             self.known = {"": []}
         parts = [part for word in words for part in split_mark(word)]
-        new = list({part for part in parts if part not in self.known})
-        self.known.update(zip(new, (found.ids for found in self.tokenizer.encode_batch_fast(new, add_special_tokens=False))))
+        self._learn({part for part in parts if part not in self.known})
         found = [self.known[part] for part in parts]
         counts = np.fromiter(map(len, found), np.int64, len(found))
         return counts[::2] + counts[1::2], np.fromiter(chain.from_iterable(found), np.uint32, counts.sum())
 
+    def _learn(self, parts: set[str]) -> None:
+        """Encodes new parts, those of letters alone many at a time, as their ids show where each ends."""
+        encode = partial(self.tokenizer.encode_batch_fast, add_special_tokens=False)
+        words = [part for part in parts if part.isalpha()]
+        runs, single = [words[first:first + 200] for first in range(0, len(words), 200)], [part for part in parts if not part.isalpha()]
+        for run, found in zip(runs, encode([" ".join(run) for run in runs])):
+            ends = np.flatnonzero(self.ends_word[found.ids]) + 1
+            if len(ends) == len(run):
+                ids, ends = found.ids, ends.tolist()
+                self.known.update(zip(run, (ids[first:last] for first, last in zip([0, *ends], ends))))
+            else:  # some letters count as a letter and a mark
+                single += run
+        self.known.update(zip(single, (found.ids for found in encode(single))))
+
 
 def split_mark(word: str) -> tuple[str, str]:
     """A word and the punctuation behind it, in lower case where that is sure to give the same ids."""
