@@ -16,6 +16,12 @@ def qualify(col, source, sep: str = "#") -> Column:
     return F.concat(c.cast("string"), F.lit(sep), s)
 
 
+def id_range(uid: str, size: int = 1_000_000, sep: str = "#") -> Column:
+    """Which run of ``size`` source ids a qualified uid falls into; -1 where the id is no number."""
+    number = F.substring_index(uid, sep, 1).try_cast("long")
+    return F.coalesce(F.floor(number / size), F.lit(-1)).cast("long")
+
+
 def legacy_fingerprint(*cols) -> Column:
     """Change fingerprint compatible with the old per-row hash.
 

@@ -321,6 +321,26 @@ def settle_incremental(history: DataFrame, settled: DataFrame, grain, from_batch
     return kept.unionByName(resettled.select(*settled.columns))
 
 
+def settle_ranges(history: DataFrame, path: str, grain, key_range: Column, changed: DataFrame | None = None) -> DataFrame:
+    """Keep the settlement of ``history`` at ``path`` in ranges of keys; returns it as stored.
+
+    Only ranges that hold a grain of ``changed`` are settled, from all their versions, and written anew;
+    files of other ranges stay as they are. Without ``changed`` all ranges are. A range never depends
+    on what was stored before, so an interrupted call is mended by the next one. Choose ranges
+    so that grains that change together lie together, such as runs of source ids.
+    """
+    ranged = history.withColumn("key_range", key_range)
+    ranges = (history if changed is None else changed).select(key_range.alias("key_range")).distinct()
+    if changed is not None:
+        ranged = ranged.join(ranges, "key_range", "left_semi")
+    settled = settle(ranged, grain)
+    # A row without a version stands for each range, so that one whose versions are all gone is emptied.
+    rows = settled.unionByName(ranges, allowMissingColumns=True)
+    (rows.hint("rebalance", "key_range").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("key_range").parquet(path))
+    return history.sparkSession.read.schema(settled.schema).parquet(path).where(F.col("version_key").isNotNull()).drop("key_range")
+
+
 def current_rows(history: DataFrame, grain, key: str = "version_key") -> DataFrame:
     """The current version of each live grain straight from history, flagged current.
 

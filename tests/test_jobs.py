@@ -161,7 +161,7 @@ def test_incremental_order_load_equals_backfill(spark, small_dir):
     first = attach_load_times(with_actor(first.withColumnRenamed("source_rev_actor", "_e"), people, "_e").drop("_e"), runs)
     path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "history")
     append_batch(first.select(*sales_order.HISTORY_COLUMNS), path, "version_batch_key")
-    sales_order.load_new_order_batches(spark, small_dir, path)
+    sales_order.keep_order_history(spark, small_dir, path)
     both = {tuple(r) for r in spark.read.parquet(path).select(*sales_order.HISTORY_COLUMNS).drop("version_dtm").collect()}
     assert both == full
 

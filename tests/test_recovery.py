@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from strata.plans import reference, sales_order, temporal
 from strata.plans.extract import run_incremental_extract
+from strata.sources.ledger import BatchLedger
 from strata.sources.runlog import RunLog
 
 
@@ -105,3 +106,29 @@ def test_processes_may_share_a_batch_key(spark):
     for process in ("extract.made_up", "load.made_up"):
         log.conclude(log.register(7, process), True)
     assert sorted(r.process_uid for r in log.runs().collect()) == ["extract.made_up", "load.made_up"]
+
+
+def test_an_interrupted_order_load_repeats_no_version(spark, small_dir, monkeypatch):
+    """The job stops after versions were written and before they were marked as loaded."""
+    batches = sorted(r[0] for r in sales_order.completed_log(spark, small_dir).select("process_batch_key").distinct().collect())
+    late = batches[2]
+
+    def tables(upto, without=None):
+        kept = [key for key in batches[:upto] if key != without]
+        return changed_copy(spark, small_dir, {"order_log": lambda log: log.where(F.col("process_batch_key").isin(kept))})
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    history = f"{folder()}/history"
+    for upto, without in ((4, late), (7, None)):  # the backfill, then a night with a late batch
+        with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+            patch.setattr(BatchLedger, "finish", stop)
+            sales_order.keep_order_history(spark, tables(upto, without), history)
+        assert sales_order.keep_order_history(spark, tables(upto, without), history).count() > 0
+        assert sales_order.keep_order_history(spark, tables(upto, without), history).count() == 0
+    undisturbed = f"{folder()}/history"
+    for upto, without in ((4, late), (7, None)):
+        sales_order.keep_order_history(spark, tables(upto, without), undisturbed)
+    columns = sales_order.HISTORY_COLUMNS
+    assert sorted(map(str, spark.read.parquet(history).select(*columns).collect())) == sorted(map(str, spark.read.parquet(undisturbed).select(*columns).collect()))
