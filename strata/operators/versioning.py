@@ -321,6 +321,12 @@ def settle_incremental(history: DataFrame, settled: DataFrame, grain, from_batch
     return kept.unionByName(resettled.select(*settled.columns))
 
 
+def in_ranges_of(rows: DataFrame, changed: DataFrame, key_range: Column) -> DataFrame:
+    """``rows`` that share a range of keys with a row of ``changed``, with their ``key_range``."""
+    ranges = changed.select(key_range.alias("key_range")).distinct()
+    return rows.withColumn("key_range", key_range).join(ranges, "key_range", "left_semi")
+
+
 def settle_ranges(history: DataFrame, path: str, grain, key_range: Column, changed: DataFrame | None = None) -> DataFrame:
     """Keep the settlement of ``history`` at ``path`` in ranges of keys; returns it as stored.
 
@@ -329,11 +335,8 @@ def settle_ranges(history: DataFrame, path: str, grain, key_range: Column, chang
     on what was stored before, so an interrupted call is mended by the next one. Choose ranges
     so that grains that change together lie together, such as runs of source ids.
     """
-    ranged = history.withColumn("key_range", key_range)
     ranges = (history if changed is None else changed).select(key_range.alias("key_range")).distinct()
-    if changed is not None:
-        ranged = ranged.join(ranges, "key_range", "left_semi")
-    settled = settle(ranged, grain)
+    settled = settle(history.withColumn("key_range", key_range) if changed is None else in_ranges_of(history, changed, key_range), grain)
     # A row without a version stands for each range, so that one whose versions are all gone is emptied.
     rows = settled.unionByName(ranges, allowMissingColumns=True)
     (rows.hint("rebalance", "key_range").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -3,16 +3,18 @@ up to date from tables read as streams."""
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
+from strata.functions.keys import id_range, qualify, same_values
 from strata.operators.audit import STATE_COLUMNS
 from strata.operators.mapping import map_order
 from strata.operators.sequence import assign_sequential_keys
-from strata.operators.versioning import settle_incremental, settle
-from strata.plans.sales_order import SALES_ORDER
+from strata.operators.versioning import VERSION_COLS, in_ranges_of, settle_ranges
+from strata.plans.sales_order import SALES_ORDER, order_history
 from strata.session import new_workspace
+from strata.sources.sinks import append_batch, full_refresh
 from strata.sources.tables import read_table, table_exists
 from strata.streaming.tables import newest_per_key, read_epochs, stream_table, write_epoch
 
@@ -76,115 +78,77 @@ def stream_process_state(spark: SparkSession, tables_dir: str, workspace: str |
     return newest_per_key(stored, ["process_uid", "channel_uid"], order).select(*STATE_COLUMNS)
 
 
-VERSION_SCHEMA = (
-    "sales_order_uid string, revenue_legal_entity_uid string, customer_uid string, sales_order_date date, "
-    "sales_order_nbr string, tax_amt decimal(20,12), freight_amt decimal(20,12), source_uid string, "
-    "source_rev_dtm timestamp_ntz, source_rev_actor string, source_delete_ind boolean, process_batch_key long"
-)
+def order_edit() -> Column:
+    """What an edit of an order carries; edits apply in the order of these fields, those without a batch last."""
+    return F.struct(F.col("process_batch_key").isNull().alias("without_batch"), "process_batch_key", "last_edited_when",
+                    "customer_id", "order_date", "last_edited_by")
 
 
-def edit_folder(tracked, output_cols):
-    """The per-partition function folding an order's edits into versions.
+def fold_edits(edits: Column) -> Column:
+    """The edits in a sorted array that make a version: the first, and each that is later than the
+    current version and changes the customer or the date."""
+    def apply(versions: Column, edit: Column) -> Column:
+        current = F.get(versions, F.size(versions) - 1)
+        changed = ~same_values([current[c] for c in ("customer_id", "order_date")], [edit[c] for c in ("customer_id", "order_date")])
+        counts = (F.size(versions) == 0) | ((edit["last_edited_when"] > current["last_edited_when"]) & changed)
+        return F.when(counts, F.concat(versions, F.array(edit))).otherwise(versions)
 
-    Rows arrive clustered by order uid and sorted by batch, then edit time, each carrying its
-    order's current version (``_cur_rev`` and ``_cur_<column>``, NULL for a new order). An
-    edit not later than the current version is dropped; one changing a business column (or an
-    order's first) becomes a version and the new current one. Several edits of one micro-batch
-    each count. A single loop per Arrow batch, carrying the current order across batches; the
-    function refers only to pandas, so executors need nothing else to run it.
-    """
-    tracked, output_cols = list(tracked), list(output_cols)
-
-    def clean(v):
-        return None if v is None or (not isinstance(v, (list, tuple)) and pd.isna(v)) else v
-
-    def fold(batches):
-        uid, rev, vals = None, None, None
-        for pdf in batches:
-            keep = []
-            uids = pdf["sales_order_uid"].tolist()
-            revs = pdf["source_rev_dtm"].tolist()
-            cur_revs = pdf["_cur_rev"].tolist()
-            values = [pdf[c].tolist() for c in tracked]
-            current = [pdf[f"_cur_{c}"].tolist() for c in tracked]
-            for i, u in enumerate(uids):
-                if u != uid:
-                    uid = u
-                    rev = clean(cur_revs[i])
-                    vals = None if rev is None else tuple(clean(col[i]) for col in current)
-                row_vals = tuple(clean(col[i]) for col in values)
-                if rev is not None and revs[i] <= rev:
-                    continue
-                if vals is None or row_vals != vals:
-                    keep.append(i)
-                    rev, vals = revs[i], row_vals
-            out = pdf.iloc[keep]
-            if len(out):
-                out = out.assign(source_delete_ind=False)
-                yield out[output_cols]
-
-    return fold
-
-
-def current_versions(history: DataFrame, grain: str, tracked) -> DataFrame:
-    """Each grain's latest version: its revision time and business values, prefixed ``_cur_``."""
-    latest = F.max_by(F.struct(F.col("source_rev_dtm").alias("rev"), *tracked), F.col("version_key"))
-    return history.groupBy(grain).agg(latest.alias("_c")).select(
-        grain, F.col("_c.rev").alias("_cur_rev"), *[F.col(f"_c.{c}").alias(f"_cur_{c}") for c in tracked])
+    return F.aggregate(edits, F.filter(edits, lambda _: F.lit(False)), apply)
+
+
+def live_versions(rows: DataFrame) -> DataFrame:
+    """Each order's versions as last written; what earlier micro-batches wrote of it is out of date."""
+    last = F.max("written_by").over(Window.partitionBy("sales_order_uid"))
+    return rows.withColumn("_last", last).where("written_by = _last").drop("_last")
 
 
 def stream_sales_order_history(spark: SparkSession, tables_dir: str, workspace: str | None = None,
                                first_batch_key: int = 1) -> DataFrame:
     """Keep sales-order version history from the order log read as a stream.
 
-    Absence never means delete. The state is the history table itself: each micro-batch
-    joins its edits to the current versions of the orders it touches (read from history as it
-    stood before this micro-batch, so a retried micro-batch sees the same state), folds them
-    into versions with one pass over partitions clustered by order, numbers the versions
-    after the history's greatest key, appends them under a batch key derived from the epoch
-    id, and re-settles the touched orders. The stream's checkpoint plus the epoch-keyed
-    writes make a restart lose and double nothing.
+    The stream's state holds the distinct edits of every order, so an edit that belongs before others
+    that came earlier still takes its place: any split into micro-batches ends in the same
+    versions. Absence never means delete.
+
+    A micro-batch folds all edits of the orders it touches. Where that gives other versions than those
+    stored, it writes the order's versions anew, under its own batch key. Versions up to the first
+    difference keep their key, load time and batch; the rest get keys after the greatest one. Then it
+    settles the ranges of orders that changed. A micro-batch run again replaces what it wrote.
     """
     root = workspace or new_workspace(spark, "sales_order_stream")
     people = read_table(spark, tables_dir, "people")
-    log = stream_table(spark, tables_dir, "order_log")
-    history_path, settle_root = f"{root}/history", f"{root}/settlement"
+    history_path = f"{root}/history"
     columns = list(SALES_ORDER.history_columns)
-    tracked = list(SALES_ORDER.tracked)
-    output_cols = [f.split()[0] for f in VERSION_SCHEMA.split(", ")]
+    schema = StructType([*order_history(spark, tables_dir).schema, StructField("written_by", LongType())])
+    place = Window.partitionBy("sales_order_uid").orderBy("place")
+
+    def history() -> DataFrame:
+        return spark.read.schema(schema).parquet(history_path) if table_exists(spark, history_path) else spark.createDataFrame([], schema)
 
-    def append(batch: DataFrame, epoch_id: int) -> None:
+    def write_versions(orders: DataFrame, epoch_id: int) -> None:
         batch_key = first_batch_key + int(epoch_id)
-        mapped = map_order(batch.filter(F.col("process_batch_key").isNotNull()), people).select(
-            *[c for c in output_cols if c != "source_delete_ind"])
-        if table_exists(spark, history_path):
-            prior = spark.read.parquet(history_path).filter(F.col("version_batch_key") < batch_key)
-            start = (prior.agg(F.max("version_key")).first()[0] or 999) + 1
-            current = current_versions(prior, "sales_order_uid", tracked)
-        else:  # first epoch
-            prior, start = None, 1000
-            current = spark.createDataFrame([], "sales_order_uid string, _cur_rev timestamp_ntz, " + ", ".join(
-                f"_cur_{f}" for f in VERSION_SCHEMA.split(", ")[1:7]))
-        touched = mapped.select("sales_order_uid").distinct()
-        edits = mapped.join(current.join(touched, "sales_order_uid", "left_semi"), "sales_order_uid", "left")
-        clustered = edits.repartition("sales_order_uid").sortWithinPartitions(
-            "sales_order_uid", "process_batch_key", "source_rev_dtm")
-        versions = clustered.mapInPandas(edit_folder(tracked, output_cols), VERSION_SCHEMA)
-        rows = versions.select(
-            *[c for c in output_cols if c != "process_batch_key"],
-            F.current_timestamp().cast("timestamp_ntz").alias("version_dtm"),
-            F.lit(batch_key).cast("bigint").alias("version_batch_key"),
-        )
-        keyed = assign_sequential_keys(rows, ["sales_order_uid", "source_rev_dtm"], "version_key", start)
-        keyed.select(*columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy("version_batch_key").parquet(history_path)
-        history = spark.read.parquet(history_path)
-        if table_exists(spark, f"{settle_root}/{batch_key - 1}"):
-            previous = spark.read.parquet(f"{settle_root}/{batch_key - 1}")
-            settled = settle_incremental(history, previous, SALES_ORDER.grain, batch_key)
-        else:
-            settled = settle(history, SALES_ORDER.grain)
-        settled.write.mode("overwrite").parquet(f"{settle_root}/{batch_key}")
-
-    _run(log.writeStream.foreachBatch(append), f"{root}/checkpoint")
-    return spark.read.parquet(history_path).select(*columns).drop("version_dtm", "version_batch_key")
+        folded = orders.select("order_id", F.posexplode(fold_edits(F.col("edits"))).alias("place", "edit")).select("order_id", "place", "edit.*")
+        versions = map_order(folded, people).select(
+            *[c for c in columns if c not in ("version_key", *VERSION_COLS)], "place", F.lit(False).alias("source_delete_ind"))
+        stored = history().where(F.col("written_by") < batch_key)
+        before = live_versions(stored.join(orders.select(qualify("order_id", "WWI").alias("sales_order_uid")), "sales_order_uid", "left_semi"))
+        before = before.select("sales_order_uid", (F.row_number().over(Window.partitionBy("sales_order_uid").orderBy("version_key")) - 1).alias("place"),
+                               F.struct("version_key", "version_dtm", "version_batch_key", "source_rev_dtm", *SALES_ORDER.tracked).alias("before"))
+        compared = ["source_rev_dtm", *SALES_ORDER.tracked]
+        same = F.col("before").isNotNull() & F.col("source_delete_ind").isNotNull() & same_values(compared, [f"before.{c}" for c in compared])
+        both = versions.join(before, ["sales_order_uid", "place"], "full").withColumn("same", same)
+        changed = both.withColumn("kept", F.min("same").over(place)).withColumn("_all", F.min("same").over(place.rowsBetween(
+            Window.unboundedPreceding, Window.unboundedFollowing))).where("NOT _all AND source_delete_ind IS NOT NULL")
+        changed = full_refresh(changed.drop("same", "_all"), f"{root}/changed/{batch_key}")
+        start = (stored.agg(F.max("version_key")).first()[0] or 999) + 1
+        fresh = assign_sequential_keys(changed.where("NOT kept"), ["sales_order_uid", "place"], "version_key", start).withColumns(
+            {"version_dtm": F.current_timestamp().cast("timestamp_ntz"), "version_batch_key": F.lit(batch_key).cast("long")})
+        kept = changed.where("kept").withColumns({c: F.col(f"before.{c}") for c in ("version_key", "version_dtm", "version_batch_key")})
+        rows = fresh.select(*columns).union(kept.select(*columns)).withColumn("written_by", F.lit(batch_key).cast("long"))
+        append_batch(rows, history_path, "written_by")
+        orders_near = in_ranges_of(history().where(F.col("written_by") <= batch_key), changed, id_range("sales_order_uid"))
+        settle_ranges(live_versions(orders_near).select(*columns), f"{root}/settlement", SALES_ORDER.grain, id_range("sales_order_uid"), changed)
+
+    edits = stream_table(spark, tables_dir, "order_log").groupBy("order_id").agg(F.sort_array(F.collect_set(order_edit())).alias("edits"))
+    _run(edits.writeStream.outputMode("update").foreachBatch(write_versions), f"{root}/checkpoint")
+    return live_versions(history()).select(*columns).drop("version_dtm", "version_batch_key")

@@ -3,14 +3,18 @@ restart behaviour; and plan checks for the core jobs."""
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import os
+import random
 import tempfile
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from strata.functions.keys import legacy_fingerprint
+from strata.operators.versioning import settle
 from strata.plans import customer, monitoring, nightly, sales_order, temporal
 from strata.streaming import jobs as streams
 
@@ -45,9 +49,9 @@ def test_duration_percentiles_within_rank_tolerance(spark, small_dir):
 
 def replay_order_edits(log: pd.DataFrame):
     """Python statement of the streaming order history: per order, edits in batch then edit
-    order; later edits changing the customer or order date make versions."""
+    order, those without a batch last; later edits changing the customer or order date make versions."""
     out = []
-    for oid, grp in log.sort_values(["process_batch_key", "last_edited_when"], kind="stable").groupby("order_id", sort=False):
+    for oid, grp in log.sort_values(["process_batch_key", "last_edited_when"], kind="stable", na_position="last").groupby("order_id", sort=False):
         rev, vals = None, None
         for r in grp.itertuples():
             if rev is not None and r.last_edited_when <= rev:
@@ -120,26 +124,34 @@ def test_line_fact_carries_each_lines_newest_values(spark, small_dir):
     assert len(fact) == len(got) and got == expected
 
 
-def test_stream_history_over_many_micro_batches(spark, tiny_dir):
-    import time
-
-    from pyspark.sql import functions as F
-
-    # The log is split into files by batch and written one after another, so each file is its
-    # own micro-batch and later batches arrive later.
-    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    log = spark.read.parquet(os.path.join(tiny_dir, "order_log.parquet"))
-    batches = sorted(r[0] for r in log.select("process_batch_key").distinct().dropna().collect())
-    for i, chunk in enumerate([batches[: len(batches) // 2], batches[len(batches) // 2:]]):
-        log.filter(F.col("process_batch_key").isin(chunk)).coalesce(1).write.mode("append").parquet(
-            os.path.join(folder, "order_log.parquet"))
-        time.sleep(1.1)
-    spark.read.parquet(os.path.join(tiny_dir, "people.parquet")).write.parquet(os.path.join(folder, "people.parquet"))
-    got = streams.stream_sales_order_history(spark, folder).collect()
-    expected = replay_order_edits(pd.read_parquet(os.path.join(tiny_dir, "order_log.parquet")).dropna(subset=["process_batch_key"]))
-    assert sorted((r["sales_order_uid"], r["customer_uid"], r["sales_order_date"], pd.Timestamp(r["source_rev_dtm"]))
-                  for r in got) == expected
-    assert len({r["version_key"] for r in got}) == len(got)
+@pytest.mark.parametrize("seed", [1, 2])
+def test_stream_history_is_the_same_for_any_micro_batches(spark, tiny_dir, seed):
+    """Made-up edits arrive in any order, some without a batch key, and split anywhere."""
+    draw = random.Random(seed)
+    schema = spark.read.parquet(os.path.join(tiny_dir, "order_log.parquet")).schema
+    rows = []
+    for _ in range(60):
+        row = dict.fromkeys(schema.names)
+        row |= {"order_id": draw.randrange(9), "customer_id": draw.randrange(3), "order_date": dt.date(2016, 1, 1), "last_edited_by": 1,
+                "last_edited_when": dt.datetime(2016, 1, 1) + dt.timedelta(minutes=draw.randrange(10**6)),
+                "process_batch_key": draw.choice([None, *range(1, 12)])}
+        rows.append(tuple(row.values()))
+    folder, workspace = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    os.symlink(os.path.join(tiny_dir, "people.parquet"), os.path.join(folder, "people.parquet"))
+    os.symlink(os.path.join(tiny_dir, "process_runs.parquet"), os.path.join(folder, "process_runs.parquet"))
+    for first in range(0, 60, 20):
+        spark.createDataFrame(rows[first:first + 20], schema).coalesce(1).write.mode("append").parquet(f"{folder}/order_log.parquet")
+        got = streams.stream_sales_order_history(spark, folder, workspace).collect()
+        expected = replay_order_edits(pd.DataFrame(rows[:first + 20], columns=schema.names))
+        assert sorted((r["sales_order_uid"], r["customer_uid"], r["sales_order_date"], pd.Timestamp(r["source_rev_dtm"]))
+                      for r in got) == expected
+        assert len({r["version_key"] for r in got}) == len(got)
+        by_time, by_key = (sorted(got, key=lambda r: (r["sales_order_uid"], r[c])) for c in ("source_rev_dtm", "version_key"))
+        assert by_time == by_key
+    stored = spark.read.parquet(f"{workspace}/settlement").where("version_key IS NOT NULL")
+    history = streams.live_versions(spark.read.parquet(f"{workspace}/history"))
+    columns = sales_order.SETTLEMENT_COLUMNS
+    assert sorted(map(str, stored.select(*columns).collect())) == sorted(map(str, settle(history, ["sales_order_uid"]).select(*columns).collect()))
 
 
 def test_incremental_order_load_equals_backfill(spark, small_dir):

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
+import os
+import tempfile
 
 from pyspark.sql import functions as F
 
+from strata.functions.keys import id_range
 from strata.operators.sequence import assign_sequential_keys
 from strata.operators.versioning import (Entity, collapse_copies, number_versions, replay_snapshots, settle,
-                                         settle_incremental)
+                                         settle_incremental, settle_ranges)
 from strata.plans.customer import load_snapshot
 
 ENTITY = Entity("thing", ("uid",), ("val",))
@@ -98,6 +102,28 @@ def test_incremental_load_equals_replay(spark):
     assert sorted(resettled.drop("version_dtm").collect()) == sorted(settle(full, ["uid"]).drop("version_dtm").collect())
 
 
+def test_only_ranges_that_changed_are_settled_again(spark):
+    """Made-up versions of 40 keys in four ranges; key 12 gains a version and key 33 loses all."""
+    version = lambda key, uid, day: (key, f"{uid}#S", "x", "S", T0, None, False, T0 + dt.timedelta(days=day), day)
+    schema = ("version_key long, uid string, val string, source_uid string, source_rev_dtm timestamp_ntz, source_rev_actor string, "
+              "source_delete_ind boolean, version_dtm timestamp_ntz, version_batch_key long")
+    rows = [version(1000 + i, i, 1) for i in range(40)]
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/settlement"
+    files = lambda: {file: os.stat(file).st_mtime_ns for file in glob.glob(f"{path}/key_range=*/*.parquet")}
+    near = id_range("uid", 10)
+    settle_ranges(spark.createDataFrame(rows, schema), path, ["uid"], near)
+    before = files()
+    rows = [row for row in rows if row[1] != "33#S"] + [version(2000, 12, 2)]
+    history = spark.createDataFrame(rows, schema)
+    got = settle_ranges(history, path, ["uid"], near, spark.createDataFrame([("12#S",), ("33#S",)], "uid string"))
+    assert sorted(map(str, got.collect())) == sorted(map(str, settle(history, ["uid"]).collect()))
+    kept = {file for file, time in files().items() if before.get(file) == time}
+    assert {file.split("key_range=")[1][0] for file in kept} == {"0", "2"}
+    assert {file.split("key_range=")[1][0] for file in files().keys() - kept} == {"1", "3"}
+    only = history.where("uid <> '12#S'").where(near != 3)
+    assert settle_ranges(only, path, ["uid"], near, spark.createDataFrame([("30#S",)], "uid string")).where(near == 3).count() == 0
+
+
 def test_scoped_diff_never_deletes_another_feeds_rows(spark):
     from strata.operators.versioning import diff_scoped
 
