@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.functions.keys import qualify, same_values
+from strata.functions.keys import id_range, qualify, same_values
 from strata.operators.audit import load_counts
 from strata.operators.mapping import map_customer
 from strata.operators.versioning import (
@@ -28,6 +28,7 @@ from strata.operators.versioning import (
     replay_snapshots,
     settle,
     settle_incremental,
+    settle_ranges,
 )
 from strata.session import new_table_path, new_workspace
 from strata.sources.runlog import RunLog
@@ -90,7 +91,7 @@ def load_customer_history(spark: SparkSession, tables_dir: str, workspace: str |
     started = dt.datetime.now()
     try:
         stored = append_batch(customer_history(spark, tables_dir), f"{root}/history", "version_batch_key")
-        settle(stored, CUSTOMER.grain).write.mode("overwrite").parquet(f"{root}/settlement")
+        settle_ranges(stored, f"{root}/settlement", CUSTOMER.grain, id_range("customer_uid"))
     except Exception as exc:
         log.log_error(0, str(exc), scope="load.customer")
         raise

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from strata.operators.versioning import latest_by_key
 from strata.session import new_table_path
-from strata.sources.conform import conform
+from strata.sources.conform import Declared, conform, parse_text
 from strata.sources.extract import edited_since
 from strata.sources.sinks import full_refresh, read_back
 from strata.sources.tables import read_table
@@ -111,6 +111,18 @@ def conform_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_conformed(checked, new_table_path(spark, "order_lines"))
 
 
+#: Declared types of order lines that arrive as text.
+TEXT_LINE_TYPES = {
+    "quantity": Declared("int", required=True), "unit_price": Declared("decimal(18,2)"), "last_edited_when": Declared("timestamp_ntz", required=True),
+}
+
+
+def conform_text_lines(lines: DataFrame, path: str) -> DataFrame:
+    """Take in order lines delivered as text: valid rows are written onward with typed values, the others
+    to quarantine with their reasons and original text. Returns every row without the texts."""
+    return write_conformed(parse_text(lines, TEXT_LINE_TYPES), path).drop("original")
+
+
 def stage_customer_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Conform each staged customer snapshot: one row per distinct row with ``valid`` and its
     reasons (required, length, duplicate_grain). Valid rows go to the staged table, one
