@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import time
 
 import numpy as np
 import pytest
@@ -231,6 +232,35 @@ def test_names_of_furniture_on_parts_of_an_article(page):
     assert page_text.main_text(page.format(PARAGRAPH)) == f"Title\n\n{SENTENCE}\n\n{SENTENCE}"
 
 
+@pytest.mark.parametrize("page", [
+    '<article><h1>Title</h1>{0}{0}</article><div class="comments">' + "{0}" * 9 + "</div>",
+    '<div class="post"><h1>Title</h1>{0}{0}<section id="comments">' + "{0}" * 9 + "</section></div>",
+    '<article><h1>Title</h1>{0}<form class="signup">{0}<input></form><div class="cookie-notice">{0}{0}</div>{0}</article>',
+    '<article><h1>Title</h1><svg width="1" viewBox="0 0 1 1"/>{0}<svg><text>Axis</text></svg>{0}</article>',
+    '<article><h1>Title</h1>{0}<div class="advert"><form>{0}</form></div></form></div></section>{0}</article>',
+])
+def test_furniture_goes_whatever_its_size(page):
+    assert page_text.main_text(page.format(PARAGRAPH)) == f"Title\n\n{SENTENCE}\n\n{SENTENCE}"
+
+
+def test_formulas_are_text():
+    page = f"<article><h1>Title</h1>{PARAGRAPH}<p>So <math><mi>a</mi><mo>=</mo><mn>2</mn><annotation>a=2</annotation></math> holds.</p></article>"
+    assert page_text.main_text(page) == f"Title\n\n{SENTENCE}\n\nSo a=2 holds."
+
+
+def test_a_wrapper_without_a_heading_stays():
+    assert page_text.main_text(f'<form><div class="page widget">{PARAGRAPH * 3}</div></form>') == "\n\n".join([SENTENCE] * 3)
+
+
+def test_time_grows_with_length_not_depth():
+    def seconds(tags: int) -> float:
+        start = time.process_time()
+        assert page_text.main_text("<h1>Deep</h1>" + "<div>word " * tags + "</div></p>" * tags).startswith("Deep")
+        return time.process_time() - start
+
+    assert seconds(40_000) < 20 * seconds(4_000) + 1
+
+
 @pytest.mark.parametrize("tag", ["div", "section"])
 def test_article_in_unequal_parts(tag):
     """Both parts stay, and a list of links beside them goes."""
