@@ -182,7 +182,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 def sanitise(docs: DataFrame) -> DataFrame:
     """The documents with every finding replaced by its kind in brackets, such as ``[EMAIL]``."""
     text = F.coalesce("text", F.lit(""))
-    spans = find_personal_data(docs).where(F.size("spans") > 0).groupBy(F.col("key").alias("_key")).agg(F.first("spans").alias("_spans"))
+    spans = find_personal_data(docs).where(F.size("spans") > 0).groupBy("key").agg(F.first("spans").alias("spans"))
     labels = F.array(*[F.lit(f"[{kind.upper()}]") for kind in KINDS])
 
     def step(done: Column, span: Column) -> Column:
@@ -190,10 +190,10 @@ def sanitise(docs: DataFrame) -> DataFrame:
         return F.when(span["start"] < done["at"], F.struct(F.greatest(done["at"], span["end"]).alias("at"), done["text"].alias("text"))).otherwise(
             F.struct(span["end"].alias("at"), F.concat(done["text"], kept, F.element_at(labels, span["order"] + 1)).alias("text")))
 
-    done = F.aggregate("_spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), step,
+    done = F.aggregate("spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), step,
                        lambda done: F.concat(done["text"], F.substring(F.col("text"), done["at"] + 1, F.length("text"))))
-    masked = docs.withColumn("_key", F.md5(text.cast("binary"))).join(spans, "_key", "left")
-    return masked.withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(done)).select(*docs.columns)
+    masked = docs.select(F.struct(*docs.columns).alias("doc"), "text", F.md5(text.cast("binary")).alias("key")).join(spans, "key", "left")
+    return masked.select(F.when(F.col("spans").isNull(), F.col("doc")).otherwise(F.col("doc").withField("text", done)).alias("doc")).select("doc.*")
 
 
 def written(spans: str) -> Column:

@@ -77,18 +77,18 @@ def mark_duplicates(docs: DataFrame) -> DataFrame:
 
 def drop_duplicates(docs: DataFrame) -> DataFrame:
     """The documents that stay, with all their columns; one row for each distinct text."""
+    keys = ["sha", "id", "unnamed", "length"]
     best = merge_runs(digest_entries(docs)).select(
-        F.col("text_sha256").alias("_sha"), F.coalesce("keep_id", F.lit(0)).alias("_id"),
-        F.col("keep_id").isNull().alias("_unnamed"), F.col("keep_length").alias("_length"))
-    keys = ["_sha", "_id", "_unnamed", "_length"]
+        F.col("text_sha256").alias("sha"), F.coalesce("keep_id", F.lit(0)).alias("id"),
+        F.col("keep_id").isNull().alias("unnamed"), F.col("keep_length").alias("length"))
     return (
-        docs.withColumn("_sha", F.sha2(squeezed(F.col("text")), 256))
-        .withColumn("_id", F.coalesce("doc_id", F.lit(0)))
-        .withColumn("_unnamed", F.col("doc_id").isNull())
-        .withColumn("_length", F.length(F.coalesce("text", F.lit(""))))
+        docs.select(
+            F.struct(*docs.columns).alias("doc"),
+            F.sha2(squeezed(F.col("text")), 256).alias("sha"), F.coalesce("doc_id", F.lit(0)).alias("id"),
+            F.col("doc_id").isNull().alias("unnamed"), F.length(F.coalesce("text", F.lit(""))).alias("length"))
         .join(best, keys, "left_semi")
         .dropDuplicates(keys)  # clustered on the keys by the join already
-        .select(*docs.columns)
+        .select("doc.*")
     )
 
 

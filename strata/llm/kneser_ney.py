@@ -195,9 +195,10 @@ def trusted_documents(labels: DataFrame) -> DataFrame:
 def drop_surprising(docs: DataFrame, trusted_ids: DataFrame) -> DataFrame:
     """The documents that the model keeps, with all their columns."""
     rejected = judge(surprises(docs, trusted_ids)).where("not kept").select(
-        F.coalesce("doc_id", F.lit(-1)).alias("_id"), F.col("text_hash").alias("_hash")).distinct()
-    keyed = docs.withColumn("_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(-1))).withColumn("_hash", F.xxhash64(F.coalesce("text", F.lit(""))))
-    return keyed.join(small_side(stored(rejected, "rejected")), ["_id", "_hash"], "left_anti").select(*docs.columns)
+        F.coalesce("doc_id", F.lit(-1)).alias("id"), F.col("text_hash").alias("hash")).distinct()
+    keyed = docs.select(F.struct(*docs.columns).alias("doc"), F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("id"),
+                        F.xxhash64(F.coalesce("text", F.lit(""))).alias("hash"))
+    return keyed.join(small_side(stored(rejected, "rejected")), ["id", "hash"], "left_anti").select("doc.*")
 
 
 def score_document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

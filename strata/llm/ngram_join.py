@@ -239,11 +239,10 @@ def similar_documents(docs: DataFrame, signed: DataFrame | None = None) -> DataF
 def drop_similar(docs: DataFrame) -> DataFrame:
     """One document of each class, with all its columns: the one with the smallest ``doc_id``."""
     found, _ = classes(docs)
-    heads = found.where("key = class_key").select(F.col("key").alias("_key"), F.coalesce("class_id", F.lit(-1)).alias("_id"))
+    heads = found.where("key = class_key").select("key", F.coalesce("class_id", F.lit(-1)).alias("id"))
     return (
-        docs.withColumn("_key", text_key()).withColumn("_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)))
-        .join(heads, ["_key", "_id"], "left_semi").dropDuplicates(["_key", "_id"])
-        .select(*docs.columns)
+        docs.select(F.struct(*docs.columns).alias("doc"), text_key().alias("key"), F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("id"))
+        .join(heads, ["key", "id"], "left_semi").dropDuplicates(["key", "id"]).select("doc.*")
     )
 
 
