@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.operators.versioning import latest_by_key
-from strata.session import new_table_path
+from strata.session import new_table_path, new_workspace
 from strata.sources.conform import Declared, conform, parse_text
 from strata.sources.extract import edited_since
-from strata.sources.sinks import full_refresh, read_back
+from strata.sources.runlog import RunLog
+from strata.sources.sinks import counted_refresh, read_back
 from strata.sources.tables import read_table
 
 def newest_first() -> list:
@@ -134,15 +135,11 @@ def stage_customer_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_conformed(checked, new_table_path(spark, "customer_snapshots"))
 
 
-def refresh_staged_people(spark: SparkSession, tables_dir: str, process_uid: str = "extract.people") -> DataFrame:
-    """Replace the staged people table with the delivered copy stamped with the run's batch key
-    (the latest run of the people extract)."""
-    people = read_table(spark, tables_dir, "people")
-    batch = (
-        read_table(spark, tables_dir, "process_runs")
-        .filter(F.col("process_uid") == process_uid)
-        .agg(F.max("process_batch_key"))
-        .first()[0]
-    )
-    stamped = people.withColumn("process_batch_key", F.lit(batch).cast("bigint"))
-    return full_refresh(stamped, new_table_path(spark, "people"))
+def refresh_staged_people(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Replace the staged people table with the delivered copy, stamped with the batch key of the latest
+    people extract. The table lies in ``warehouse``, whose run log gets a run with the rows written."""
+    root, runs = warehouse or new_workspace(spark, "staging"), read_table(spark, tables_dir, "process_runs")
+    with RunLog(spark, f"{root}/audit").recorded("extract.people", runs) as counts:
+        batch = runs.filter(F.col("process_uid") == "extract.people").agg(F.max("process_batch_key")).first()[0]
+        stamped = read_table(spark, tables_dir, "people").withColumn("process_batch_key", F.lit(batch).cast("bigint"))
+        return counted_refresh(stamped, f"{root}/people", counts)

@@ -9,6 +9,8 @@ successful run ever advances it.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,6 +74,22 @@ class RunLog:
         self._write_run(done)
         return done
 
+    @contextmanager
+    def recorded(self, process_uid: str, *other_logs: DataFrame, channel_uid: str = "Primary") -> Iterator[dict]:
+        """Register a run under the next free batch key, and conclude it when the block ends.
+
+        The block puts the run's counters into the dict that it gets; counters it leaves out are 0. If it
+        fails, the run is concluded as failed, its error is logged, and the error goes on to the caller.
+        """
+        run, counts = self.register(self.next_batch_key(*other_logs), process_uid, channel_uid), dict.fromkeys(COUNTERS, 0)
+        try:
+            yield counts
+        except Exception as error:
+            self.log_error(run["process_batch_key"], str(error), scope=process_uid)
+            self.conclude(run, False)
+            raise
+        self.conclude(run, True, **counts)
+
     def record_runs(self, runs: DataFrame) -> DataFrame:
         """Record many concluded runs at once (one row per run; missing run-log columns
         are NULL), as a backfill that replays many loads does. A rerun replaces its own rows."""

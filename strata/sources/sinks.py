@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -18,6 +18,14 @@ def full_refresh(df: DataFrame, path: str) -> DataFrame:
     return read_back(df.sparkSession, path, df)
 
 
+def counted_refresh(df: DataFrame, path: str, counts: dict) -> DataFrame:
+    """:func:`full_refresh` that puts the number of rows into a run's ``counts``, taken while they are written."""
+    seen = Observation()
+    stored = full_refresh(df.observe(seen, F.count(F.lit(1)).alias("rows")), path)
+    counts["source_record_ct"] = counts["inserted_record_ct"] = seen.get["rows"]
+    return stored
+
+
 def append_batch(df: DataFrame, path: str, batch_col: str = "process_batch_key") -> DataFrame:
     """Append rows to a table partitioned by batch; a retry replaces its own batches only.
 

@@ -10,7 +10,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from strata.plans import reference, sales_order, temporal
+from strata.plans import reference, sales_order, staging, temporal
 from strata.plans.extract import run_incremental_extract
 from strata.sources.ledger import BatchLedger
 from strata.sources.runlog import RunLog
@@ -132,3 +132,25 @@ def test_an_interrupted_order_load_repeats_no_version(spark, small_dir, monkeypa
         sales_order.keep_order_history(spark, tables(upto, without), undisturbed)
     columns = sales_order.HISTORY_COLUMNS
     assert sorted(map(str, spark.read.parquet(history).select(*columns).collect())) == sorted(map(str, spark.read.parquet(undisturbed).select(*columns).collect()))
+
+
+def test_each_refresh_records_its_run_and_keeps_one_table(spark, tiny_dir):
+    warehouse = folder()
+    for _ in range(2):
+        staging.refresh_staged_people(spark, tiny_dir, warehouse)
+    people = spark.read.parquet(f"{tiny_dir}/people.parquet").count()
+    assert spark.read.parquet(f"{warehouse}/people").count() == people
+    runs = RunLog(spark, f"{warehouse}/audit").runs().orderBy("process_batch_key").collect()
+    assert [(r.status, r.source_record_ct, r.inserted_record_ct, r.deleted_record_ct) for r in runs] == [("Completed", people, people, 0)] * 2
+    assert runs[1].process_batch_key == runs[0].process_batch_key + 1
+
+
+def test_a_failing_load_leaves_a_failed_run_and_no_versions(spark, tiny_dir):
+    """Made up: the master table lacks the column that names companies."""
+    tables, warehouse = changed_copy(spark, tiny_dir, {"company_regions": lambda rows: rows.drop("company_name")}), folder()
+    with pytest.raises(Exception, match="company_name"):
+        reference.load_company_history(spark, tables, warehouse)
+    log = RunLog(spark, f"{warehouse}/audit")
+    assert [(r.process_uid, r.status, r.completed_ind) for r in log.runs().collect()] == [("load.company", "Failed", 0)]
+    assert "company_name" in spark.read.parquet(log.errors_path).first().error_message
+    assert os.listdir(warehouse) == ["audit"]
