@@ -1,8 +1,8 @@
-"""Dense, ordered surrogate keys assigned without a single-task global sort."""
+"""Ordered surrogate keys and running counts over a whole table, without a single-task sort."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.session import new_table_path
@@ -40,3 +40,24 @@ def assign_sequential_keys(df: DataFrame, order_cols, key_col: str = "version_ke
     return staged.join(F.broadcast(offset_df), "_seq_pid").select(
         *cols, (F.lit(start) + F.col("_seq_off") + within).cast("bigint").alias(key_col)
     )
+
+
+def running_counts(df: DataFrame, order_cols, flags: dict[str, Column]) -> DataFrame:
+    """Add, per flag, the number of rows up to this one for which it holds, in the order of ``order_cols``.
+
+    Rows are dealt to tasks by ranges of the order and written once. Each range counts its own rows and adds what the
+    ranges before it hold (one small row per range), so even a single huge group is spread over many tasks.
+    """
+    order_cols, path = list(order_cols), new_table_path(df.sparkSession, "counted")
+    df.withColumns({name: flag.cast("long") for name, flag in flags.items()}).repartitionByRange(*order_cols).sortWithinPartitions(*order_cols).select(
+        "*", F.spark_partition_id().alias("_range"), F.monotonically_increasing_id().alias("_place")).write.parquet(path)
+    ranged = df.sparkSession.read.parquet(path)
+    totals = sorted(ranged.groupBy("_range").agg(*[F.sum(name) for name in flags]).collect())
+    before, sums = [], [0] * len(flags)
+    for number, *counts in totals:
+        before.append((number, *sums))
+        sums = [total + count for total, count in zip(sums, counts)]
+    starts = df.sparkSession.createDataFrame(before, "_range int, " + ", ".join(f"_{name} long" for name in flags))
+    so_far = Window.partitionBy("_range").orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
+    return ranged.join(F.broadcast(starts), "_range").select(
+        *df.columns, *[(F.sum(name).over(so_far) + F.col(f"_{name}")).alias(name) for name in flags])

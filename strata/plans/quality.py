@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators import audit, quality
+from strata.operators import quality
 from strata.plans.staging import staged_order_columns
-from strata.sources.sinks import append_batch
+from strata.sources.sinks import append_batch, full_refresh
 from strata.session import new_table_path
 from strata.sources.tables import read_table
 
@@ -83,65 +81,82 @@ def register_tables(spark: SparkSession, tables_dir: str, names=STAGED_TABLES) -
 #: Grain of each staged table, for duplicate-grain rules.
 STAGED_GRAINS = {
     "customer_snapshots": ["process_batch_key", "customer_id"],
-    "order_log": ["process_batch_key", "order_id", "last_edited_when"],
-    "order_line_log": ["process_batch_key", "order_line_id", "last_edited_when"],
+    "order_log": ["order_id"],
+    "order_line_log": ["order_line_id"],
     "people": ["person_id"],
 }
 
 
-def builtin_checks(spark: SparkSession, tables_dir: str, now=dt.datetime(2017, 12, 1), histories=None) -> dict:
+def builtin_checks(spark: SparkSession, tables_dir: str, histories=None) -> dict:
     """Built-in rule types as functions of the rule's scope returning the check's value.
 
-    History scopes (``customer``, ``sales_order``) come from ``histories`` (settled tables a
-    cycle already stored) or are settled from the staged tables when a rule first needs them. Row-returning checks count their rows (groups, for duplicates);
-    monitoring checks sum their measure.
+    History scopes (``customer``, ``sales_order``) come from ``histories`` (settled tables) or are settled
+    when a rule first needs them; either way they are stored once and read by every rule. Checks that return rows
+    count them; monitoring checks return the greatest value of any process, none without runs.
     """
-    from strata.plans import customer, sales_order
+    from strata.plans import customer, monitoring, sales_order
 
-    settled = dict(histories or {})
+    loaders = {"customer": customer.settled_customers, "sales_order": sales_order.settled_orders}
+    stored: dict[str, DataFrame] = {}
 
-    def history(scope):
-        if scope not in settled:
-            settled[scope] = {"customer": customer.settled_customers,
-                              "sales_order": sales_order.settled_orders}[scope](spark, tables_dir)
-        return settled[scope], f"{scope}_uid"
+    def history(scope: str) -> DataFrame:
+        if scope not in stored:
+            settled = histories[scope] if histories and scope in histories else loaders[scope](spark, tables_dir)
+            columns = [f"{scope}_uid", "version_key", "version_dtm", "end_version_dtmx", "version_latest_ind", "version_current_ind"]
+            if scope == "sales_order":
+                columns.append("customer_uid")
+            stored[scope] = full_refresh(settled.select(*columns), new_table_path(spark, f"checked_{scope}"))
+        return stored[scope]
 
     def on_history(check):
-        return lambda scope: check(*history(scope)).count()
+        return lambda scope: check(history(scope), f"{scope}_uid").count()
+
+    def duplicates(scope: str) -> int:
+        return read_table(spark, tables_dir, scope).groupBy(*STAGED_GRAINS[scope]).count().where("count > 1").count()
 
-    def missing(scope):
+    def missing(scope: str) -> int:
         child, parent = scope.split(">")
-        rel = [r for r in STAGED_RELATIONSHIPS if r[1] == child and r[3] == parent]
-        if rel:
-            _, c, cc, p_, pc, _ = rel[0]
-            return quality.missing_references(read_table(spark, tables_dir, c), cc, read_table(spark, tables_dir, p_), pc).count()
         if (child, parent) == ("sales_order", "customer"):
-            orders = current_view_of(history("sales_order")[0])
-            customers = history("customer")[0].filter("version_latest_ind")
+            orders, customers = (history(side).where("version_latest_ind") for side in (child, parent))
             return quality.missing_references(orders, ["customer_uid"], customers, ["customer_uid"]).count()
+        for _, left, left_cols, right, right_cols, _ in STAGED_RELATIONSHIPS:
+            if (left, right) == (child, parent):
+                return quality.missing_references(read_table(spark, tables_dir, left), left_cols, read_table(spark, tables_dir, right), right_cols).count()
         raise ValueError(f"unknown relationship {scope}")
 
-    def runs():
-        return read_table(spark, tables_dir, "process_runs")
+    def of(table: str, measure):
+        """A check of one table only; any other scope is an error."""
+        def check(scope: str):
+            if scope != table:
+                raise ValueError(f"this check reads {table}, not {scope}")
+            return measure()
+        return check
 
+    greatest = lambda job, column: lambda: job(spark, tables_dir).agg(F.floor(F.max(column))).first()[0]
     return {
         "version_overlap": on_history(history_overlaps),
         "version_gap_after": on_history(history_gaps_after),
         "version_gap_before": on_history(history_gaps_before),
         "duplicate_current": on_history(history_duplicate_current),
         "duplicate_latest": on_history(history_duplicate_latest),
-        "duplicate_grain": lambda scope: quality.duplicate_grain(read_table(spark, tables_dir, scope), STAGED_GRAINS[scope]).count(),
+        "duplicate_grain": duplicates,
         "missing_reference": missing,
-        "recent_errors": lambda scope: audit.recent_errors(read_table(spark, tables_dir, scope), now, 24).count(),
-        "rejected_rows": lambda scope: audit.rejected_rows(runs(), now, 18).agg(F.sum("rejected_ct")).first()[0] or 0,
-        "excessive_change": lambda scope: int(audit.excessive_change(runs(), 0.5, 24, now).agg(F.sum("excess")).first()[0] or 0),
-        "execution_count": lambda scope: audit.execution_count(runs(), 24, now).agg(F.sum("run_ct")).first()[0] or 0,
-        "silent_process": lambda scope: audit.silent_processes(audit.process_state(runs()), 48, now).count(),
+        "recent_errors": of("run_errors", lambda: monitoring.recent_errors(spark, tables_dir).count()),
+        "silent_process": of("process_runs", lambda: monitoring.silent_processes(spark, tables_dir).count()),
+        "rejected_rows": of("process_runs", greatest(monitoring.rejected_rows, "rejected_ct")),
+        "excessive_change": of("process_runs", greatest(monitoring.excessive_change, "excess")),
+        "execution_count": of("process_runs", greatest(monitoring.execution_count, "run_ct")),
     }
 
 
-def current_view_of(settled: DataFrame) -> DataFrame:
-    return settled.filter("version_current_ind")
+def run_builtin_checks(spark: SparkSession, tables_dir: str, batch_key: int = 5000, histories=None, path: str | None = None) -> DataFrame:
+    """Evaluate every active built-in rule, whatever its tags, and append the results to the quality result
+    table at ``path``; a rule that fails is recorded with its message and the others still run."""
+    rules = read_table(spark, tables_dir, "dq_rules").where("active_ind AND type <> 'sql'").orderBy("rule_key")
+    selected = [tuple(row) for row in rules.select("rule_key", "type", "scope", "query").collect()]
+    results = quality.run_rules(spark, selected, batch_key, builtin_checks(spark, tables_dir, histories))
+    stored = append_batch(results, path or new_table_path(spark, "dq_results"), "batch_key").where(F.col("batch_key") == batch_key)
+    return stored.select("rule_key", "batch_key", "execution_result", "return_value", "error_message")
 
 
 def run_quality_checks(spark: SparkSession, tables_dir: str, tag: str = "custom", batch_key: int = 5000,

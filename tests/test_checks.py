@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
-from strata.operators import audit, quality
+from pyspark.sql import functions as F
+
+from strata.operators import audit, quality, sequence
+from strata.plans import sales_order
 
 D = dt.date(2020, 1, 1)
 
@@ -97,3 +101,33 @@ def test_overlaps_equal_brute_force_on_random_ranges(spark):
             if bb <= ba < eb_ or bb < ea_ <= eb_:
                 expected.add((ka, kb))
     assert got == expected
+
+
+def test_overlaps_within_one_grain_over_many_tasks(spark):
+    """Made-up ranges of a single grain, dealt to eight ranges of time, against a comparison of all pairs."""
+    draw = random.Random(3)
+    at = lambda minutes: dt.datetime(2020, 1, 1) + dt.timedelta(minutes=minutes)
+    rows = []
+    for key in range(600):
+        begin = draw.randrange(4000)
+        rows.append((key, "g" if key else None, at(begin), None if key % 97 == 0 else at(begin + draw.randrange(12))))
+    end = lambda row: row[3] or dt.datetime(2999, 12, 31)
+    expected = {(a[0], b[0]) for a in rows[1:] for b in rows[1:] if a is not b and (b[2] <= a[2] < end(b) or b[2] < end(a) <= end(b))}
+    made = spark.createDataFrame(rows, "key long, grain string, b timestamp_ntz, e timestamp_ntz")
+    assert {(r.a_key, r.b_key) for r in quality.version_overlaps(made, "key", ["grain"], "b", "e").collect()} == expected
+    counted = sequence.running_counts(made, ["b", "key"], {"odd": F.col("key") % 2 == 1}).orderBy("b", "key").collect()
+    odd = [r.key % 2 for r in counted]
+    assert [r.odd for r in counted] == [sum(odd[:i + 1]) for i in range(len(odd))]
+
+
+def test_unknown_dimension_rows_get_key_0(spark):
+    rows = spark.createDataFrame([(1, "Acme"), (2, "acme"), (3, None), (4, "Acme")], "id long, uid string")
+    names = spark.createDataFrame([("Acme", 7), ("Acme ", 8)], "uid string, entity_key long")
+    assert sorted((r.id, r.key) for r in sales_order.look_up(rows, "uid", names, "key").collect()) == [(1, 7), (2, 0), (3, 0), (4, 7)]
+
+
+def test_as_of_the_newest_load_customers_are_as_today(spark, tiny_dir):
+    loads = spark.read.parquet(f"{tiny_dir}/customer_snapshots.parquet").select("process_batch_key").distinct().dropna().count()
+    then, now = sales_order.customer_dimension_as_of(spark, tiny_dir, loads), sales_order.refresh_customer_dimension(spark, tiny_dir)
+    customers = lambda dimension: sorted(map(str, dimension.drop("last_sales_order_date", "process_batch_key").collect()))
+    assert customers(then) == customers(now)
