@@ -72,10 +72,9 @@ def calendar_index(spark: SparkSession, tables_dir: str, as_of=AS_OF, begin_year
     return cal.calendar_index(cal.calendar_days(spark, begin_year, end_year), as_of)
 
 
-def rebuild_calendar(spark: SparkSession, tables_dir: str, as_of=AS_OF, begin_year=BEGIN_YEAR,
-                     end_year=END_YEAR) -> DataFrame:
-    """Rebuild the mart calendar: day keys, workday flags, rollups, labels and indexes per day,
-    plus the Unknown and Indefinite members; the table is overwritten."""
+def calendar_table(spark: SparkSession, tables_dir: str, as_of=AS_OF, begin_year=BEGIN_YEAR, end_year=END_YEAR) -> DataFrame:
+    """The mart calendar: day keys, workday flags, rollups, labels and indexes per day, plus the Unknown
+    and Indefinite members."""
     begin_year, end_year = seed_years(spark, tables_dir, begin_year, end_year)
     holidays = _holidays(spark, tables_dir)
     days = cal.calendar_days(spark, begin_year, end_year)
@@ -86,8 +85,12 @@ def rebuild_calendar(spark: SparkSession, tables_dir: str, as_of=AS_OF, begin_ye
     full = days.join(flags, "date_key").join(rollups, "date_key").join(labels, "date_key").join(index, "date_key")
     members = cal.calendar_sentinels(spark, days.filter(F.lit(False))).select("date_key", "calendar_date", "day_of_week", "week_key",
                                                                   "month_key", "quarter_key", "year", "day_desc_01")
-    table = full.unionByName(members, allowMissingColumns=True)
-    return full_refresh(table, new_table_path(spark, "calendar"))
+    return full.unionByName(members, allowMissingColumns=True)
+
+
+def rebuild_calendar(spark: SparkSession, tables_dir: str, as_of=AS_OF, begin_year=BEGIN_YEAR, end_year=END_YEAR) -> DataFrame:
+    """Rebuild the mart calendar; the table is overwritten."""
+    return full_refresh(calendar_table(spark, tables_dir, as_of, begin_year, end_year), new_table_path(spark, "calendar"))
 
 
 def _bounds(spark, tables_dir):
@@ -120,19 +123,30 @@ def fiscal_closed_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fiscal.closed_index(fiscal.fiscal_calendar(bounds), bounds)
 
 
-def rebuild_fiscal_calendar(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
-    """Rebuild the fiscal calendar table: placement, ordinals, counts, workdays and bounds
-    of every unit, labels, as-of and closed-period indexes; the table is overwritten."""
+def fiscal_calendar_rollups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every fiscal day, the bounds and the days, weekdays and workdays of its week, period, quarter and year."""
+    rollups = fiscal.fiscal_rollups(fiscal.fiscal_calendar(_bounds(spark, tables_dir)), _holidays(spark, tables_dir))
+    return rollups.select("date_key", *[f"fiscal_{unit}_{name}" for unit in fiscal.UNITS for name in ("begin_date", "end_date", "days", "weekdays", "workdays")])
+
+
+def fiscal_table(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    """The fiscal calendar: placement, ordinals, counts, workdays and bounds of every unit, labels, as-of
+    and closed-period indexes."""
     bounds = _bounds(spark, tables_dir)
     days = fiscal.fiscal_calendar(bounds)
-    table = (
+    rollups = fiscal.fiscal_rollups(days, _holidays(spark, tables_dir))
+    return (
         days.drop("calendar_date")
-        .join(fiscal.fiscal_rollups(days, _holidays(spark, tables_dir)), "date_key")
+        .join(rollups.select("date_key", *[c for c in rollups.columns if c not in days.columns]), "date_key")
         .join(fiscal.fiscal_labels(days, bounds), "date_key")
         .join(fiscal.fiscal_index(days, as_of), "date_key")
         .join(fiscal.closed_index(days, bounds), "date_key")
     )
-    return full_refresh(table, new_table_path(spark, "fiscal_calendar"))
+
+
+def rebuild_fiscal_calendar(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
+    """Rebuild the fiscal calendar; the table is overwritten."""
+    return full_refresh(fiscal_table(spark, tables_dir, as_of), new_table_path(spark, "fiscal_calendar"))
 
 
 def orders_per_workday_by_month(spark: SparkSession, tables_dir: str, first_month=(2014, 1), last_month=(2017, 12)) -> DataFrame:

@@ -15,8 +15,6 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators import calendars as cal
-from strata.operators import fiscal
 from strata.operators.versioning import current_view, latest_view, settle
 from strata.plans import calendar, customer, quality, rates, reference, sales_order, staging
 from strata.session import new_workspace
@@ -50,22 +48,6 @@ def _steps(spark: SparkSession, tables_dir: str, root: str, warehouse: str | Non
             .agg(F.max("process_batch_key")).first()[0]
         return read_table(spark, tables_dir, "people").withColumn("process_batch_key", F.lit(batch).cast("bigint"))
 
-    def fiscal_table():
-        bounds = calendar._bounds(spark, tables_dir)
-        days = fiscal.fiscal_calendar(bounds)
-        return (days.drop("calendar_date").join(fiscal.fiscal_labels(days, bounds), "date_key")
-                .join(fiscal.fiscal_index(days, calendar.AS_OF), "date_key")
-                .join(fiscal.closed_index(days, bounds), "date_key"))
-
-    def calendar_table():
-        holidays = read_table(spark, tables_dir, "holidays")
-        begin_year, end_year = calendar.seed_years(spark, tables_dir)
-        days = cal.calendar_days(spark, begin_year, end_year)
-        flags = cal.flag_workdays(days, holidays).select("date_key", "weekday_ind", "holiday_ind", "workday_ind")
-        return (days.join(flags, "date_key")
-                .join(cal.calendar_rollups(spark, begin_year, end_year, holidays), "date_key")
-                .join(cal.calendar_labels(days), "date_key").join(cal.calendar_index(days, calendar.AS_OF), "date_key"))
-
     def mart_key():
         return F.lit(sales_order.mart_batch_key(spark, tables_dir)).cast("bigint").alias("process_batch_key")
 
@@ -80,8 +62,8 @@ def _steps(spark: SparkSession, tables_dir: str, root: str, warehouse: str | Non
         ("company_history", lambda: reference.company_history(spark, tables_dir)),
         ("region_history", lambda: reference.region_history(spark, tables_dir)),
         ("source_history", lambda: reference.source_history(spark, tables_dir)),
-        ("calendar", calendar_table),
-        ("fiscal_calendar", fiscal_table),
+        ("calendar", lambda: calendar.calendar_table(spark, tables_dir)),
+        ("fiscal_calendar", lambda: calendar.fiscal_table(spark, tables_dir)),
         ("exchange_rates", lambda: rates.close_rates(read_table(spark, tables_dir, "exchange_rates"))),
         ("customer_dimension", lambda: sales_order.customer_dimension(
             latest_view(stored("customer_settlement")), current_view(stored("sales_order_settlement"))).select("*", mart_key())),
