@@ -173,33 +173,28 @@ def orders_per_workday_by_month(spark: SparkSession, tables_dir: str, first_mont
     )
 
 
-def revenue_by_fiscal_period(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Order-line volume and revenue per fiscal period, placing lines by their order's date.
+def order_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines, quantity and revenue of every order that has lines and was placed in a fiscal period.
 
     Lines are first reduced to one row per order (map-side combine), then joined to the order
     view, then to the day-to-period map (one row per covered day, broadcast), so the large
     join is between two tables of one row per order.
     """
-    lines = staged_order_line_view(spark, tables_dir)
     price = F.col("quantity").cast("decimal(20,0)") * F.col("unit_price")
-    per_order = lines.groupBy("order_id").agg(
-        F.count(F.lit(1)).alias("_lines"),
-        F.sum("quantity").alias("_qty"),
-        F.sum(price).alias("_rev"),
-    )
-    orders = staged_order_columns(spark, tables_dir, "order_date")
-    bounds = fiscal.fiscal_period_bounds(read_table(spark, tables_dir, "fiscal_periods"),
-                                         order=("fiscal_year", "fiscal_period_of_year"))
-    day_map = bounds.select(
-        "fiscal_year", "fiscal_period_of_year",
-        F.explode(F.sequence("begin_date", "end_date")).alias("order_date"),
-    )
-    placed = per_order.join(orders, "order_id").join(F.broadcast(day_map), "order_date")
-    return placed.groupBy("fiscal_year", "fiscal_period_of_year").agg(
-        F.sum("_lines").cast("bigint").alias("line_ct"),
+    per_order = staged_order_line_view(spark, tables_dir).groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("quantity"), F.sum(price).alias("revenue"))
+    day_map = fiscal.fiscal_period_bounds(read_table(spark, tables_dir, "fiscal_periods")).where("begin_date <= end_date").select(
+        "fiscal_year", "fiscal_period_of_year", F.explode(F.sequence("begin_date", "end_date")).alias("order_date"))
+    return per_order.join(staged_order_columns(spark, tables_dir, "order_date"), "order_id").join(F.broadcast(day_map), "order_date")
+
+
+def revenue_by_fiscal_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order-line volume and revenue per fiscal period, placing lines by their order's date."""
+    return order_revenue(spark, tables_dir).groupBy("fiscal_year", "fiscal_period_of_year").agg(
+        F.sum("lines").cast("bigint").alias("line_ct"),
         F.count(F.lit(1)).cast("bigint").alias("order_ct"),
-        F.sum("_qty").cast("bigint").alias("quantity_sum"),
-        F.coalesce(F.sum("_rev"), F.lit(0)).cast("decimal(38,2)").alias("revenue"),
+        F.sum("quantity").cast("bigint").alias("quantity_sum"),
+        F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(38,2)").alias("revenue"),
     )
 
 

@@ -7,7 +7,7 @@ WITH lines AS (
 ), periods AS (
     SELECT fiscal_year, fiscal_period_of_year, begin_date,
            CASE WHEN lead(begin_date) OVER w IS NULL THEN end_date ELSE CAST(lead(begin_date) OVER w - 1 AS DATE) END AS end_date
-    FROM fiscal_periods WINDOW w AS (ORDER BY fiscal_year, fiscal_period_of_year)
+    FROM fiscal_periods WINDOW w AS (ORDER BY begin_date, fiscal_year, fiscal_period_of_year)
 )
 SELECT p.fiscal_year, p.fiscal_period_of_year, count(*) AS line_ct, count(DISTINCT l.order_id) AS order_ct,
        CAST(sum(l.quantity) AS BIGINT) AS quantity_sum,

@@ -50,16 +50,20 @@ def resolve_bill_to_master(spark: SparkSession, tables_dir: str) -> DataFrame:
         "order_id", "customer_uid", "master_customer_uid")
 
 
+def order_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``value_usd`` of every order that has a line with a price."""
+    lines = staged_order_line_view(spark, tables_dir).filter(F.col("unit_price").isNotNull())
+    return lines.groupBy("order_id").agg(
+        F.sum(F.col("quantity").cast("decimal(20,0)") * F.col("unit_price")).cast("decimal(38,2)").alias("value_usd"))
+
+
 def order_value_in_currency(spark: SparkSession, tables_dir: str, base: str = "USD", target: str = "EUR") -> DataFrame:
     """Each order's line value in ``base`` and converted at the ``base -> target`` rate in
     force on its order date. Lines are summed per order before meeting the orders. The value's
     17 digits leave the product all its decimals, so it is rounded once."""
-    lines = staged_order_line_view(spark, tables_dir).filter(F.col("unit_price").isNotNull())
-    value = lines.groupBy("order_id").agg(
-        F.sum(F.col("quantity").cast("decimal(20,0)") * F.col("unit_price")).cast("decimal(38,2)").alias("value_usd"))
     orders = staged_order_columns(spark, tables_dir, "order_date")
     horizon = orders.agg(F.max("order_date")).first()[0]
-    valued = orders.join(value, "order_id", "left")
+    valued = orders.join(order_totals(spark, tables_dir), "order_id", "left")
     rates = close_rates(read_table(spark, tables_dir, "exchange_rates"))
     converted = temporal.convert_currency(valued, rates, "order_date", base, target, horizon, "eur_rate")
     return converted.select(
