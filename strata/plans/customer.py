@@ -220,24 +220,30 @@ def load_new_snapshots(spark: SparkSession, tables_dir: str, history_path: str)
     grouped max per customer (one diff per snapshot, keys continuing after the stored ones),
     which writes exactly what the backfill would.
     """
-    states = customer_states(spark, tables_dir)
-    runs = read_table(spark, tables_dir, "process_runs")
     last = None
     if table_exists(spark, history_path):
         last = spark.read.parquet(history_path).agg(F.max("version_batch_key")).first()[0]
     if last is None:
         append_batch(customer_history(spark, tables_dir), history_path, "version_batch_key")
         return spark.read.parquet(history_path).select(*HISTORY_COLUMNS)
+    load_snapshots_after(spark, tables_dir, history_path, last)
+    return spark.read.parquet(history_path).select(*HISTORY_COLUMNS).filter(F.col("version_batch_key") > F.lit(last))
+
+
+def load_snapshots_after(spark: SparkSession, tables_dir: str, history_path: str, last: int, used_key: int = 999) -> None:
+    """Load the snapshots of batches after ``last`` into stored history, one by one. New versions are
+    numbered on from the greatest stored key, or from ``used_key`` if that is greater."""
+    states = customer_states(spark, tables_dir)
+    runs = read_table(spark, tables_dir, "process_runs")
     batches = sorted(int(r[0]) for r in states.select("process_batch_key").distinct().collect() if r[0] > last)
     for batch in batches:
         history = spark.read.parquet(history_path).select(*HISTORY_COLUMNS)
-        start = (history.agg(F.max("version_key")).first()[0] or 999) + 1
+        start = max(history.agg(F.max("version_key")).first()[0] or 0, used_key) + 1
         loaded_at = runs.filter(F.col("process_batch_key") == batch).agg(F.max("initiate_dtm")).first()[0]
         versions, _ = load_versioned(history, current_rows(history, CUSTOMER.grain),
                                      states.filter(F.col("process_batch_key") == batch), CUSTOMER, batch, loaded_at,
                                      start)
         append_batch(versions.select(*HISTORY_COLUMNS), history_path, "version_batch_key")
-    return spark.read.parquet(history_path).select(*HISTORY_COLUMNS).filter(F.col("version_batch_key") > F.lit(last))
 
 
 def resettle_customer_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from strata.functions.keys import legacy_fingerprint
 from strata.operators.versioning import settle
 from strata.plans import customer, monitoring, nightly, sales_order, temporal
 from strata.streaming import jobs as streams
+from tests.conftest import duck_over
 
 
 def test_legacy_fingerprint_example(spark):
@@ -47,6 +48,26 @@ def test_duration_percentiles_within_rank_tolerance(spark, small_dir):
             assert any(abs(r - q * n) <= 0.01 * n + 1 for r in ranks), (proc, q)
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_staging_delays(spark, data_root, folder):
+    tables = os.path.join(data_root, folder)
+    expected = {}
+    for name, key in (("order_log", "order_id"), ("order_line_log", "order_line_id")):
+        for month, rows, delay in duck_over(tables).execute(f"""
+                SELECT date_trunc('month', last_edited_when)::DATE, count(DISTINCT l.n), min(epoch_us(conclude_dtm) - epoch_us(last_edited_when)) / 1e6
+                FROM (SELECT *, row_number() OVER () AS n FROM {name}) l LEFT JOIN process_runs r ON r.process_batch_key = l.process_batch_key
+                GROUP BY {key}, last_edited_when""").fetchall():
+            expected.setdefault((name, month), []).append((rows, delay))
+    got = {(row.table_name, row.edit_month): row for row in monitoring.staging_delay_by_month(spark, tables).collect()}
+    assert got.keys() == expected.keys()
+    for at, edits in expected.items():
+        row, delays = got[at], sorted(delay for _, delay in edits if delay is not None)
+        assert (row.edit_ct, row.row_ct, row.untimed_ct) == (len(edits), sum(rows for rows, _ in edits), len(edits) - len(delays))
+        assert row.max_delay_sec == (delays[-1] if delays else None)
+        for share, value in ((0.5, row.p50_delay_sec), (0.95, row.p95_delay_sec)):
+            assert value is None if not delays else any(abs(i - share * len(delays)) <= max(1, 0.01 * len(delays)) for i, d in enumerate(delays, 1) if d == value)
+
+
 def replay_order_edits(log: pd.DataFrame):
     """Python statement of the streaming order history: per order, edits in batch then edit
     order, those without a batch last; later edits changing the customer or order date make versions."""
