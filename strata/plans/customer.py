@@ -8,8 +8,6 @@ time with :func:`load_snapshot`.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -77,35 +75,29 @@ def customer_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def customer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Insert-only customer version history after loading every snapshot in batch order."""
-    versions = number_versions(customer_events(spark, tables_dir), CUSTOMER)
-    runs = read_table(spark, tables_dir, "process_runs")
-    return attach_load_times(versions, runs).select(*HISTORY_COLUMNS)
+    return written_versions(customer_events(spark, tables_dir), read_table(spark, tables_dir, "process_runs"))
+
+
+def written_versions(events: DataFrame, runs: DataFrame) -> DataFrame:
+    """The version rows that the loads of ``events`` wrote."""
+    return attach_load_times(number_versions(events, CUSTOMER), runs).select(*HISTORY_COLUMNS)
 
 
 def load_customer_history(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> DataFrame:
     """Load all customer snapshots into version history, one partition per batch, settle it,
-    and record each load's run with its counts. A failed load logs its error and records
-    failed runs; the history it was writing is not returned."""
+    and record each load's run with its counts. The replay is stored once and gives both. History is
+    written last, so a failed load leaves none; its runs are recorded as failed and its error is logged."""
     root = workspace or new_workspace(spark, "customer")
-    log = RunLog(spark, f"{root}/audit")
-    started = dt.datetime.now()
-    try:
-        stored = append_batch(customer_history(spark, tables_dir), f"{root}/history", "version_batch_key")
-        settle_ranges(stored, f"{root}/settlement", CUSTOMER.grain, id_range("customer_uid"))
-    except Exception as exc:
-        log.log_error(0, str(exc), scope="load.customer")
-        raise
-    counts = customer_load_counts(spark, tables_dir)
-    log.record_runs(counts.select(
-        "process_batch_key", F.lit("load.customer").alias("process_uid"), F.lit("Primary").alias("channel_uid"),
-        F.when(F.col("rejected_ct") > 0, "Completed With Exceptions").otherwise("Completed").alias("status"),
-        F.lit(1).alias("completed_ind"), F.lit(started).alias("initiate_dtm"),
-        F.lit(dt.datetime.now()).alias("conclude_dtm"),
-        F.col("source_ct").alias("source_record_ct"), F.col("inserted_ct").alias("inserted_record_ct"),
-        F.col("updated_ct").alias("updated_record_ct"), F.col("deleted_ct").alias("deleted_record_ct"),
-        F.col("unprocessed_ct").alias("unprocessed_record_ct"), F.col("rejected_ct").alias("exception_record_ct"),
-    ))
-    return stored
+    states = customer_states(spark, tables_dir)
+    batches = read_table(spark, tables_dir, "customer_snapshots").where("customer_id is not null and process_batch_key is not null")
+    with RunLog(spark, f"{root}/audit").recorded_loads("load.customer", batches) as result:
+        events = full_refresh(replay_snapshots(states, CUSTOMER), new_table_path(spark, "customer_events"))
+        versions = written_versions(events, read_table(spark, tables_dir, "process_runs"))
+        result["counts"] = count_loads(states, events).withColumnsRenamed({
+            "source_ct": "source_record_ct", "inserted_ct": "inserted_record_ct", "updated_ct": "updated_record_ct", "deleted_ct": "deleted_record_ct",
+            "unprocessed_ct": "unprocessed_record_ct", "rejected_ct": "exception_record_ct"})
+        settle_ranges(versions, f"{root}/settlement", CUSTOMER.grain, id_range("customer_uid"))
+        return append_batch(versions, f"{root}/history", "version_batch_key")
 
 
 def settled_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -186,7 +178,11 @@ def customer_load_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     rejected those skipped for differing copies, so source = inserted + updated + unprocessed.
     """
     states = customer_states(spark, tables_dir)
-    events = replay_snapshots(states, CUSTOMER)
+    return count_loads(states, replay_snapshots(states, CUSTOMER))
+
+
+def count_loads(states: DataFrame, events: DataFrame) -> DataFrame:
+    """The counts of each load from the states it compared and what came of them."""
     per_event = events.groupBy(F.col("version_batch_key").alias("process_batch_key")).agg(
         F.count_if(F.col("kind") == "value").alias("source_ct"),
         F.count_if(F.col("action") == "insert").alias("inserted_ct"),

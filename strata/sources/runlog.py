@@ -90,6 +90,27 @@ class RunLog:
             raise
         self.conclude(run, True, **counts)
 
+    @contextmanager
+    def recorded_loads(self, process_uid: str, batches: DataFrame, channel_uid: str = "Primary") -> Iterator[dict]:
+        """As :meth:`recorded`, for a backfill: one run for each ``process_batch_key`` of ``batches``.
+
+        The block puts a table of ``process_batch_key`` and counters into its dict under ``counts``. If it
+        fails, all its runs are concluded as failed.
+        """
+        keys = self.spark.createDataFrame([(row[0],) for row in batches.select("process_batch_key").distinct().collect()], "process_batch_key long")
+        about = {"process_uid": F.lit(process_uid), "channel_uid": F.lit(channel_uid), "initiate_dtm": F.lit(dt.datetime.now())}
+        self.record_runs(keys.withColumns({**about, "status": F.lit("Started")}))
+        try:
+            yield (result := {})
+        except Exception as error:
+            self.record_runs(keys.withColumns({**about, "status": F.lit("Failed"), "completed_ind": F.lit(0), "conclude_dtm": F.lit(dt.datetime.now())}))
+            self.log_error(keys.agg(F.max("process_batch_key")).first()[0] or 0, str(error), scope=process_uid)
+            raise
+        counts = result["counts"]
+        rejected = F.col("exception_record_ct") > 0 if "exception_record_ct" in counts.columns else F.lit(False)
+        self.record_runs(counts.withColumns({
+            **about, "status": F.when(rejected, "Completed With Exceptions").otherwise("Completed"), "completed_ind": F.lit(1), "conclude_dtm": F.lit(dt.datetime.now())}))
+
     def record_runs(self, runs: DataFrame) -> DataFrame:
         """Record many concluded runs at once (one row per run; missing run-log columns
         are NULL), as a backfill that replays many loads does. A rerun replaces its own rows."""

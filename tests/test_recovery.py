@@ -10,7 +10,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from strata.plans import reference, sales_order, staging, temporal
+from strata.plans import customer, reference, sales_order, staging, temporal
 from strata.plans.extract import run_incremental_extract
 from strata.sources.ledger import BatchLedger
 from strata.sources.runlog import RunLog
@@ -154,3 +154,22 @@ def test_a_failing_load_leaves_a_failed_run_and_no_versions(spark, tiny_dir):
     assert [(r.process_uid, r.status, r.completed_ind) for r in log.runs().collect()] == [("load.company", "Failed", 0)]
     assert "company_name" in spark.read.parquet(log.errors_path).first().error_message
     assert os.listdir(warehouse) == ["audit"]
+
+
+@pytest.mark.parametrize("module, load, step", [(customer, customer.load_customer_history, "settle_ranges"), (sales_order, sales_order.load_sales_order_history, "settle")])
+def test_a_failing_backfill_writes_no_history_and_fails_its_runs(spark, tiny_dir, monkeypatch, module, load, step):
+    root = folder()
+
+    def fail(*args):
+        raise ValueError("stopped for the test")
+
+    with monkeypatch.context() as patch, pytest.raises(ValueError):
+        patch.setattr(module, step, fail)
+        load(spark, tiny_dir, root)
+    log = RunLog(spark, f"{root}/audit")
+    assert not os.path.exists(f"{root}/history") and {row.status for row in log.runs().collect()} == {"Failed"}
+    assert "stopped for the test" in spark.read.parquet(log.errors_path).first().error_message
+    written = {row.version_batch_key: row["count"] for row in load(spark, tiny_dir, root).groupBy("version_batch_key").count().collect()}
+    for run in log.runs().collect():
+        assert run.status.startswith("Completed")
+        assert run.inserted_record_ct + run.updated_record_ct + run.deleted_record_ct == written.get(run.process_batch_key, 0)
