@@ -12,6 +12,8 @@ from strata.plans.calendar import order_revenue
 from strata.plans.customer import customer_latest_view
 from strata.plans.staging import staged_order_columns
 from strata.plans.temporal import order_totals, resolve_bill_to_master
+from strata.session import new_table_path
+from strata.sources.sinks import full_refresh
 from strata.sources.tables import read_table
 
 
@@ -36,7 +38,9 @@ def master_customer_revenue_by_fiscal_year(spark: SparkSession, tables_dir: str)
     totals = order_revenue(spark, tables_dir).join(masters, "order_id").groupBy("master_customer_uid", "fiscal_year").agg(
         F.count("*").alias("order_ct"), F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(38,2)").alias("revenue"))
     years = Window.partitionBy("master_customer_uid").orderBy("fiscal_year").rangeBetween(-1, -1)
-    compared = ranks(totals.withColumn("prior_revenue", F.max("revenue").over(years)), "fiscal_year", "revenue", "revenue_rank")
+    # Stored, as ranking reads the totals twice.
+    compared = full_refresh(totals.withColumn("prior_revenue", F.max("revenue").over(years)), new_table_path(spark, "master_revenue"))
+    compared = ranks(compared, "fiscal_year", "revenue", "revenue_rank")
     names = customer_latest_view(spark, tables_dir).select(F.col("customer_uid").alias("master_customer_uid"), "entity_key", "customer_legal_name")
     # Fewer whole digits leave the quotient enough decimals to be rounded once.
     change, prior = (c.cast("decimal(20,2)") for c in (F.col("revenue") - F.col("prior_revenue"), F.col("prior_revenue")))
