@@ -26,13 +26,11 @@ def _run(query_builder, checkpoint: str):
     return q
 
 
-def newest_row_stream(stream: DataFrame, keys, order_cols) -> DataFrame:
-    """Streaming aggregation holding, per key, the row greatest in ``order_cols`` (then the
-    remaining columns); in update mode each micro-batch emits only the keys it changed. The
-    state store keeps one row per key."""
-    rest = [c for c in stream.columns if c not in keys and c not in order_cols]
+def newest_rows(rows: DataFrame, keys, order_cols) -> DataFrame:
+    """Per key the row greatest in ``order_cols``, then in the remaining columns."""
+    rest = [c for c in rows.columns if c not in keys and c not in order_cols]
     best = F.max(F.struct(*order_cols, *rest)).alias("_best")
-    return stream.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in order_cols + rest])
+    return rows.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in order_cols + rest])
 
 
 def stream_staged_order_lines(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> DataFrame:
@@ -41,16 +39,25 @@ def stream_staged_order_lines(spark: SparkSession, tables_dir: str, workspace: s
     root = workspace or new_workspace(spark, "staged_order_lines")
     lines = stream_table(spark, tables_dir, "order_line_log")
     columns = lines.columns
-    newest = newest_row_stream(lines, ["order_line_id"], ["last_edited_when", "process_batch_key"])
 
     def upsert(batch: DataFrame, epoch_id: int) -> None:
-        write_epoch(batch.select(*columns), f"{root}/view", epoch_id)
+        newest = newest_rows(batch, ["order_line_id"], ["last_edited_when", "process_batch_key"])
+        write_epoch(newest.select(*columns), f"{root}/view", epoch_id)
 
-    _run(newest.writeStream.outputMode("update").foreachBatch(upsert), f"{root}/checkpoint")
+    _run(lines.writeStream.foreachBatch(upsert), f"{root}/checkpoint")
     stored = read_epochs(spark, f"{root}/view", lines.schema)
     return newest_per_key(stored, ["order_line_id"], [F.col("last_edited_when").desc(), F.col("process_batch_key").desc()])
 
 
+def newest_row_stream(stream: DataFrame, keys, order_cols) -> DataFrame:
+    """Streaming aggregation holding, per key, the row greatest in ``order_cols`` (then the
+    remaining columns); in update mode each micro-batch emits only the keys it changed. The
+    state store keeps one row per key."""
+    rest = [c for c in stream.columns if c not in keys and c not in order_cols]
+    best = F.max(F.struct(*order_cols, *rest)).alias("_best")
+    return stream.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in order_cols + rest])
+
+
 def stream_process_state(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> DataFrame:
     """Keep each process channel's latest successful run from the run log read as a stream."""
     root = workspace or new_workspace(spark, "process_state")

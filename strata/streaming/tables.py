@@ -41,13 +41,13 @@ def _is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.getFileStatus(hpath).isDirectory())
 
 
-def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files: int = 1) -> DataFrame:
-    """A staged table read as a stream with the schema of its batch read; each new file of
-    the table arrives as (part of) a micro-batch. A table stored as a folder of files is
+def stream_table(spark: SparkSession, tables_dir: str, name: str, batch_bytes: int = 1 << 30) -> DataFrame:
+    """A staged table read as a stream with the schema of its batch read; a micro-batch takes
+    new files up to ``batch_bytes`` in all, or one larger file. A table stored as a folder of files is
     streamed as that folder; a single-file table through its parent folder, filtered to it."""
     path = f"{tables_dir}/{name}.parquet"
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
     if _is_directory(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)

@@ -100,6 +100,19 @@ def test_stream_restart_loses_and_doubles_nothing(spark, tiny_dir):
     assert first == again > 0
 
 
+@pytest.mark.parametrize("table, run, stored", [
+    ("order_line_log", streams.stream_staged_order_lines, "view"),
+])
+def test_small_files_share_a_micro_batch(spark, tiny_dir, table, run, stored):
+    folder, workspace = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    os.symlink(os.path.join(tiny_dir, "people.parquet"), os.path.join(folder, "people.parquet"))
+    spark.read.parquet(f"{tiny_dir}/{table}.parquet").repartition(4).write.parquet(f"{folder}/{table}.parquet")
+    got, expected = (sorted(map(str, df.drop("version_key").collect())) for df in (run(spark, folder, workspace), run(spark, tiny_dir)))
+    assert got == expected
+    assert [name for name in os.listdir(f"{workspace}/{stored}") if name.startswith("_epoch")] == ["_epoch=0"]
+    assert not os.path.exists(f"{workspace}/checkpoint/state")
+
+
 def test_nightly_cycle_resumes_after_partial_run(spark, tiny_dir):
     workspace = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     first = {r["step"]: r["started_dtm"] for r in
