@@ -49,15 +49,6 @@ def stream_staged_order_lines(spark: SparkSession, tables_dir: str, workspace: s
     return newest_per_key(stored, ["order_line_id"], [F.col("last_edited_when").desc(), F.col("process_batch_key").desc()])
 
 
-def newest_row_stream(stream: DataFrame, keys, order_cols) -> DataFrame:
-    """Streaming aggregation holding, per key, the row greatest in ``order_cols`` (then the
-    remaining columns); in update mode each micro-batch emits only the keys it changed. The
-    state store keeps one row per key."""
-    rest = [c for c in stream.columns if c not in keys and c not in order_cols]
-    best = F.max(F.struct(*order_cols, *rest)).alias("_best")
-    return stream.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{c}").alias(c) for c in order_cols + rest])
-
-
 def stream_process_state(spark: SparkSession, tables_dir: str, workspace: str | None = None) -> DataFrame:
     """Keep each process channel's latest successful run from the run log read as a stream."""
     root = workspace or new_workspace(spark, "process_state")
@@ -66,7 +57,6 @@ def stream_process_state(spark: SparkSession, tables_dir: str, workspace: str |
         "process_uid", "channel_uid", "conclude_dtm", "process_batch_key", "end_sequence_val", "end_sequence_dtm",
         "initiate_dtm",
     )
-    newest = newest_row_stream(picked, ["process_uid", "channel_uid"], ["conclude_dtm", "process_batch_key"])
     state_cols = [
         "process_uid", "channel_uid",
         F.col("process_batch_key").alias("completed_process_batch_key"),
@@ -76,9 +66,10 @@ def stream_process_state(spark: SparkSession, tables_dir: str, workspace: str |
     ]
 
     def upsert(batch: DataFrame, epoch_id: int) -> None:
-        write_epoch(batch.select(*state_cols), f"{root}/state", epoch_id)
+        newest = newest_rows(batch, ["process_uid", "channel_uid"], ["conclude_dtm", "process_batch_key"])
+        write_epoch(newest.select(*state_cols), f"{root}/state", epoch_id)
 
-    _run(newest.writeStream.outputMode("update").foreachBatch(upsert), f"{root}/checkpoint")
+    _run(picked.writeStream.foreachBatch(upsert), f"{root}/checkpoint")
     schema = spark.read.parquet(f"{tables_dir}/process_runs.parquet").select(*state_cols).schema
     stored = read_epochs(spark, f"{root}/state", schema)
     order = [F.col("conclude_dtm").desc_nulls_last(), F.col("completed_process_batch_key").desc()]
