@@ -5,14 +5,13 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from strata.functions.keys import id_range, qualify, same_values
 from strata.operators.audit import STATE_COLUMNS
 from strata.operators.mapping import map_order
 from strata.operators.sequence import assign_sequential_keys
 from strata.operators.versioning import VERSION_COLS, in_ranges_of, settle_ranges
-from strata.plans.sales_order import SALES_ORDER, order_history
+from strata.plans.sales_order import HISTORY_SCHEMA, SALES_ORDER
 from strata.session import new_workspace
 from strata.sources.sinks import append_batch, full_refresh
 from strata.sources.tables import read_table, table_exists
@@ -104,9 +103,9 @@ def stream_sales_order_history(spark: SparkSession, tables_dir: str, workspace:
                                first_batch_key: int = 1) -> DataFrame:
     """Keep sales-order version history from the order log read as a stream.
 
-    The stream's state holds the distinct edits of every order, so an edit that belongs before others
-    that came earlier still takes its place: any split into micro-batches ends in the same
-    versions. Absence never means delete.
+    The distinct edits of every order are kept in a table beside the history, so an edit that belongs
+    before others that came earlier still takes its place: any split into micro-batches ends in the
+    same versions. Absence never means delete.
 
     A micro-batch folds all edits of the orders it touches. Where that gives other versions than those
     stored, it writes the order's versions anew, under its own batch key. Versions up to the first
@@ -117,14 +116,23 @@ def stream_sales_order_history(spark: SparkSession, tables_dir: str, workspace:
     people = read_table(spark, tables_dir, "people")
     history_path = f"{root}/history"
     columns = list(SALES_ORDER.history_columns)
-    schema = StructType([*order_history(spark, tables_dir).schema, StructField("written_by", LongType())])
+    schema = f"{HISTORY_SCHEMA}, written_by long"
     place = Window.partitionBy("sales_order_uid").orderBy("place")
 
     def history() -> DataFrame:
         return spark.read.schema(schema).parquet(history_path) if table_exists(spark, history_path) else spark.createDataFrame([], schema)
 
-    def write_versions(orders: DataFrame, epoch_id: int) -> None:
-        batch_key = first_batch_key + int(epoch_id)
+    def edited_orders(batch: DataFrame, epoch_id: int) -> DataFrame:
+        """The orders of a micro-batch with all their edits so far, sorted."""
+        received = batch.select("order_id", order_edit().alias("edit"))
+        write_epoch(received.distinct(), f"{root}/edits", epoch_id)
+        edits = read_epochs(spark, f"{root}/edits", received.schema).where(F.col("_epoch") <= epoch_id)
+        if epoch_id > 0:
+            edits = edits.join(edits.where(F.col("_epoch") == epoch_id).select("order_id").distinct(), "order_id", "left_semi")
+        return edits.groupBy("order_id").agg(F.sort_array(F.collect_set("edit")).alias("edits"))
+
+    def write_versions(batch: DataFrame, epoch_id: int) -> None:
+        batch_key, orders = first_batch_key + int(epoch_id), edited_orders(batch, epoch_id)
         folded = orders.select("order_id", F.posexplode(fold_edits(F.col("edits"))).alias("place", "edit")).select("order_id", "place", "edit.*")
         versions = map_order(folded, people).select(
             *[c for c in columns if c not in ("version_key", *VERSION_COLS)], "place", F.lit(False).alias("source_delete_ind"))
@@ -147,6 +155,5 @@ def stream_sales_order_history(spark: SparkSession, tables_dir: str, workspace:
         orders_near = in_ranges_of(history().where(F.col("written_by") <= batch_key), changed, id_range("sales_order_uid"))
         settle_ranges(live_versions(orders_near).select(*columns), f"{root}/settlement", SALES_ORDER.grain, id_range("sales_order_uid"), changed)
 
-    edits = stream_table(spark, tables_dir, "order_log").groupBy("order_id").agg(F.sort_array(F.collect_set(order_edit())).alias("edits"))
-    _run(edits.writeStream.outputMode("update").foreachBatch(write_versions), f"{root}/checkpoint")
+    _run(stream_table(spark, tables_dir, "order_log").writeStream.foreachBatch(write_versions), f"{root}/checkpoint")
     return live_versions(history()).select(*columns).drop("version_dtm", "version_batch_key")

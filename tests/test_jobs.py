@@ -103,6 +103,7 @@ def test_stream_restart_loses_and_doubles_nothing(spark, tiny_dir):
 @pytest.mark.parametrize("table, run, stored", [
     ("order_line_log", streams.stream_staged_order_lines, "view"),
     ("process_runs", streams.stream_process_state, "state"),
+    ("order_log", streams.stream_sales_order_history, "edits"),
 ])
 def test_small_files_share_a_micro_batch(spark, tiny_dir, table, run, stored):
     folder, workspace = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
