@@ -7,6 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from strata.plans.order_line import load_sales_order_line_history
 from strata.sources.runlog import RunLog
 from strata.sources.sinks import replace_batches
 
@@ -33,3 +34,10 @@ def test_a_backfill_of_many_runs_writes_few_files(spark):
     runs = {row.process_batch_key: (row.status, row.source_record_ct) for row in log.runs().collect()}
     assert log.runs().count() == len(runs) == 300 and runs[5] == ("Completed", 7) and runs[6] == ("Started", None)
     assert len(glob.glob(f"{log.path}/**/*.parquet", recursive=True)) < 20
+
+
+def test_line_history_has_fewer_folders_than_loads(spark, tiny_dir):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    stored = load_sales_order_line_history(spark, tiny_dir, root)
+    loads = stored.select("version_batch_key").distinct().count()
+    assert loads > len(glob.glob(f"{root}/line_history/*=*")) > 0
