@@ -54,7 +54,8 @@ def purge_ended(spark: SparkSession, root: str, entity: Entity, key_range: Colum
     batches = [row[0] for row in purged.select("version_batch_key").distinct().collect()]
     if batches:
         replace_batches(read_back(spark, f"{copy}/kept", history), history_path, batches)
-    settled = settle_ranges(read_back(spark, history_path, history), settlement_path, entity.grain, key_range, purged)
+    settled_columns = [c for c in history.columns if c in settled.columns]
+    settled = settle_ranges(read_back(spark, history_path, history).select(*settled_columns), settlement_path, entity.grain, key_range, purged)
     spark.createDataFrame([(before, True)], PURGES).write.mode("append").parquet(log)
     return settled.join(spark.read.parquet(f"{copy}/keys"), list(entity.grain))
 
