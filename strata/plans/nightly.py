@@ -58,7 +58,8 @@ def _steps(spark: SparkSession, tables_dir: str, root: str, warehouse: str | Non
         ("customer_settlement", lambda: settle(kept("customer_history"), customer.CUSTOMER.grain)),
         ("sales_order_history", lambda: sales_order.keep_order_history(spark, tables_dir,
                                                                        f"{warehouse}/sales_order_history")),
-        ("sales_order_settlement", lambda: settle(kept("sales_order_history"), sales_order.SALES_ORDER.grain)),
+        ("sales_order_settlement", lambda: settle(kept("sales_order_history").select(*sales_order.HISTORY_COLUMNS),
+                                                  sales_order.SALES_ORDER.grain)),
         ("company_history", lambda: reference.company_history(spark, tables_dir)),
         ("region_history", lambda: reference.region_history(spark, tables_dir)),
         ("source_history", lambda: reference.source_history(spark, tables_dir)),

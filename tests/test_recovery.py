@@ -54,6 +54,13 @@ def test_a_batch_that_completes_late_joins_the_next_one(spark, small_dir):
     assert sales_order.keep_order_history(spark, next_night, history).count() == 0
 
 
+def test_a_night_adds_one_folder_however_many_batches_it_loads(spark, tiny_dir):
+    history = f"{folder()}/history"
+    added = sales_order.keep_order_history(spark, tiny_dir, history)
+    assert added.select("version_batch_key").distinct().count() > 1
+    assert len([name for name in os.listdir(history) if "=" in name]) == 1
+
+
 def test_damaged_history_stops_the_load(spark, tiny_dir):
     history = folder()
     with open(f"{history}/part-0.parquet", "w") as damaged:
