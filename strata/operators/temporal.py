orders_with_customer_as_of: list customer versions per share, not per month

Symptom: the join of orders to customer versions shuffled far more rows than there are orders and versions, and more with each year of history.
Evidence: each version was copied once for every month it was valid, 53,641 versions becoming 1.8 million rows, and all orders were shuffled once more just to find the latest edit that ends the months.
Fix: an order joins on its customer and one of 8 shares, and each version is copied once per share; no latest edit is needed, and a customer with very many orders still spreads over several tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 485 -> 356 s, shuffle 1.47 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.38 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 310 -> 185 MB; at 6 GB of input CPU 1247 -> 895 s, shuffle 8.83 -> 5.15 GB, spill 0.00 -> 0.00 GB, read 2.65 -> 2.29 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 268 -> 302 MB; with hot keys, at 1 GB of input CPU 451 -> 365 s, shuffle 1.60 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.41 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 243 -> 219 MB.

@@ -13,6 +13,9 @@ AXES = {
     "source": ("source_rev_dtm", "end_source_rev_dtmx", False),
 }
 
+#: Over how many join keys an as-of join spreads the facts of one key.
+SHARES_PER_KEY = 8
+
 
 def valid_at(at, axis: str = "load") -> F.Column:
     """Predicate: the settled version was valid at ``at`` (a literal or a Column) on ``axis``."""
@@ -32,34 +35,22 @@ def snapshot_as_of(settled: DataFrame, at, axis: str = "load") -> DataFrame:
 
 
 def join_as_of(facts: DataFrame, settled: DataFrame, fact_key: str, grain: str, ts_col: str, axis: str = "load",
-               prefix: str = "v_", bucket: str = "month") -> DataFrame:
+               prefix: str = "v_") -> DataFrame:
     """Left-join each fact to the version of its key that was valid at the fact's time.
 
-    On a time axis the join key is (key, time bucket): each version is listed once per
-    ``bucket`` (month by default) its validity range touches, an open range up to the latest
-    fact, and each fact meets only the versions valid somewhere in its own bucket, with the
-    exact range as residual. A key with very many facts is thus spread over as many join keys
-    as it has buckets, and a key with a long history never meets all of its versions at once.
-    The settled columns come back prefixed with ``prefix``.
+    The join key is (key, share): the facts of a key are dealt to :data:`SHARES_PER_KEY` shares
+    and each version is listed once per share, with the exact range as residual. A key with
+    very many facts is thus spread over several tasks, and a version costs the same however
+    long it was valid. The settled columns come back prefixed with ``prefix``.
     """
     begin, end, inclusive = AXES[axis]
-    v = settled.select(*[F.col(c).alias(prefix + c) for c in settled.columns])
-    t = F.col(ts_col)
-    vb, ve = F.col(prefix + begin), F.col(prefix + end)
+    versions = settled.select(*[F.col(c).alias(prefix + c) for c in settled.columns]).withColumn(
+        "_share", F.explode(F.sequence(F.lit(0), F.lit(SHARES_PER_KEY - 1))))
+    dealt = facts.withColumn("_share", F.pmod(F.hash(*facts.columns), F.lit(SHARES_PER_KEY)))
+    t, vb, ve = F.col(ts_col), F.col(prefix + begin), F.col(prefix + end)
     in_range = (vb <= t) & (ve.isNull() | ((t <= ve) if inclusive else (t < ve)))
-    if axis == "batch":
-        return facts.join(v, (facts[fact_key] == v[prefix + grain]) & in_range, "left")
-    horizon = facts.agg(F.max(ts_col)).first()[0]
-    if horizon is None:
-        return facts.join(v.filter(F.lit(False)), F.lit(False), "left")
-    first = F.date_trunc(bucket, vb)
-    last = F.date_trunc(bucket, F.coalesce(ve, F.lit(horizon).cast(facts.schema[ts_col].dataType)))
-    step = F.expr(f"INTERVAL 1 {bucket.upper()}")
-    spread = v.filter(vb <= F.lit(horizon)).withColumn(
-        "_bucket", F.explode(F.sequence(first, F.greatest(first, last), step)))
-    keyed = facts.withColumn("_bucket", F.date_trunc(bucket, t))
-    cond = (keyed[fact_key] == spread[prefix + grain]) & (keyed["_bucket"] == spread["_bucket"]) & in_range
-    return keyed.join(spread, cond, "left").drop("_bucket")
+    cond = (dealt[fact_key] == versions[prefix + grain]) & (dealt["_share"] == versions["_share"]) & in_range
+    return dealt.join(versions, cond, "left").drop("_share")
 
 
 def daily_rates(rates: DataFrame, horizon) -> DataFrame:
