orders_with_customer_as_of: store replayed customer changes before numbering them

Symptom: the customer snapshots were read from the shuffle twice and replayed twice in each run.
Evidence: versions are numbered by ranges of their order, and finding the ranges first takes a sample, which ran the whole replay: two stages read the same 46 MB of snapshots.
Fix: customer history stores the changes that the replay found, a fifth as many rows as the snapshots hold, and numbers them from there, as the nightly load already does.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 485 -> 356 s, shuffle 1.47 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.38 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 310 -> 185 MB; at 6 GB of input CPU 1247 -> 895 s, shuffle 8.83 -> 5.15 GB, spill 0.00 -> 0.00 GB, read 2.65 -> 2.29 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 268 -> 302 MB; with hot keys, at 1 GB of input CPU 451 -> 365 s, shuffle 1.60 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.41 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 243 -> 219 MB.

@@ -75,7 +75,9 @@ def customer_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def customer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Insert-only customer version history after loading every snapshot in batch order."""
-    return written_versions(customer_events(spark, tables_dir), read_table(spark, tables_dir, "process_runs"))
+    # Stored, so that numbering the versions doesn't replay the snapshots again.
+    events = full_refresh(customer_events(spark, tables_dir).where("action IS NOT NULL"), new_table_path(spark, "customer_events"))
+    return written_versions(events, read_table(spark, tables_dir, "process_runs"))
 
 
 def written_versions(events: DataFrame, runs: DataFrame) -> DataFrame:
